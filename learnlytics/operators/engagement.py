@@ -129,7 +129,11 @@ def _completed_in_window(t: Tables, scope: Scope) -> DataFrame:
 def active_completers_over_time(t: Tables, scope: Scope) -> DataFrame:
     """Distinct learners with a completion in each period; a learner may count in several."""
     g = grain(scope.start_date, scope.end_date)
-    per = _completed_in_window(t, scope).groupBy("simid", "userid", period_start(F.col("d"), g).alias("dt")).agg()
+    per = (
+        _completed_in_window(t, scope)
+        .select("simid", "userid", period_start(F.col("d"), g).alias("dt"))
+        .distinct()
+    )
     facts = per.groupBy("simid", "dt").agg(F.count(F.lit(1)).alias("n"))
     total = per.select("simid", "userid").distinct().groupBy("simid").agg(F.count(F.lit(1)).alias("total"))
     return _over_time(t, scope, facts, total)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.operators import catalog, cohort, engagement
+from learnlytics.operators import catalog, cohort, engagement, outcomes, projects
 from learnlytics.scope import Scope
 from learnlytics.sources.lake import Tables
 
@@ -99,3 +99,61 @@ def practice_mode(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def attempt_duration_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     return engagement.attempt_duration_summary(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+# --- outcomes and skills -----------------------------------------------------
+
+
+def overall_pass_rates(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return outcomes.overall_pass_rates(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def skill_pass_rates(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return outcomes.skill_pass_rates(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def skill_baseline(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return outcomes.skill_baseline(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def skill_improvement(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return outcomes.skill_improvement(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def clean_score_log(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return outcomes.clean_score_log(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def skill_score_histogram(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return outcomes.skill_score_histogram(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+# --- projects ------------------------------------------------------------------
+
+
+def project_engagement(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return projects.project_engagement(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def project_engagement_over_time(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return projects.project_engagement_over_time(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def recent_engagement(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return projects.recent_engagement(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def project_pass_rates(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return projects.project_pass_rates(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def project_time_spent(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return projects.project_time_spent(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def project_practice_mode(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return projects.project_practice_mode(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def shared_skills(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return projects.shared_skills(_t(spark, lake_dir), DEFAULT_SCOPE)
