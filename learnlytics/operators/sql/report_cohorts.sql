@@ -73,3 +73,19 @@ fl AS (
   FROM num
   WHERE attempt = 1 OR (attempt_rev = 1 AND n_attempts >= 2)
 ),
+ans_cc AS (
+  SELECT a.answerid, a.questionid, a.logid, c.userid, a.yesno, a.optionid, a.answer, c.end_ts
+  FROM quiz_answer a JOIN cc c ON c.logid = a.logid
+),
+comments AS (
+  SELECT k.*, q.simid, CAST(q.orderid AS INTEGER) AS orderid, q.question FROM (
+    SELECT answerid, questionid, logid, userid, end_ts, txt AS answer FROM (
+      SELECT *, regexp_replace(answer, '^[\s\v\p{Z}\x{85}]+|[\s\v\p{Z}\x{85}]+$', '', 'g') AS txt
+      FROM ans_cc
+      WHERE answer IS NOT NULL
+        AND questionid IN (SELECT questionid FROM quiz_question WHERE typeid = 4 AND simid IN (SELECT simid FROM sims))
+    ) AS c
+    WHERE strlen(txt) >= 4 AND regexp_matches(txt, '[\p{L}\p{N}]')
+    QUALIFY row_number() OVER (PARTITION BY questionid, userid ORDER BY end_ts ASC NULLS LAST, logid, answerid) = 1
+  ) AS k JOIN quiz_question q ON q.questionid = k.questionid
+),

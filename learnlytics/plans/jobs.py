@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.operators import catalog, cohort, engagement, outcomes, projects
+from learnlytics.operators import catalog, cohort, engagement, outcomes, projects, surveys
 from learnlytics.scope import Scope
 from learnlytics.sources.lake import Tables
 
@@ -157,3 +157,38 @@ def project_practice_mode(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def shared_skills(spark: SparkSession, lake_dir: str) -> DataFrame:
     return projects.shared_skills(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+# --- surveys -------------------------------------------------------------------
+
+
+def survey_yes_no(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return surveys.survey_yes_no(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def survey_choices(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return surveys.survey_choices(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def survey_comments(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return surveys.survey_comments(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def frequent_comments(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return surveys.frequent_comments(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def search_comments(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return surveys.search_comments(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def classify_rating_scales(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return surveys.classify_rating_scales(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def net_promoter_score(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return surveys.net_promoter_score(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def project_nps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return surveys.project_nps(_t(spark, lake_dir), DEFAULT_SCOPE)
