@@ -89,3 +89,28 @@ comments AS (
     QUALIFY row_number() OVER (PARTITION BY questionid, userid ORDER BY end_ts ASC NULLS LAST, logid, answerid) = 1
   ) AS k JOIN quiz_question q ON q.questionid = k.questionid
 ),
+roster_one AS (
+  SELECT lower(regexp_replace(CAST(uid AS VARCHAR), '^[\s\v\p{Z}\x{85}]+|[\s\v\p{Z}\x{85}]+$', '', 'g')) AS uid_key,
+         uid, region, region_ord, department, tenure, tenure_ord
+  FROM roster
+  WHERE lower(regexp_replace(CAST(uid AS VARCHAR), '^[\s\v\p{Z}\x{85}]+|[\s\v\p{Z}\x{85}]+$', '', 'g')) <> ''
+  QUALIFY row_number() OVER (
+    PARTITION BY lower(regexp_replace(CAST(uid AS VARCHAR), '^[\s\v\p{Z}\x{85}]+|[\s\v\p{Z}\x{85}]+$', '', 'g'))
+    ORDER BY region ASC NULLS LAST, department ASC NULLS LAST, tenure ASC NULLS LAST, uid, region_ord, tenure_ord) = 1
+),
+demo AS (
+  SELECT f.userid, u.uid, f.languageid, r.region, r.region_ord, r.department, r.tenure, r.tenure_ord
+  FROM (
+    SELECT userid, languageid FROM la WHERE complete = 1
+    QUALIFY row_number() OVER (PARTITION BY userid ORDER BY coalesce(end_ts, start_ts), logid) = 1
+  ) AS f
+  JOIN users u ON u.userid = f.userid
+  JOIN roster_one r ON r.uid_key = lower(regexp_replace(u.uid, '^[\s\v\p{Z}\x{85}]+|[\s\v\p{Z}\x{85}]+$', '', 'g'))
+),
+first_scores AS (
+  SELECT a.simid, a.userid, k.orderid, k.skillname, max(sc.value) AS value
+  FROM (SELECT logid, simid, userid FROM fl WHERE label = 'First Attempt') AS a
+  JOIN (SELECT logid, scoreid, max(value) AS value FROM sim_score_log GROUP BY logid, scoreid) AS sc ON sc.logid = a.logid
+  JOIN visible_skills k ON k.scoreid = sc.scoreid AND k.simid = a.simid
+  WHERE sc.value IS NOT NULL GROUP BY ALL
+),

@@ -189,6 +189,10 @@ def search_comments(t: Tables, scope: Scope, query: str = DEFAULT_SEARCH) -> Dat
     return hits.join(F.broadcast(counts), "questionid")
 
 
+def _label_has(words: tuple[str, ...]):
+    return lambda x: _any_word(F.upper(x), words)
+
+
 def _any_word(text: Column, words: tuple[str, ...]) -> Column:
     cond = F.lit(False)
     for w in words:
@@ -205,13 +209,13 @@ def classify_rating_scales(t: Tables, scope: Scope | None = None) -> DataFrame:
     )
     labels = F.col("labels")
     numeric = F.forall(labels, lambda x: x.rlike(r"[0-9]")) & F.exists(labels, lambda x: ~x.rlike("[a-zA-Z]"))
-    firsts = F.transform(labels, lambda x: F.regexp_extract(x, r"([0-9]+)", 1).cast("long"))
+    firsts = F.transform(labels, lambda x: F.regexp_extract(x, r"([0-9]+)", 1).try_cast("long"))
     ascending = firsts == F.array_sort(firsts)
     first_label = F.upper(F.element_at(labels, 1))
     family = F.lit(None).cast("string")
     polarity = F.lit(0)
     for name, words, negatives in reversed(SCALE_FAMILIES):
-        hit = F.exists(labels, lambda x, words=words: _any_word(F.upper(x), words))
+        hit = F.exists(labels, _label_has(words))
         family = F.when(hit, F.lit(name)).otherwise(family)
         polarity = F.when(hit, F.when(_any_word(first_label, negatives), F.lit(1)).otherwise(F.lit(-1))).otherwise(polarity)
     family = F.when(numeric, F.lit("numeric")).otherwise(family)

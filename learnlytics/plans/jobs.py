@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.operators import catalog, cohort, engagement, outcomes, projects, surveys
+from learnlytics.operators import catalog, cohort, demographics, engagement, outcomes, projects, surveys
 from learnlytics.scope import Scope
 from learnlytics.sources.lake import Tables
 
@@ -192,3 +192,42 @@ def net_promoter_score(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def project_nps(spark: SparkSession, lake_dir: str) -> DataFrame:
     return surveys.project_nps(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+# --- demographics ------------------------------------------------------------
+
+
+def load_roster(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.roster_table(_t(spark, lake_dir))
+
+
+def learner_demographics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.learner_demographics(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def dimension_values(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.dimension_values(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def demographic_engagement(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.demographic_engagement(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def demographic_skill_baseline(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.demographic_skill_baseline(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def slice_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.slice_skill_summary(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def compare_sims_by_segment(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.compare_sims_by_segment(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def demographic_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.demographic_counts(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def demographic_skill_estimates(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.demographic_skill_estimates(_t(spark, lake_dir), DEFAULT_SCOPE)
