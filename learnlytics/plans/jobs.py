@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.operators import catalog, cohort, demographics, engagement, outcomes, projects, surveys
+from learnlytics.operators import catalog, cohort, decisions, demographics, engagement, outcomes, projects, scenarios, surveys
 from learnlytics.scope import Scope
+from learnlytics.session import fresh_dir
 from learnlytics.sources.lake import Tables
 
 DEFAULT_SCOPE = Scope()
@@ -231,3 +232,73 @@ def demographic_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def demographic_skill_estimates(spark: SparkSession, lake_dir: str) -> DataFrame:
     return demographics.demographic_skill_estimates(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+# --- scenario documents and decisions -------------------------------------------
+
+
+def _sc(spark: SparkSession, lake_dir: str) -> tuple[Tables, scenarios.Scenario]:
+    t = _t(spark, lake_dir)
+    return t, scenarios.Scenario(t)
+
+
+def shred_scenario_docs(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Parse the documents once, write edges and quarantine, and return the stored edges."""
+    t = _t(spark, lake_dir)
+    out = fresh_dir(spark, "scenario-edges")
+    parsed_path = f"{out}/parsed.parquet"
+    scenarios.shred_documents(t.raw("scenario_docs")).write.mode("overwrite").parquet(parsed_path)
+    sc = scenarios.Scenario(t, spark.read.parquet(parsed_path))
+    sc.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine.parquet")
+    scenarios.shred_scenario_docs(sc).write.mode("overwrite").parquet(f"{out}/edges.parquet")
+    return spark.read.parquet(f"{out}/edges.parquet")
+
+
+def scenario_edge_skills(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return scenarios.scenario_edge_skills(_sc(spark, lake_dir)[1])
+
+
+def dialogue_edges(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return scenarios.dialogue_edges(_sc(spark, lake_dir)[1])
+
+
+def clean_dialogue_log(spark: SparkSession, lake_dir: str) -> DataFrame:
+    t, sc = _sc(spark, lake_dir)
+    return scenarios.clean_dialogue_log(t, sc)
+
+
+def behavior_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    t, sc = _sc(spark, lake_dir)
+    return scenarios.behavior_counts(t, DEFAULT_SCOPE, sc)
+
+
+def decision_level_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return decisions.decision_level_groups(_sc(spark, lake_dir)[1])
+
+
+def decision_level_order(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return decisions.decision_level_order(_sc(spark, lake_dir)[1])
+
+
+def decision_catalog(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return decisions.decision_catalog(_sc(spark, lake_dir)[1])
+
+
+def decision_level_choices(spark: SparkSession, lake_dir: str) -> DataFrame:
+    t, sc = _sc(spark, lake_dir)
+    return decisions.decision_level_choices(t, DEFAULT_SCOPE, sc)
+
+
+def level_skills(spark: SparkSession, lake_dir: str) -> DataFrame:
+    t, sc = _sc(spark, lake_dir)
+    return decisions.level_skills(t, DEFAULT_SCOPE, sc)
+
+
+def demographic_decisions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    t, sc = _sc(spark, lake_dir)
+    return decisions.demographic_decisions(t, DEFAULT_SCOPE, sc)
+
+
+def slice_decision_shares(spark: SparkSession, lake_dir: str) -> DataFrame:
+    t, sc = _sc(spark, lake_dir)
+    return decisions.slice_decision_shares(decisions.demographic_decisions(t, DEFAULT_SCOPE, sc))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from types import ModuleType
+
+from pyspark import cloudpickle
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +60,12 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module: ModuleType) -> None:
+    """Send the functions of ``module`` to Python workers by value.
+
+    Executor-side code (``mapInPandas`` and pandas UDF bodies) then runs even
+    where this package is not installed on the workers.
+    """
+    cloudpickle.register_pickle_by_value(module)
