@@ -86,27 +86,29 @@ def current_attempts(usl: DataFrame) -> DataFrame:
     """Latest snapshot of every attempt, with clean flags and durations.
 
     An attempt lands once when opened and again when closed (same logid, later
-    ``dt``); rows equal in logid and dt are copies. The latest ``dt`` wins. This
-    is one aggregation keyed by logid: partial ``max_by`` on the map side, so
-    repeated snapshots collapse before the shuffle.
+    ``dt``); rows equal in logid and dt are copies, so each column's value at
+    the greatest ``dt`` is that snapshot's value. One ``max_by`` per column
+    keeps the aggregation buffer fixed-width: it runs as a hash aggregate with
+    a map-side partial step (repeated snapshots collapse before the shuffle),
+    and Catalyst drops the columns a query never reads from the scan.
     """
     fields = {f.name: f.dataType for f in usl.schema.fields}
     start = "start" if "start" in fields else "start_ts"
     end = "end" if "end" in fields else "end_ts"
     passed = "pass" if "pass" in fields else "passed"
-    row = F.struct(
-        F.col("simid").alias("simid"),
-        F.col("userid").alias("userid"),
-        F.col(start).alias("start_ts"),
-        F.col(end).alias("end_ts"),
-        F.col("duration").alias("duration"),
-        flag01("complete", fields.get("complete")).alias("complete"),
-        flag01(passed, fields.get(passed)).alias("passed"),
-        (F.col("assess") if "assess" in fields else F.lit(None).cast("int")).alias("assess"),
-        F.col("languageid").alias("languageid"),
-        F.col("dt").alias("dt"),
+    dt = F.col("dt")
+    latest = usl.groupBy("logid").agg(
+        F.max_by("simid", dt).alias("simid"),
+        F.max_by("userid", dt).alias("userid"),
+        F.max_by(start, dt).alias("start_ts"),
+        F.max_by(end, dt).alias("end_ts"),
+        F.max_by("duration", dt).alias("duration"),
+        F.max_by(flag01("complete", fields.get("complete")), dt).alias("complete"),
+        F.max_by(flag01(passed, fields.get(passed)), dt).alias("passed"),
+        F.max_by(F.col("assess") if "assess" in fields else F.lit(None).cast("int"), dt).alias("assess"),
+        F.max_by("languageid", dt).alias("languageid"),
+        F.max(dt).alias("dt"),
     )
-    latest = usl.groupBy("logid").agg(F.max_by(row, F.col("dt")).alias("r")).select("logid", "r.*")
     return latest.withColumn("duration", fill_duration(F.col("duration"), F.col("start_ts"), F.col("end_ts")))
 
 
