@@ -9,7 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.operators import catalog, cohort, decisions, demographics, engagement, outcomes, projects, scenarios, surveys
+from pyspark.sql import functions as F
+
+from learnlytics.functions.text import clean_text
+from learnlytics.operators import (
+    catalog,
+    cohort,
+    decisions,
+    demographics,
+    engagement,
+    outcomes,
+    projects,
+    quality,
+    scenarios,
+    sketches,
+    surveys,
+)
 from learnlytics.scope import Scope
 from learnlytics.session import fresh_dir
 from learnlytics.sources.lake import Tables
@@ -302,3 +317,47 @@ def demographic_decisions(spark: SparkSession, lake_dir: str) -> DataFrame:
 def slice_decision_shares(spark: SparkSession, lake_dir: str) -> DataFrame:
     t, sc = _sc(spark, lake_dir)
     return decisions.slice_decision_shares(decisions.demographic_decisions(t, DEFAULT_SCOPE, sc))
+
+
+# --- data quality ----------------------------------------------------------------
+
+
+def normalize_attempt_log(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Valid current attempts with clean flags; invalid ones are written to a quarantine partition."""
+    normalized, _ = quality.write_classified_attempts(_t(spark, lake_dir), fresh_dir(spark, "attempts-normalized"))
+    return normalized
+
+
+def learner_sim_status(spark: SparkSession, lake_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "learner-sim-status")
+    quality.learner_sim_status(_t(spark, lake_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def referential_integrity_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Orphan counts per reference; orphan rows are written to one quarantine folder per reference."""
+    return quality.referential_integrity(_t(spark, lake_dir), fresh_dir(spark, "orphans"))
+
+
+def profile_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Column profile of every lake table, also written as one JSON schema description per table."""
+    t = _t(spark, lake_dir)
+    out = fresh_dir(spark, "profile")
+    tables = {name: t.raw(name) for name in quality.PROFILED_TABLES}
+    quality.profile_tables(tables).write.mode("overwrite").parquet(f"{out}/profile.parquet")
+    profile = spark.read.parquet(f"{out}/profile.parquet")
+    quality.write_schema_descriptions(profile, f"{out}/schemas")
+    return profile
+
+
+def approx_distinct_learners(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return sketches.approx_distinct_learners(_t(spark, lake_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return sketches.approx_duration_quantiles(_t(spark, lake_dir))
+
+
+def clean_comment_text(spark: SparkSession, lake_dir: str) -> DataFrame:
+    answers = _t(spark, lake_dir).raw("quiz_answer").filter(F.col("answer").isNotNull())
+    return answers.select("answerid", clean_text(F.col("answer")).alias("answer_clean"))

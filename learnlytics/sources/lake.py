@@ -109,7 +109,9 @@ def current_attempts(usl: DataFrame) -> DataFrame:
         F.max_by("languageid", dt).alias("languageid"),
         F.max(dt).alias("dt"),
     )
-    return latest.withColumn("duration", fill_duration(F.col("duration"), F.col("start_ts"), F.col("end_ts")))
+    return latest.withColumn("stored_duration", F.col("duration")).withColumn(
+        "duration", fill_duration(F.col("duration"), F.col("start_ts"), F.col("end_ts"))
+    )
 
 
 def fill_duration(duration: Column, start_ts: Column, end_ts: Column) -> Column:
