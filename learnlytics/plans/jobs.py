@@ -27,6 +27,7 @@ from learnlytics.operators import (
 )
 from learnlytics.scope import Scope
 from learnlytics.session import fresh_dir
+from learnlytics.sources import ingest
 from learnlytics.sources.lake import Tables
 
 DEFAULT_SCOPE = Scope()
@@ -361,3 +362,27 @@ def approx_duration_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
 def clean_comment_text(spark: SparkSession, lake_dir: str) -> DataFrame:
     answers = _t(spark, lake_dir).raw("quiz_answer").filter(F.col("answer").isNotNull())
     return answers.select("answerid", clean_text(F.col("answer")).alias("answer_clean"))
+
+
+# --- ingestion -------------------------------------------------------------------
+
+
+def backfill_raw_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Copy every raw table of ``lake_dir`` into a new lake, with a checkpoint per table."""
+    return ingest.backfill(spark, ingest.parquet_source(spark, lake_dir), fresh_dir(spark, "lake"))
+
+
+def extract_sim_subset(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Slice out the most attempted sim (by id) and the least attempted one (by name) as a new lake.
+
+    Both choices come from one aggregation over the attempt log; the slice
+    itself is written table by table to a fresh folder.
+    """
+    t = _t(spark, lake_dir)
+    per_sim = t.raw("user_sim_log").groupBy("simid").agg(F.count(F.lit(1)).alias("n"))
+    ranked = per_sim.join(t.raw("simulation").select("simid", F.trim("name").alias("simname")), "simid")
+    most = ranked.orderBy(F.col("n").desc(), "simid").select("simid").first()
+    least = ranked.orderBy(F.col("n").asc(), "simid").select("simname").first()
+    ids = [most[0]] if most else []
+    names = [least[0]] if least else []
+    return ingest.extract_subset(spark, ingest.parquet_source(spark, lake_dir), fresh_dir(spark, "subset"), ids, names)
