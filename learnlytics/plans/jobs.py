@@ -24,6 +24,7 @@ from learnlytics.operators import (
     scenarios,
     sketches,
     surveys,
+    topics,
 )
 from learnlytics.scope import Scope
 from learnlytics.session import fresh_dir
@@ -386,3 +387,22 @@ def extract_sim_subset(spark: SparkSession, lake_dir: str) -> DataFrame:
     ids = [most[0]] if most else []
     names = [least[0]] if least else []
     return ingest.extract_subset(spark, ingest.parquet_source(spark, lake_dir), fresh_dir(spark, "subset"), ids, names)
+
+
+# --- comment topics --------------------------------------------------------------------
+
+
+def comment_topics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return topics.comment_topics(_t(spark, lake_dir), DEFAULT_SCOPE, fresh_dir(spark, "comment-topics"))
+
+
+def topic_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    t = _t(spark, lake_dir)
+    assignments = topics.comment_topics(t, DEFAULT_SCOPE, fresh_dir(spark, "comment-topics"))
+    return topics.topic_summary(assignments, surveys.kept_comments(t, DEFAULT_SCOPE))
+
+
+def survey_responses(spark: SparkSession, lake_dir: str) -> DataFrame:
+    t = _t(spark, lake_dir)
+    assignments = topics.comment_topics(t, DEFAULT_SCOPE, fresh_dir(spark, "comment-topics"))
+    return topics.survey_responses(t, DEFAULT_SCOPE, assignments)
