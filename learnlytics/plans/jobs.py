@@ -26,6 +26,7 @@ from learnlytics.operators import (
     surveys,
     topics,
 )
+from learnlytics.plans import report
 from learnlytics.scope import Scope
 from learnlytics.session import fresh_dir
 from learnlytics.sources import ingest
@@ -406,3 +407,18 @@ def survey_responses(spark: SparkSession, lake_dir: str) -> DataFrame:
     t = _t(spark, lake_dir)
     assignments = topics.comment_topics(t, DEFAULT_SCOPE, fresh_dir(spark, "comment-topics"))
     return topics.survey_responses(t, DEFAULT_SCOPE, assignments)
+
+
+# --- whole reports ----------------------------------------------------------------
+
+
+def build_sim_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The full metric catalogue for the default scope, one Parquet table per metric."""
+    return report.build_report(_t(spark, lake_dir), DEFAULT_SCOPE, fresh_dir(spark, "report"))
+
+
+def export_report_records(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The attempt, skill and survey metrics of a report, exported as JSON records."""
+    t = _t(spark, lake_dir)
+    index = report.build_report(t, DEFAULT_SCOPE, fresh_dir(spark, "report"), report.LOG_ONLY)
+    return report.export_records(spark, report.read_report(spark, index), fresh_dir(spark, "report-json"))

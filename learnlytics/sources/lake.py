@@ -158,6 +158,17 @@ class Tables:
         """Accounts with the learner role (no group or uid filter)."""
         return self.raw("users").filter(F.col("roleid") == 1).select("userid", "uid", "groupid")
 
+    def materialize_current(self, path: str) -> DataFrame:
+        """Write the current-attempt view once and read it from ``path`` from now on.
+
+        A report computes dozens of metrics from the same current attempts;
+        storing them once (written to shared storage, so a lost executor
+        costs no recomputation) spares every metric the de-duplication shuffle.
+        """
+        self.current.write.mode("overwrite").parquet(path)
+        self.__dict__["current"] = self.spark.read.parquet(path)
+        return self.current
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.raw(name)
 
