@@ -3,9 +3,8 @@
 A decision level groups the decision nodes that pose the same question: nodes
 sharing a child and (when the node has parents) a parent. Levels are ordered by
 breadth-first depth from the graph's entry nodes. Both run as Spark jobs over
-all sims at once: grouping is a pair of self-joins keyed by (simid, node) and
-the search is a frontier join repeated once per wave, with the visited set
-checkpointed so lineage stays short. The graphs come from the scenario
+all sims at once: grouping is a pair of self-joins keyed by (simid, node), and
+the search is one grouped pandas step per sim's graph. The graphs come from the scenario
 documents, one per sim, so these frames stay small and are broadcast into the
 joins against the (large) dialogue log.
 """
@@ -14,8 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnlytics.functions.columns import pct, ratio
 from learnlytics.operators.catalog import skill_catalog
@@ -80,29 +81,49 @@ def decision_level_groups(sc: Scenario) -> DataFrame:
     )
 
 
+def _graph_depths(edges: pd.DataFrame) -> pd.DataFrame:
+    """Breadth-first depth of every node reachable from the entry nodes of one sim's graph."""
+    simid = edges["simid"].iloc[0]
+    nexts: dict = {}
+    for a, b in zip(edges["src"], edges["dst"]):
+        nexts.setdefault(a, set()).add(b)
+    targets = set(edges["dst"])
+    nodes = set(edges["src"]) | targets
+    frontier = sorted(nodes - targets)
+    depth = {n: 0 for n in frontier}
+    level = 0
+    while frontier:
+        level += 1
+        reached = []
+        for n in frontier:
+            for m in nexts.get(n, ()):
+                if m not in depth:
+                    depth[m] = level
+                    reached.append(m)
+        frontier = reached
+    return pd.DataFrame({"simid": simid, "node": list(depth), "depth": list(depth.values())}).astype(
+        {"simid": "int64", "node": "int64", "depth": "int32"}
+    )
+
+
+DEPTH_SCHEMA = T.StructType(
+    [T.StructField("simid", T.LongType()), T.StructField("node", T.LongType()), T.StructField("depth", T.IntegerType())]
+)
+
+
 def node_depths(sc: Scenario) -> DataFrame:
-    """Fewest edges from any entry node (no incoming edge) to each reachable node."""
-    de = dialogue_edges(sc).select("simid", "src", "dst").distinct()
-    spark = de.sparkSession
-    work_dir(spark)
-    nodes = de.select("simid", F.col("src").alias("node")).union(de.select("simid", F.col("dst").alias("node"))).distinct()
-    targets = de.select("simid", F.col("dst").alias("node")).distinct()
-    entries = nodes.join(targets, ["simid", "node"], "left_anti")
-    reached = entries.withColumn("depth", F.lit(0)).checkpoint()
-    frontier = entries
-    depth = 0
-    edges = F.broadcast(de.select("simid", F.col("src").alias("node"), F.col("dst").alias("next")))
-    while True:
-        depth += 1
-        step = frontier.join(edges, ["simid", "node"]).select("simid", F.col("next").alias("node")).distinct()
-        new = step.join(reached.select("simid", "node"), ["simid", "node"], "left_anti").checkpoint()
-        if new.isEmpty():
-            break
-        reached = reached.unionByName(new.withColumn("depth", F.lit(depth)))
-        if depth % 8 == 0:
-            reached = reached.checkpoint()
-        frontier = new
-    return reached
+    """Fewest edges from any entry node (no incoming edge) to each reachable node.
+
+    One sim's graph is the edge list of its single scenario document, so the
+    search runs per sim in one grouped pandas step: a group holds one
+    document's edges (bounded by the document, not by learner activity), and
+    all sims are searched in one job instead of one job per search wave.
+    Cycles stop the search; nodes only reachable through a cycle from no
+    entry node get no depth.
+    """
+    de = dialogue_edges(sc).select("simid", F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+    de = de.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    return de.groupBy("simid").applyInPandas(_graph_depths, DEPTH_SCHEMA)
 
 
 def decision_level_order(sc: Scenario) -> DataFrame:
