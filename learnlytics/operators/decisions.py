@@ -37,7 +37,11 @@ def _label(members, children):
 
 
 def level_members(sc: Scenario) -> DataFrame:
-    """(simid, decision_level, member, children) for every level, one row per member."""
+    """(simid, decision_level, member, children, members) for every level, one row per member."""
+    return sc.shared("level_members", lambda: _level_members(sc))
+
+
+def _level_members(sc: Scenario) -> DataFrame:
     de = dialogue_edges(sc)
     kids = de.filter(F.col("relationtype").between(1, 3)).select("simid", F.col("src").alias("v"), F.col("dst").alias("c")).distinct()
     parents = de.select("simid", F.col("dst").alias("v"), F.col("src").alias("p")).distinct()
@@ -65,6 +69,10 @@ def level_members(sc: Scenario) -> DataFrame:
 
 def decision_level_groups(sc: Scenario) -> DataFrame:
     """One row per sim and decision node with its level label and performance-branch flag."""
+    return sc.shared("decision_level_groups", lambda: _decision_level_groups(sc))
+
+
+def _decision_level_groups(sc: Scenario) -> DataFrame:
     nodes = level_members(sc)
     flags = sc.edges.filter(F.col("src").isNotNull()).groupBy("simid", F.col("src").alias("m")).agg(
         F.max("performancebranch").alias("pb")
@@ -123,11 +131,15 @@ def node_depths(sc: Scenario) -> DataFrame:
     """
     de = dialogue_edges(sc).select("simid", F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
     de = de.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    return de.groupBy("simid").applyInPandas(_graph_depths, DEPTH_SCHEMA)
+    return sc.shared("node_depths", lambda: de.groupBy("simid").applyInPandas(_graph_depths, DEPTH_SCHEMA))
 
 
 def decision_level_order(sc: Scenario) -> DataFrame:
     """Dense rank of each level's least member depth; unreachable levels get null."""
+    return sc.shared("decision_level_order", lambda: _decision_level_order(sc))
+
+
+def _decision_level_order(sc: Scenario) -> DataFrame:
     members = level_members(sc).select("simid", "decision_level", F.explode("members").alias("node")).distinct()
     depths = node_depths(sc)
     d = members.join(depths, ["simid", "node"], "left").groupBy("simid", "decision_level").agg(F.min("depth").alias("d"))
@@ -148,6 +160,13 @@ def _node_info(sc: Scenario) -> DataFrame:
 
 
 def decision_catalog(sc: Scenario, manual_levels: Mapping[str, str] | None = None) -> DataFrame:
+    """Ordered levels with sections, prompts and numbered choices (see ``_decision_catalog``)."""
+    if manual_levels:
+        return _decision_catalog(sc, manual_levels)
+    return sc.shared("decision_catalog", lambda: _decision_catalog(sc))
+
+
+def _decision_catalog(sc: Scenario, manual_levels: Mapping[str, str] | None = None) -> DataFrame:
     """Ordered levels with sections, prompts and numbered choices.
 
     Levels with a single node and a single exit are not decisions and are
@@ -236,9 +255,8 @@ def last_choices(t: Tables, scope: Scope, catalog: DataFrame) -> DataFrame:
 
 def decision_level_choices(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     """Share of learners making each choice at each level, on first and last completions."""
-    # The catalogue is bounded by the scenario documents; store it once so the
-    # joins below do not re-plan the graph search.
-    catalog = decision_catalog(sc).checkpoint()
+    # The catalogue is bounded by the scenario documents and stored once.
+    catalog = decision_catalog(sc)
     choices = last_choices(t, scope, catalog)
     fl = first_last_attempts(t, scope)
     total_attempt = fl.groupBy("simid", "label").agg(F.count(F.lit(1)).alias("total_attempt"))
@@ -315,9 +333,8 @@ def demographic_decisions(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     reached the level) sits on the first choice row of each level and is 0 on
     the others, so sums over any slice stay exact.
     """
-    # The catalogue is bounded by the scenario documents; store it once so the
-    # joins below do not re-plan the graph search.
-    catalog = decision_catalog(sc).checkpoint()
+    # The catalogue is bounded by the scenario documents and stored once.
+    catalog = decision_catalog(sc)
     choices = last_choices(t, scope, catalog)
     demo = learner_demographics(t, scope).select("userid", *DIMENSIONS)
     for d in DIMENSIONS:

@@ -12,6 +12,7 @@ per sim), so joins against it broadcast.
 from __future__ import annotations
 
 import sys
+import threading
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -209,6 +210,21 @@ class Scenario:
             work_dir(t.spark)
             parsed = shred_documents(t.raw("scenario_docs")).checkpoint()
         self.parsed = parsed
+        self._shared: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
+
+    def shared(self, name: str, build) -> DataFrame:
+        """A graph-derived frame computed once per scenario set and stored in the checkpoint folder.
+
+        Graph frames are bounded by the scenario documents (not by learner
+        activity); storing each once keeps later operators from re-running
+        the self-joins behind it.
+        """
+        with self._lock:
+            if name not in self._shared:
+                work_dir(self.parsed.sparkSession)
+                self._shared[name] = build().checkpoint()
+            return self._shared[name]
 
     @property
     def edges(self) -> DataFrame:

@@ -10,7 +10,9 @@ JSON records for the front end. Both return an index with one row per table
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -41,9 +43,10 @@ INDEX_SCHEMA = T.StructType(
 
 
 def _scenario(t: Tables, ctx: dict) -> scenarios.Scenario:
-    if "scenario" not in ctx:
-        ctx["scenario"] = scenarios.Scenario(t)
-    return ctx["scenario"]
+    with ctx["lock"]:
+        if "scenario" not in ctx:
+            ctx["scenario"] = scenarios.Scenario(t)
+        return ctx["scenario"]
 
 
 # The metric catalogue: (group, name) -> metric. Every entry is lazy until written.
@@ -100,6 +103,7 @@ def build_report(
     scope: Scope,
     out: str,
     metrics: Iterable[tuple[str, str]] | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Write every chosen metric as ``<out>/<group>/<name>``; return the table index.
 
@@ -112,12 +116,18 @@ def build_report(
     if unknown:
         raise KeyError(f"unknown metrics: {unknown}")
     t.materialize_current(f"{out}/_current_attempts")
-    ctx: dict = {}
-    index = []
-    for group, name in chosen:
+    ctx: dict = {"lock": threading.RLock()}
+
+    def publish(key: tuple[str, str]) -> tuple[str, str, str, int]:
+        group, name = key
         path = f"{out}/{group}/{name}"
-        CATALOGUE[(group, name)](t, scope, ctx).write.mode("overwrite").parquet(path)
-        index.append((group, name, path, spark.read.parquet(path).count()))
+        CATALOGUE[key](t, scope, ctx).write.mode("overwrite").parquet(path)
+        return group, name, path, spark.read.parquet(path).count()
+
+    # Metrics are independent jobs over the shared tables: a few run at once,
+    # so small metrics fill the cores that a single one leaves idle.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        index = list(pool.map(publish, chosen))
     return spark.createDataFrame(index, INDEX_SCHEMA)
 
 
@@ -131,10 +141,14 @@ def read_report(spark: SparkSession, index: DataFrame) -> dict[str, dict[str, Da
 
 def export_records(spark: SparkSession, bundle: Mapping[str, Mapping[str, DataFrame]], out: str) -> DataFrame:
     """Write each report table as JSON records (nulls kept as null fields); return the index."""
-    index = []
-    for group, tables in bundle.items():
-        for name, df in tables.items():
-            path = f"{out}/{group}/{name}.json"
-            df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-            index.append((group, name, path, spark.read.json(path).count()))
+    jobs = [(group, name, df) for group, tables in bundle.items() for name, df in tables.items()]
+
+    def write(job) -> tuple[str, str, str, int]:
+        group, name, df = job
+        path = f"{out}/{group}/{name}.json"
+        df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+        return group, name, path, spark.read.json(path).count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        index = list(pool.map(write, jobs))
     return spark.createDataFrame(index, INDEX_SCHEMA)
