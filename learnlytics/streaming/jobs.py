@@ -10,21 +10,18 @@ another provider) instead of being dropped after a delay.
 
 * ``ingest_attempts``      landed attempt snapshots stored once each
 * ``edge_traffic``         decision rows stored once per id, then counted per dialogue edge
-* ``daily_completions``    per attempt, the change its newest snapshot makes to the
-                           completed-per-day counts (retract the old day, add the new)
+* ``daily_completions``    the newest snapshot of each attempt, kept as a changelog,
+                           then counted per sim and end day
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from learnlytics.functions.columns import flag01
+from learnlytics.sources.lake import path_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -97,55 +94,34 @@ def edge_traffic(decisions: DataFrame) -> DataFrame:
 
 # --- completed attempts per day ----------------------------------------------------------------
 
-SNAPSHOT_STATE = T.StructType(
-    [
-        T.StructField("dt", T.DateType()),
-        T.StructField("simid", T.LongType()),
-        T.StructField("userid", T.LongType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("logid", T.LongType()),
-        T.StructField("simid", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("userid", T.LongType()),
-        T.StructField("delta", T.IntegerType()),
-    ]
-)
-
-
-def _completion_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an attempt's newest snapshot; emit -1 for the day it counted on before, +1 for the new one.
-
-    A snapshot older than (or as old as) the stored one changes nothing, so
-    snapshots may arrive in any order and repeats are harmless.
+
+def _write_batch_once(store: str):
+    """A ``foreachBatch`` writer that stores each micro-batch in its own folder, once.
+
+    A batch replayed after a restart finds its folder already committed and
+    writes nothing, so the changelog holds every batch exactly once.
     """
-    logid = int(key[0])
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values("dt", kind="stable").iloc[-1]
-    old = state.get if state.exists else None
-    if old is not None and old[0] is not None and newest["dt"] <= old[0]:
-        return
-    changes = []
-    if old is not None and old[3] is not None:
-        changes.append((logid, old[1], old[3], old[2], -1))
-    day = newest["day"] if bool(newest["counted"]) else None
-    if day is not None and not pd.isna(day):
-        changes.append((logid, int(newest["simid"]), day, int(newest["userid"]), 1))
-    else:
-        day = None
-    state.update((newest["dt"], int(newest["simid"]), int(newest["userid"]), day))
-    if changes:
-        yield pd.DataFrame(changes, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def completion_changes(
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = f"{store}/batch_id={batch_id}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return
+        batch.write.mode("append").parquet(path)
+
+    return write
+
+
+def completion_changelog(
     spark: SparkSession, landing: str, schema: T.StructType, store: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """The stream of count changes, stored exactly once; summing it gives the current counts."""
+    """Per micro-batch, the newest snapshot of every attempt that batch touched.
+
+    The newest snapshot is a streaming aggregate keyed by logid (``max_by``
+    over the landing day, kept in the state store), so snapshots may arrive
+    in any order: an older one never replaces a newer one. Each batch's
+    updated rows are appended to a changelog folder of their own.
+    """
     _use_rocksdb_state(spark)
     complete_type = schema["complete"].dataType if "complete" in schema.fieldNames() else None
     snapshots = landed_files(spark, landing, schema, max_files).select(
@@ -156,25 +132,39 @@ def completion_changes(
         ((flag01("complete", complete_type) == 1) & F.col("end").isNotNull()).alias("counted"),
         F.to_date("end").alias("day"),
     )
-    changes = snapshots.groupBy("logid").applyInPandasWithState(
-        _completion_changes,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType=SNAPSHOT_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    newest = snapshots.groupBy("logid").agg(
+        F.max("dt").alias("dt"),
+        F.max_by("simid", "dt").alias("simid"),
+        F.max_by("userid", "dt").alias("userid"),
+        F.max_by("counted", "dt").alias("counted"),
+        F.max_by("day", "dt").alias("day"),
     )
-    _run_to_end(changes, store, checkpoint)
+    query = (
+        newest.writeStream.outputMode("update")
+        .foreachBatch(_write_batch_once(store))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return spark.read.parquet(store)
 
 
-def daily_completions(changes: DataFrame) -> DataFrame:
+def daily_completions(changelog: DataFrame) -> DataFrame:
     """(simid, day): completed current attempts and distinct learners among them.
 
-    Changes are summed per (simid, day, userid) first (a map-side combine),
-    then per (simid, day); a learner counts while their net count is positive.
+    An attempt's current state is its changelog row with the latest landing
+    day; it counts once, on the end day of that state only.
     """
-    per_user = changes.groupBy("simid", "day", "userid").agg(F.sum("delta").alias("c"))
-    per_day = per_user.groupBy("simid", "day").agg(
-        F.sum("c").cast("bigint").alias("n_completed"), F.count_if(F.col("c") > 0).cast("bigint").alias("n_learners")
+    current = changelog.groupBy("logid").agg(
+        F.max_by("simid", "dt").alias("simid"),
+        F.max_by("userid", "dt").alias("userid"),
+        F.max_by("counted", "dt").alias("counted"),
+        F.max_by("day", "dt").alias("day"),
+    )
+    done = current.filter(F.col("counted") & F.col("day").isNotNull())
+    return done.groupBy("simid", "day").agg(
+        F.count(F.lit(1)).alias("n_completed"), F.count_distinct("userid").alias("n_learners")
     )
-    return per_day.filter(F.col("n_completed") > 0)
