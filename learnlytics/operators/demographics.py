@@ -53,6 +53,33 @@ def load_roster(roster: DataFrame) -> DataFrame:
     return picked.select("uid_key", "r.*")
 
 
+def read_roster(
+    spark,
+    path: str,
+    id_col: str = "uid",
+    columns: Sequence[str] | None = None,
+    rename: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a client roster from CSV (header row) or Parquet, the id as text and "NA" kept.
+
+    CSV is read with every column as a string, so employee codes keep their
+    leading zeros and the literal "NA" is a value, not a null. ``columns``
+    selects (after ``rename``); the id column becomes ``uid``; ``*_ord``
+    columns become integers.
+    """
+    if path.lower().endswith(".csv") or path.lower().endswith(".csv/"):
+        roster = spark.read.option("header", True).option("inferSchema", False).option("nullValue", None).csv(path)
+    else:
+        roster = spark.read.parquet(path)
+    for old, new in (rename or {}).items():
+        roster = roster.withColumnRenamed(old, new)
+    if id_col != "uid":
+        roster = roster.withColumnRenamed(id_col, "uid")
+    if columns is not None:
+        roster = roster.select("uid", *[c for c in columns if c != "uid"])
+    return load_roster(roster)
+
+
 def roster_table(t: Tables) -> DataFrame:
     return load_roster(t.raw("roster"))
 

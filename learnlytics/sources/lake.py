@@ -175,3 +175,61 @@ class Tables:
 
 def typed_empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+# Columns that date a table's rows, tried in this order, for scoped loading.
+DATE_COLUMNS = ("start", "start_ts", "end", "end_ts", "dt")
+
+# Log tables grow with learner activity; the lake partitions them by sim.
+LOG_TABLES = frozenset({"user_sim_log", "sim_score_log", "user_dialogue_log", "explore_sim_log"})
+
+
+def load_tables(
+    spark: SparkSession,
+    root: str,
+    sim_ids=None,
+    start=None,
+    end=None,
+    names=RAW_TABLES,
+) -> dict[str, DataFrame]:
+    """Raw tables restricted to the given sims and, on their first date column, to a date range.
+
+    For extracts and exports only: metrics must read the unrestricted tables,
+    because a date filter before the per-learner windows would hide a
+    learner's true first start. Filters are pushed into the Parquet scans
+    (and prune ``simid`` partitions of a partitioned lake).
+    """
+    out = {}
+    for name in names:
+        df = read_table(spark, root, name, required=False)
+        if df is None:
+            continue
+        if sim_ids is not None and "simid" in df.columns:
+            df = df.filter(F.col("simid").isin([int(s) for s in sim_ids]))
+        date_col = next((c for c in DATE_COLUMNS if c in df.columns), None)
+        if date_col is not None and (start is not None or end is not None):
+            day = F.to_date(F.col(date_col))
+            if start is not None:
+                df = df.filter(day >= F.lit(start))
+            if end is not None:
+                df = df.filter(day <= F.lit(end))
+        out[name] = df
+    return out
+
+
+def write_table(df: DataFrame, root: str, name: str, layer: str = "raw", compression: str = "snappy") -> str:
+    """Overwrite one table of a lake layer (``<root>/<layer>/<name>.parquet``); return its path.
+
+    Log tables are partitioned by ``simid``, so a report on a few sims reads
+    only their folders. Rows are clustered by sim before writing, giving each
+    sim folder a few large files instead of one small file per task.
+    """
+    path = table_path(f"{root.rstrip('/')}/{layer}", name)
+    writer = df
+    if name in LOG_TABLES and "simid" in df.columns:
+        writer = df.repartition("simid")
+        w = writer.write.mode("overwrite").option("compression", compression).partitionBy("simid")
+    else:
+        w = writer.write.mode("overwrite").option("compression", compression)
+    w.parquet(path)
+    return path
