@@ -237,13 +237,16 @@ CHOICE_KEY = ["simid", "decision_level", "relationtype", "choice_num"]
 ATTEMPT_LABELS = (("First Attempt",), ("Last Attempt",))
 
 
-def last_choices(t: Tables, scope: Scope, catalog: DataFrame) -> DataFrame:
+def last_choices(t: Tables, scope: Scope, catalog: DataFrame, fl: DataFrame | None = None) -> DataFrame:
     """Each first/last completed attempt's last choice at every level it reached.
 
     Columns: simid, userid, label, decision_level, relationtype, choice_num.
-    Performance-branch levels are left out.
+    Performance-branch levels are left out. ``fl`` (first/last attempts) may be
+    passed in so a caller that also needs it computes the cohort once.
     """
-    fl = first_last_attempts(t, scope).select("logid", "simid", "userid", "label")
+    if fl is None:
+        fl = first_last_attempts(t, scope)
+    fl = fl.select("logid", "simid", "userid", "label")
     log = t.raw("user_dialogue_log").select("id", "logid", "relationid", "end").dropDuplicates(["id"])
     cat = F.broadcast(catalog.filter(F.col("performancebranch") == 0).select("simid", "relationid", *CHOICE_KEY[1:]).distinct())
     rows = log.join(fl, "logid").join(cat, ["simid", "relationid"])
@@ -257,14 +260,17 @@ def decision_level_choices(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     """Share of learners making each choice at each level, on first and last completions."""
     # The catalogue is bounded by the scenario documents and stored once.
     catalog = decision_catalog(sc)
-    choices = last_choices(t, scope, catalog)
-    fl = first_last_attempts(t, scope)
+    fl = first_last_attempts(t, scope).select("logid", "simid", "userid", "label")
+    choices = last_choices(t, scope, catalog, fl)
+    # Every completion-cohort learner has exactly one first attempt, so the
+    # learner count per sim is the first-attempt count: no second cohort pass.
     total_attempt = fl.groupBy("simid", "label").agg(F.count(F.lit(1)).alias("total_attempt"))
-    total_sim = completion_cohort(t, scope).select("simid", "userid").distinct().groupBy("simid").agg(
-        F.count(F.lit(1)).alias("total_sim")
+    total_sim = total_attempt.filter(F.col("label") == "First Attempt").select(
+        "simid", F.col("total_attempt").alias("total_sim")
     )
     n = choices.groupBy("label", *CHOICE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    total_decision = choices.groupBy("simid", "label", "decision_level").agg(F.count(F.lit(1)).alias("total_decision"))
+    # One choice per attempt and level reached: a level's total is the sum of its choice counts.
+    total_decision = n.groupBy("simid", "label", "decision_level").agg(F.sum("n").alias("total_decision"))
     spine = with_spine(n.select(*CHOICE_KEY).distinct(), ATTEMPT_LABELS, ("label",))
     out = spine.join(n, ["label", *CHOICE_KEY], "left").join(total_decision, ["simid", "label", "decision_level"], "left")
     out = out.join(total_attempt, ["simid", "label"], "left").join(total_sim, "simid", "left")
