@@ -124,6 +124,11 @@ def checkpoint_date(spark: SparkSession, lake: str, table: str) -> _dt.date | No
     return rows[0][0] if rows else None
 
 
+def recorded_max_key(spark: SparkSession, lake: str, table: str) -> int | None:
+    rows = checkpoints(spark, lake).filter(F.col("table_name") == table).select("max_key").collect()
+    return rows[0][0] if rows else None
+
+
 def table_loaded(spark: SparkSession, lake: str, table: str) -> bool:
     """True when a complete copy of the table is in the lake (its write committed)."""
     return path_exists(spark, f"{table_path(lake, table)}/_SUCCESS")
@@ -215,7 +220,11 @@ def append_by_key(spark: SparkSession, source: DataFrame, lake: str, table: str,
     if not path_exists(spark, dest):
         return 0, None
     stored = spark.read.parquet(dest)
-    mark = stored.agg(F.max(key)).first()[0]
+    # The largest key this loader stored last time is in the checkpoint log;
+    # only a copy it never topped up is scanned for its maximum.
+    mark = recorded_max_key(spark, lake, table)
+    if mark is None:
+        mark = stored.agg(F.max(key)).first()[0]
     if mark is None:
         return 0, None
     fresh = source.filter(F.col(key) > F.lit(mark))
