@@ -247,7 +247,9 @@ def last_choices(t: Tables, scope: Scope, catalog: DataFrame, fl: DataFrame | No
     if fl is None:
         fl = first_last_attempts(t, scope)
     fl = fl.select("logid", "simid", "userid", "label")
-    log = t.raw("user_dialogue_log").select("id", "logid", "relationid", "end").dropDuplicates(["id"])
+    # Rows landed twice are identical copies and cannot change a max_by, so
+    # the largest table is not shuffled a second time to de-duplicate it.
+    log = t.raw("user_dialogue_log").select("id", "logid", "relationid", "end")
     cat = F.broadcast(catalog.filter(F.col("performancebranch") == 0).select("simid", "relationid", *CHOICE_KEY[1:]).distinct())
     rows = log.join(fl, "logid").join(cat, ["simid", "relationid"])
     last = rows.groupBy("logid", "simid", "userid", "label", "decision_level").agg(

@@ -307,7 +307,8 @@ def clean_dialogue_log(t: Tables, sc: Scenario) -> DataFrame:
 def behavior_counts(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     """Distinct learners per scripted behaviour, decision type and consequence (first and last attempts)."""
     fl = first_last_attempts(t, scope).select("logid", "simid", "userid")
-    log = t.raw("user_dialogue_log").select("id", "logid", "relationid").dropDuplicates(["id"])
+    # Only distinct learners are counted, so repeated landings need no de-duplication pass.
+    log = t.raw("user_dialogue_log").select("logid", "relationid")
     edges = sc.edges.select("simid", "relationid", "behaviorid", "behavior", "relationtype", "consequence")
     matched = log.join(fl, "logid").join(edges, ["simid", "relationid"])
     totals = matched.select("simid", "userid").distinct().groupBy("simid").agg(F.count(F.lit(1)).alias("total"))

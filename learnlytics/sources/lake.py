@@ -63,6 +63,10 @@ CURRENT_ATTEMPT_COLUMNS = (
 )
 
 
+# The current-state attempt table a lake may keep (written by the snapshot upsert).
+CURRENT_ATTEMPTS_TABLE = "current_attempts"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -150,7 +154,18 @@ class Tables:
 
     @cached_property
     def current(self) -> DataFrame:
-        """One row per attempt: its latest snapshot, flags as 0/1."""
+        """One row per attempt: its latest snapshot, flags as 0/1.
+
+        A lake kept current by the snapshot upsert holds this table as
+        ``current_attempts``; it is read as is. Otherwise it is derived from
+        the attempt log (one shuffle of the log keyed by logid).
+        """
+        stored = table_path(self.root, CURRENT_ATTEMPTS_TABLE)
+        if path_exists(self.spark, f"{stored}/_SUCCESS"):
+            df = self.spark.read.parquet(stored)
+            if "stored_duration" not in df.columns:
+                df = df.withColumn("stored_duration", F.col("duration"))
+            return df
         return current_attempts(self.raw("user_sim_log"))
 
     @cached_property

@@ -33,3 +33,24 @@ def test_csv_roster_keeps_text_ids_and_na(spark, tmp_path):
     path.write_text("Employee ID,region,region_ord,department\n007,North,1,NA\n007,South,2,Sales\n42 ,East,3,Ops\n")
     got = {r["uid_key"]: (r["uid"], r["region"], r["department"]) for r in read_roster(spark, str(path), id_col="Employee ID").collect()}
     assert got == {"007": ("007", "North", "NA"), "42": ("42 ", "East", "Ops")}
+
+
+def test_stored_current_attempts_give_the_same_metrics(spark, data_dir, tmp_path):
+    import os
+
+    from learnlytics.operators import engagement, outcomes
+    from learnlytics.scope import Scope
+    from learnlytics.sources import ingest
+    from learnlytics.sources.lake import CURRENT_ATTEMPTS_TABLE, Tables
+
+    source = f"{data_dir}/sf0.001"
+    lake = tmp_path / "lake"
+    lake.mkdir()
+    for name in os.listdir(source):
+        os.symlink(os.path.join(source, name), lake / name)
+    usl = spark.read.parquet(f"{source}/user_sim_log.parquet")
+    ingest.merge_current_attempts(None, usl).write.parquet(table_path(str(lake), CURRENT_ATTEMPTS_TABLE))
+    for metric in (engagement.learner_engagement, engagement.time_spent, outcomes.overall_pass_rates):
+        kept = metric(Tables(spark, str(lake)), Scope())
+        derived = metric(Tables(spark, source), Scope())
+        assert kept.exceptAll(derived).count() == 0 and derived.exceptAll(kept).count() == 0
