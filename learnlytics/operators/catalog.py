@@ -74,7 +74,7 @@ def project_map(t: Tables, scope: Scope) -> DataFrame:
         for p_order, (name, sims) in enumerate(scope.projects)
         for s_order, simid in enumerate(sims)
     ]
-    return F.broadcast(t.spark.createDataFrame(rows, PROJECT_SCHEMA))
+    return t.small(t.spark.createDataFrame(rows, PROJECT_SCHEMA))
 
 
 def sim_catalog(t: Tables, scope: Scope, projects: DataFrame | None = None) -> DataFrame:
@@ -90,16 +90,16 @@ def sim_catalog(t: Tables, scope: Scope, projects: DataFrame | None = None) -> D
     else:
         wanted = [(int(s), i) for i, s in enumerate(dict.fromkeys(scope.sims)) if int(s) not in gone]
         order = t.spark.createDataFrame(wanted, "simid bigint, sim_order int")
-        cat = sim.join(F.broadcast(order), "simid")
+        cat = sim.join(t.small(order), "simid")
     if projects is None:
         return cat.withColumn("project", F.lit(None).cast("string"))
     first = projects.groupBy("simid").agg(F.min_by("project", F.struct("project_order", "sim_order")).alias("project"))
-    return cat.join(F.broadcast(first), "simid", "left")
+    return cat.join(t.small(first), "simid", "left")
 
 
 def scope_sims(t: Tables, scope: Scope) -> DataFrame:
     """Just the simids of the scope (a small broadcastable list)."""
-    return F.broadcast(sim_catalog(t, scope).select("simid"))
+    return t.small(sim_catalog(t, scope).select("simid"))
 
 
 def skill_catalog(t: Tables, scope: Scope, show_hidden: bool | None = None) -> DataFrame:

@@ -250,7 +250,7 @@ def last_choices(t: Tables, scope: Scope, catalog: DataFrame, fl: DataFrame | No
     # Rows landed twice are identical copies and cannot change a max_by, so
     # the largest table is not shuffled a second time to de-duplicate it.
     log = t.raw("user_dialogue_log").select("id", "logid", "relationid", "end")
-    cat = F.broadcast(catalog.filter(F.col("performancebranch") == 0).select("simid", "relationid", *CHOICE_KEY[1:]).distinct())
+    cat = t.small(catalog.filter(F.col("performancebranch") == 0).select("simid", "relationid", *CHOICE_KEY[1:]).distinct())
     rows = log.join(fl, "logid").join(cat, ["simid", "relationid"])
     last = rows.groupBy("logid", "simid", "userid", "label", "decision_level").agg(
         F.max_by(F.struct("relationtype", "choice_num"), F.struct("end", "id")).alias("c")
@@ -288,7 +288,7 @@ def decision_level_choices(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
         F.min_by("feedback", "relationid").alias("feedback"),
         F.min_by("coaching", "relationid").alias("coaching"),
     )
-    out = out.join(F.broadcast(info), CHOICE_KEY)
+    out = out.join(t.small(info), CHOICE_KEY)
     return out.select(
         "simid",
         "sectionid",
@@ -322,7 +322,7 @@ def level_skills(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
         "simid", "decision_level", F.col("s.skillid").alias("skillid"), F.col("s.skillname").alias("skillname")
     ).filter(F.col("skillname").isNotNull())
     cat = skill_catalog(t, scope).groupBy("simid", "skillname").agg(F.min("orderid").alias("orderid"))
-    keyed = skills.join(F.broadcast(cat), ["simid", "skillname"], "left")
+    keyed = skills.join(t.small(cat), ["simid", "skillname"], "left")
     per_name = keyed.groupBy("simid", "decision_level", "skillname").agg(
         F.min(F.struct(F.col("orderid").isNull().alias("k0"), "orderid", "skillid")).alias("k")
     )

@@ -178,7 +178,7 @@ def slice_summary(
     df = df.withColumn("_bucket", bucket_column(F.col(by), buckets))
     labels = df.groupBy("_bucket").agg(F.array_join(F.array_sort(F.collect_set(by)), " + ").alias("bucket"))
     agg = df.groupBy(*keys, "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
-    out = agg.join(F.broadcast(labels), "_bucket").drop("_bucket")
+    out = agg.join(labels, "_bucket").drop("_bucket")
     if "_tot" in measures and "_n" in measures:
         out = out.withColumn("_avg", F.try_divide(F.col("_tot"), F.col("_n")))
     return out.select(*keys, "bucket", *measures, *(["_avg"] if "_avg" in out.columns else []))
@@ -194,15 +194,15 @@ def compare_sims_by_segment(t: Tables, scope: Scope, dim: str = DEFAULT_SLICE_BY
     """Learner count and mean of learner-mean baseline scores per project, sim and segment."""
     scores = outcomes.first_completion_scores(t, scope)
     sk = outcomes.skill_rows(t, scope).filter(F.col("bench").isNotNull()).select("simid", "orderid", "skillname")
-    scores = scores.join(F.broadcast(sk), ["simid", "orderid", "skillname"], "left_semi")
+    scores = scores.join(t.small(sk), ["simid", "orderid", "skillname"], "left_semi")
     per_learner = scores.groupBy("simid", "userid").agg(F.avg("value").alias("m"))
     demo = learner_demographics(t, scope).select("userid", F.col(dim).cast("string").alias("demog_val"))
     per_learner = per_learner.join(demo.filter(F.col("demog_val").isNotNull()), "userid")
-    pm = F.broadcast(project_map(t, scope).select("project", "simid"))
+    pm = t.small(project_map(t, scope).select("project", "simid"))
     facts = per_learner.join(pm, "simid").groupBy("project", "simid", "demog_val").agg(
         F.count(F.lit(1)).alias("n"), F.avg("m").alias("avg_skillscore")
     )
-    cat = F.broadcast(sim_catalog(t, scope).select("simid", "simname"))
+    cat = t.small(sim_catalog(t, scope).select("simid", "simname"))
     return facts.join(cat, "simid").select(
         "project",
         "simid",
@@ -227,7 +227,7 @@ def demographic_counts(t: Tables, scope: Scope) -> DataFrame:
     long = _long_dims(learners.join(demo, "userid"))
     facts = long.groupBy("demog_var", "demog_val").agg(F.count(F.lit(1)).alias("n"))
     totals = long.groupBy("demog_var").agg(F.count(F.lit(1)).alias("total"))
-    out = facts.join(F.broadcast(totals), "demog_var")
+    out = facts.join(t.small(totals), "demog_var")
     return out.select("demog_var", "demog_val", "n", "total", pct("n", "total").alias("pct"))
 
 
@@ -241,7 +241,7 @@ def demographic_skill_estimates(t: Tables, scope: Scope, shared_only: bool = Fal
             .filter(F.col("k") >= 2)
             .select("skillname")
         )
-        scores = scores.join(F.broadcast(names), "skillname", "left_semi")
+        scores = scores.join(t.small(names), "skillname", "left_semi")
     demo = learner_demographics(t, scope).select("userid", *DIMENSIONS)
     long = _long_dims(scores.join(demo, "userid"))
     agg = long.groupBy("demog_var", "demog_val", "skillname").agg(

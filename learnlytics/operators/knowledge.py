@@ -23,8 +23,8 @@ ATTEMPT_BUCKETS = ((1, "1"), (2, "2"), (3, "3"), (4, "4+"), (5, "Not yet correct
 
 def _answers(numbered: DataFrame, question: DataFrame, option: DataFrame, answer: DataFrame) -> DataFrame:
     """Answers of cohort attempts with their item, learner, order key and correctness."""
-    opts = F.broadcast(option.select("optionid", "questionid", (F.col("correct") == 1).alias("is_correct")))
-    items = F.broadcast(question.select("questionid", "simid"))
+    opts = option.select("optionid", "questionid", (F.col("correct") == 1).alias("is_correct"))
+    items = question.select("questionid", "simid")
     att = numbered.select("logid", "userid", F.col("attempt").alias("sim_attempt"))
     joined = answer.select("answerid", "optionid", "logid", F.col("attempt").alias("try")).join(opts, "optionid")
     joined = joined.join(items, "questionid").join(att, "logid")

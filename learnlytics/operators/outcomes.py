@@ -50,7 +50,7 @@ def clean_score_log(t: Tables, scope: Scope) -> DataFrame:
 
 
 def _skills(t: Tables, scope: Scope, show_hidden: bool | None = None) -> DataFrame:
-    return F.broadcast(skill_catalog(t, scope, show_hidden))
+    return t.small(skill_catalog(t, scope, show_hidden))
 
 
 def learner_skill_scores(t: Tables, scope: Scope, attempts: DataFrame, show_hidden: bool | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def skill_rows(t: Tables, scope: Scope, show_hidden: bool | None = None) -> Data
     """Skill catalogue rows keyed by (simid, orderid, skillname), with simname."""
     sk = _skills(t, scope, show_hidden).groupBy(*SKILL_KEY).agg(F.max("bench").alias("bench"), F.max("hidden").alias("hidden"))
     cat = sim_catalog(t, scope).select("simid", "simname")
-    return sk.join(F.broadcast(cat), "simid")
+    return sk.join(t.small(cat), "simid")
 
 
 def _attempt_label(label: str):
@@ -161,7 +161,7 @@ def overall_pass_rates(t: Tables, scope: Scope) -> DataFrame:
     spine = with_spine(sim_catalog(t, scope).select("simid", "simname"), PASS_STATS, ("stat_order", "stat"))
     out = zero_fill(spine, facts, ("simid", "stat_order"), ("n",))
     out = zero_fill(out, totals, ("simid",), ("total",))
-    out = zero_fill(out, F.broadcast(n_skills), ("simid",), ("n_skills",))
+    out = zero_fill(out, t.small(n_skills), ("simid",), ("n_skills",))
     return out.select(
         "simid",
         "simname",

@@ -23,7 +23,7 @@ def project_members(t: Tables, scope: Scope) -> DataFrame:
     """Every (project, member sim) with simname and position in the project list."""
     pm = project_map(t, scope)
     cat = sim_catalog(t, scope).select("simid", "simname")
-    return F.broadcast(pm.join(F.broadcast(cat), "simid"))
+    return t.small(pm.join(t.small(cat), "simid"))
 
 
 def _project_learners(t: Tables, scope: Scope) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +33,7 @@ def _project_learners(t: Tables, scope: Scope) -> tuple[DataFrame, DataFrame]:
     in_proj = pairs.join(pm.select("project", "simid"), "simid")
     size = pm.groupBy("project").agg(F.countDistinct("simid").alias("size"))
     per = in_proj.groupBy("project", "userid").agg(F.countDistinct("simid").alias("k"))
-    per = per.join(F.broadcast(size), "project")
+    per = per.join(t.small(size), "project")
     totals = per.groupBy("project").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("k") == F.col("size")).alias("total_all_complete")
     )

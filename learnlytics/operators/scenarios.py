@@ -228,7 +228,9 @@ class Scenario:
 
     @property
     def edges(self) -> DataFrame:
-        return F.broadcast(self.parsed.filter(F.col("error").isNull()))
+        edges = self.parsed.filter(F.col("error").isNull())
+        # Edges are bounded by the scenario documents, a catalogue table.
+        return self.t.small(edges) if self.t is not None else edges
 
     @property
     def quarantine(self) -> DataFrame:
@@ -287,7 +289,7 @@ def clean_dialogue_log(t: Tables, sc: Scenario) -> DataFrame:
         "simid", "relationid", F.col("relationtype").alias("doc_relationtype"), F.lit(1).alias("_known")
     ).dropDuplicates(["simid", "relationid"])
     parsed = sc.parsed_sims.withColumn("has_doc", F.lit(1))
-    out = rows.join(known, ["simid", "relationid"], "left").join(F.broadcast(parsed), "simid", "left")
+    out = rows.join(known, ["simid", "relationid"], "left").join(t.small(parsed), "simid", "left")
     known_edge = (
         F.when(F.col("has_doc").isNull(), F.lit(None)).when(F.col("_known") == 1, F.lit(1)).otherwise(F.lit(0))
     )
@@ -316,7 +318,7 @@ def behavior_counts(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     with_b = matched.filter(F.col("behavior").isNotNull())
     facts = with_b.select(*keys, "userid").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     spine = edges.filter(F.col("behavior").isNotNull()).select(*keys).distinct()
-    spine = spine.join(F.broadcast(sim_catalog(t, scope).select("simid", "simname")), "simid")
+    spine = spine.join(t.small(sim_catalog(t, scope).select("simid", "simname")), "simid")
     out = spine.join(facts, keys, "left")
     out = out.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     out = zero_fill(out, totals, ("simid",), ("total",))

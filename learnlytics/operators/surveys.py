@@ -50,7 +50,7 @@ def questions(t: Tables, scope: Scope, typeid: int | None = None) -> DataFrame:
     )
     if typeid is not None:
         q = q.filter(F.col("typeid") == typeid)
-    return F.broadcast(q.join(scope_sims(t, scope), "simid", "left_semi"))
+    return t.small(q.join(scope_sims(t, scope), "simid", "left_semi"))
 
 
 def _earliest(answers: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def options(t: Tables) -> DataFrame:
 def choice_answers(t: Tables, scope: Scope, qs: DataFrame) -> DataFrame:
     """Earliest choice answer per learner and question, restricted to the question's own options."""
     ans = cohort_answers(t, scope, qs, F.col("optionid").isNotNull())
-    ans = ans.join(F.broadcast(options(t).select("optionid", "questionid")), ["optionid", "questionid"], "left_semi")
+    ans = ans.join(t.small(options(t).select("optionid", "questionid")), ["optionid", "questionid"], "left_semi")
     return _earliest(ans)
 
 
@@ -105,7 +105,7 @@ def survey_choices(t: Tables, scope: Scope) -> DataFrame:
     kept = choice_answers(t, scope, qs)
     facts = kept.groupBy("optionid").agg(F.count(F.lit(1)).alias("n"))
     totals = kept.groupBy("questionid").agg(F.count(F.lit(1)).alias("total"))
-    spine = qs.join(F.broadcast(options(t)), "questionid")
+    spine = qs.join(t.small(options(t)), "questionid")
     out = zero_fill(spine, facts, ("optionid",), ("n",))
     out = zero_fill(out, totals, ("questionid",), ("total",))
     return out.select(
@@ -147,7 +147,7 @@ def survey_comments(t: Tables, scope: Scope) -> DataFrame:
     totals = kept.groupBy("questionid").agg(F.count(F.lit(1)).alias("total"))
     w = Window.partitionBy("questionid").orderBy(F.col("end_ts").desc_nulls_last(), F.col("answerid").desc())
     top = kept.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= scope.comment_limit)
-    return top.join(F.broadcast(totals), "questionid").select(
+    return top.join(t.small(totals), "questionid").select(
         "simid", "questionid", "orderid", "question", "answerid", "answer", F.col("end_ts").alias("dt"), "total"
     )
 
@@ -186,7 +186,7 @@ def search_comments(t: Tables, scope: Scope, query: str = DEFAULT_SEARCH) -> Dat
         cond = cond & (~hit if negated else hit)
     hits = kept.filter(cond).select("questionid", "answerid", "answer")
     counts = hits.groupBy("questionid").agg(F.count(F.lit(1)).alias("n_matches"))
-    return hits.join(F.broadcast(counts), "questionid")
+    return hits.join(t.small(counts), "questionid")
 
 
 def _label_has(words: tuple[str, ...]):
@@ -244,9 +244,9 @@ def nps_ratings(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION) -
     """(simid, questionid, userid, band) for each learner's earliest rating of the NPS question."""
     qs = questions(t, scope, 2).filter(F.lower(trim_white(F.col("question"))) == question.strip().lower())
     kept = choice_answers(t, scope, qs)
-    opts = F.broadcast(options(t))
+    opts = t.small(options(t))
     top = opts.groupBy("questionid").agg(F.max("value").alias("top"))
-    rated = kept.join(opts.select("optionid", "value"), "optionid").join(F.broadcast(top), "questionid")
+    rated = kept.join(opts.select("optionid", "value"), "optionid").join(t.small(top), "questionid")
     return rated.join(qs.select("questionid", "simid"), "questionid").select(
         "simid", "questionid", "userid", _band(F.col("value"), F.col("top")).alias("answer")
     )
@@ -279,7 +279,7 @@ def net_promoter_score(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUES
 def project_nps(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION) -> DataFrame:
     """NPS rows per project and member sim, plus a pooled row set per project (simid null)."""
     per_sim = net_promoter_score(t, scope, question)
-    pm = F.broadcast(project_map(t, scope).select("project", "simid"))
+    pm = t.small(project_map(t, scope).select("project", "simid"))
     rows = per_sim.join(pm, "simid").select("project", "simid", "answer", "n", "total")
     pooled = rows.groupBy("project", "answer").agg(F.sum("n").alias("n"))
     pooled_total = rows.select("project", "simid", "total").distinct().groupBy("project").agg(F.sum("total").alias("total"))

@@ -278,8 +278,8 @@ def extract_subset(
 
     Sims are chosen by id or by exact trimmed name. Users are those with an
     attempt at a chosen sim; options and answers follow their questions. All
-    cuts are semi joins; only the chosen-sim list and the question ids (both
-    bounded by the sim catalogue) are broadcast.
+    cuts are semi joins; the planner broadcasts the small sides (the chosen
+    sims and their question ids) when it estimates them small.
     """
     ids = [int(s) for s in sim_ids]
     names = [str(n) for n in sim_names]
@@ -289,7 +289,7 @@ def extract_subset(
         chosen_cond = chosen_cond | F.col("simid").isin(ids)
     if names:
         chosen_cond = chosen_cond | F.trim(F.col("name")).isin(names)
-    chosen = F.broadcast(sim.filter(chosen_cond).select("simid").distinct())
+    chosen = sim.filter(chosen_cond).select("simid").distinct()
 
     def by_sim(name: str) -> DataFrame:
         return source(name).join(chosen, "simid", "left_semi")
@@ -299,7 +299,7 @@ def extract_subset(
         sliced[name] = by_sim(name)
     attempt_users = sliced["user_sim_log"].select("userid").distinct()
     sliced["users"] = source("users").join(attempt_users, "userid", "left_semi")
-    questions = F.broadcast(sliced["quiz_question"].select("questionid").distinct())
+    questions = sliced["quiz_question"].select("questionid").distinct()
     sliced["quiz_option"] = source("quiz_option").join(questions, "questionid", "left_semi")
     sliced["quiz_answer"] = source("quiz_answer").join(questions, "questionid", "left_semi")
     report = []

@@ -34,6 +34,11 @@ RAW_TABLES = (
 # options, documents), not by learner activity: safe to broadcast.
 DIMENSION_TABLES = frozenset({"simulation", "score", "quiz_question", "quiz_option", "scenario_docs"})
 
+# Largest stored size of a catalogue table that is broadcast into joins. Above
+# it, no hint is given and the planner picks the join (a sort-merge join, or a
+# broadcast that adaptive execution chooses from the sizes it measures).
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
 LOG_KEYS = {
     "simulation": "simid",
     "score": "scoreid",
@@ -78,6 +83,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a table path (file-system metadata only, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def read_table(spark: SparkSession, root: str, name: str, required: bool = True) -> DataFrame | None:
     """Read one raw table of a lake; a missing optional table gives ``None``."""
     path = table_path(root, name)
@@ -133,6 +146,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
+        self._sizes: dict[str, bool] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -147,10 +161,33 @@ class Tables:
             self._cache[name] = df
         return self._cache[name]
 
+    def is_small(self, name: str) -> bool:
+        """True when the stored table is within ``BROADCAST_LIMIT_BYTES``."""
+        key = f"_small:{name}"
+        if key not in self._sizes:
+            path = table_path(self.root, name)
+            self._sizes[key] = path_exists(self.spark, path) and stored_bytes(self.spark, path) <= BROADCAST_LIMIT_BYTES
+        return self._sizes[key]
+
+    @cached_property
+    def catalogue_is_small(self) -> bool:
+        """Every catalogue table present in the lake passed the size check."""
+        return all(self.is_small(n) for n in DIMENSION_TABLES if path_exists(self.spark, table_path(self.root, n)))
+
     def dim(self, name: str) -> DataFrame:
-        """A fixed-size catalogue table, marked for broadcast joins."""
+        """A catalogue table, marked for broadcast joins when its stored size is checked to be small."""
         df = self.raw(name)
-        return F.broadcast(df) if name in DIMENSION_TABLES else df
+        return F.broadcast(df) if name in DIMENSION_TABLES and self.is_small(name) else df
+
+    def small(self, df: DataFrame) -> DataFrame:
+        """Broadcast hint for a frame bounded by the product catalogue.
+
+        Such a frame has at most one row per sim, skill, question, option or
+        document edge (a catalogue table, or an aggregate keyed by one). The
+        hint is given only when the catalogue tables passed the size check;
+        otherwise the planner chooses the join from measured sizes.
+        """
+        return F.broadcast(df) if self.catalogue_is_small else df
 
     @cached_property
     def current(self) -> DataFrame:

@@ -54,3 +54,17 @@ def test_stored_current_attempts_give_the_same_metrics(spark, data_dir, tmp_path
         kept = metric(Tables(spark, str(lake)), Scope())
         derived = metric(Tables(spark, source), Scope())
         assert kept.exceptAll(derived).count() == 0 and derived.exceptAll(kept).count() == 0
+
+
+def test_broadcast_only_after_a_size_check(spark, data_dir, monkeypatch):
+    from learnlytics.sources import lake as lake_module
+    from learnlytics.sources.lake import Tables
+
+    lake = f"{data_dir}/sf0.001"
+    t = Tables(spark, lake)
+    assert t.is_small("simulation") and t.catalogue_is_small
+    monkeypatch.setattr(lake_module, "BROADCAST_LIMIT_BYTES", 0)
+    tight = Tables(spark, lake)
+    assert not tight.is_small("simulation") and not tight.catalogue_is_small
+    df = tight.raw("simulation")
+    assert tight.small(df) is df and tight.dim("simulation") is df
