@@ -19,6 +19,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def large_lake_conf(total_cores: int) -> dict[str, str]:
+    """Session settings for a cluster reading a very large lake.
+
+    Shuffles start with about four partitions per core and adaptive execution
+    coalesces them toward ``advisoryPartitionSizeInBytes`` (so partitions fit
+    in executor memory whatever the data size), splits skewed join partitions
+    (a hot sim), and turns joins into broadcasts only from measured sizes.
+    Streaming state lives in RocksDB, on local disk, not on the JVM heap.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 4 * int(total_cores))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "learnlytics") -> SparkSession:
     """A local session for development and tests (no web UI)."""
     builder = (
