@@ -168,3 +168,33 @@ def daily_completions(changelog: DataFrame) -> DataFrame:
     return done.groupBy("simid", "day").agg(
         F.count(F.lit(1)).alias("n_completed"), F.count_distinct("userid").alias("n_learners")
     )
+
+
+# --- result tables ------------------------------------------------------------------------
+
+
+def refresh_result(result: DataFrame, path: str) -> DataFrame:
+    """Write a stream's result table (replacing the previous refresh) and return it as stored.
+
+    Each run of a stream job ends with this refresh, so the table follows the
+    rows as they land. The result is computed from the exactly-once store,
+    never from the table it replaces.
+    """
+    result.write.mode("overwrite").parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
+def run_daily_completions(
+    spark: SparkSession, landing: str, schema: T.StructType, base: str, max_files: int | None = None
+) -> DataFrame:
+    """Consume what has landed, then refresh ``<base>/result`` (completed attempts per sim and day)."""
+    changelog = completion_changelog(spark, landing, schema, f"{base}/changelog", f"{base}/checkpoint", max_files)
+    return refresh_result(daily_completions(changelog), f"{base}/result")
+
+
+def run_edge_traffic(
+    spark: SparkSession, landing: str, schema: T.StructType, base: str, max_files: int | None = None
+) -> DataFrame:
+    """Consume what has landed, then refresh ``<base>/result`` (traffic per dialogue edge)."""
+    rows = distinct_decision_rows(spark, landing, schema, f"{base}/decisions", f"{base}/checkpoint", max_files)
+    return refresh_result(edge_traffic(rows), f"{base}/result")
