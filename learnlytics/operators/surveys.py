@@ -73,7 +73,9 @@ def cohort_answers(t: Tables, scope: Scope, qs: DataFrame, condition: Column | N
 
 def survey_yes_no(t: Tables, scope: Scope) -> DataFrame:
     qs = questions(t, scope, 1)
-    kept = _earliest(cohort_answers(t, scope, qs, F.col("yesno").isNotNull()))
+    ans = cohort_answers(t, scope, qs, F.col("yesno").isNotNull())
+    # Only the columns the count needs travel through the earliest-answer pick.
+    kept = _earliest(ans.select("answerid", "questionid", "logid", "userid", "end_ts", "yesno"))
     facts = kept.groupBy("questionid", F.when(F.col("yesno") == 1, 1).otherwise(2).alias("answerid")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -97,7 +99,7 @@ def choice_answers(t: Tables, scope: Scope, qs: DataFrame) -> DataFrame:
     """Earliest choice answer per learner and question, restricted to the question's own options."""
     ans = cohort_answers(t, scope, qs, F.col("optionid").isNotNull())
     ans = ans.join(t.small(options(t).select("optionid", "questionid")), ["optionid", "questionid"], "left_semi")
-    return _earliest(ans)
+    return _earliest(ans.select("answerid", "questionid", "logid", "userid", "end_ts", "optionid"))
 
 
 def survey_choices(t: Tables, scope: Scope) -> DataFrame:
