@@ -30,9 +30,13 @@ def resolved_scores(t: Tables) -> DataFrame:
 def clean_score_log(t: Tables, scope: Scope) -> DataFrame:
     """One row per (logid, scoreid) with resolved value, row count and skill details."""
     log = t.raw("sim_score_log")
-    first = F.min_by(F.struct("simid", "userid"), "id")
+    # id is unique, so the two picks come from the same row; fixed-width values
+    # keep this a hash aggregate with a map-side partial step.
     per = log.groupBy("logid", "scoreid").agg(
-        F.max("value").alias("value"), F.count(F.lit(1)).alias("n_rows"), first.alias("f")
+        F.max("value").alias("value"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min_by("simid", "id").alias("first_simid"),
+        F.min_by("userid", "id").alias("first_userid"),
     )
     sk = t.dim("score").select(
         "scoreid", skill_label(F.col("label")).alias("skillname"), usable_bench(F.col("bench")).alias("bench")
@@ -40,8 +44,8 @@ def clean_score_log(t: Tables, scope: Scope) -> DataFrame:
     return per.join(sk, "scoreid", "left").select(
         "logid",
         "scoreid",
-        F.col("f.simid").alias("simid"),
-        F.col("f.userid").alias("userid"),
+        F.col("first_simid").alias("simid"),
+        F.col("first_userid").alias("userid"),
         "skillname",
         "bench",
         "value",
