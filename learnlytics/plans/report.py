@@ -26,6 +26,7 @@ from learnlytics.operators import (
     projects,
     scenarios,
     surveys,
+    topics,
 )
 from learnlytics.scope import Scope
 from learnlytics.sources.lake import Tables
@@ -42,8 +43,16 @@ INDEX_SCHEMA = T.StructType(
 )
 
 
+def _topics(t: Tables, scope: Scope, ctx: dict) -> DataFrame:
+    """Comment topic assignments, fitted once per report and stored below its folder."""
+    with ctx["topics_lock"]:
+        if "topics" not in ctx:
+            ctx["topics"] = topics.comment_topics(t, scope, f"{ctx['out']}/_comment_topics")
+        return ctx["topics"]
+
+
 def _scenario(t: Tables, ctx: dict) -> scenarios.Scenario:
-    with ctx["lock"]:
+    with ctx["scenario_lock"]:
         if "scenario" not in ctx:
             ctx["scenario"] = scenarios.Scenario(t)
         return ctx["scenario"]
@@ -82,6 +91,8 @@ CATALOGUE: dict[tuple[str, str], Metric] = {
     ("srv", "frequent_comments"): lambda t, s, c: surveys.frequent_comments(t, s),
     ("srv", "classify_rating_scales"): lambda t, s, c: surveys.classify_rating_scales(t, s),
     ("srv", "net_promoter_score"): lambda t, s, c: surveys.net_promoter_score(t, s),
+    ("srv", "comment_topics"): lambda t, s, c: _topics(t, s, c),
+    ("srv", "survey_responses"): lambda t, s, c: topics.survey_responses(t, s, _topics(t, s, c)),
     ("dmg", "dimension_values"): lambda t, s, c: demographics.dimension_values(t, s),
     ("dmg", "demographic_engagement"): lambda t, s, c: demographics.demographic_engagement(t, s),
     ("dmg", "demographic_skill_baseline"): lambda t, s, c: demographics.demographic_skill_baseline(t, s),
@@ -94,7 +105,7 @@ LOG_ONLY = tuple(
     key
     for key in CATALOGUE
     if key[0] in ("sim", "srv")
-    and key[1] not in ("decision_level_choices", "level_skills", "behavior_counts")
+    and key[1] not in ("decision_level_choices", "level_skills", "behavior_counts", "comment_topics", "survey_responses")
 )
 
 
@@ -116,7 +127,9 @@ def build_report(
     if unknown:
         raise KeyError(f"unknown metrics: {unknown}")
     t.materialize_current(f"{out}/_current_attempts")
-    ctx: dict = {"lock": threading.RLock()}
+    # Shared inputs are built once, each under its own lock, so a long topic
+    # fit never holds up the metrics that need the scenario documents.
+    ctx: dict = {"topics_lock": threading.Lock(), "scenario_lock": threading.Lock(), "out": out}
 
     def publish(key: tuple[str, str]) -> tuple[str, str, str, int]:
         group, name = key
