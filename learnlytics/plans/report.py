@@ -100,12 +100,21 @@ CATALOGUE: dict[tuple[str, str], Metric] = {
     ("dmg", "demographic_counts"): lambda t, s, c: demographics.demographic_counts(t, s),
 }
 
-# Metrics that need no scenario documents or roster.
+# Per-sim and survey metrics from the attempt, score and survey logs alone
+# (no scenario documents, practice log, roster or topic models).
 LOG_ONLY = tuple(
     key
     for key in CATALOGUE
     if key[0] in ("sim", "srv")
-    and key[1] not in ("decision_level_choices", "level_skills", "behavior_counts", "comment_topics", "survey_responses")
+    and key[1]
+    not in (
+        "decision_level_choices",
+        "level_skills",
+        "behavior_counts",
+        "practice_mode",
+        "comment_topics",
+        "survey_responses",
+    )
 )
 
 
