@@ -52,3 +52,19 @@ def test_scale_types_families_and_polarity(spark, tmp_path):
         4: ("scale", "agree", 1),
         5: ("scale", "numeric", -1),
     }
+
+
+def test_net_promoter_bands_and_score(spark):
+    from pyspark.sql import functions as F
+
+    from learnlytics.operators.surveys import _band, _nps_shape
+
+    ratings = spark.createDataFrame([(r,) for r in (7, 6, 5, 4, 1)], "value int")
+    banded = ratings.select(_band(F.col("value"), F.lit(7)).alias("answer"))
+    counts = banded.groupBy("answer").agg(F.count(F.lit(1)).alias("n")).withColumn("simid", F.lit(1)).withColumn(
+        "total", F.lit(5)
+    )
+    got = {r["answer"]: (r["n"], r["pct"], r["avg_nps_score"]) for r in _nps_shape(counts, ["simid"]).collect()}
+    assert got == {"Promoter": (3, 60.0, 0.4), "Passive": (1, 20.0, 0.4), "Detractor": (1, 20.0, 0.4)}
+    ten = spark.createDataFrame([(10,), (8,), (6,)], "value int").select(_band(F.col("value"), F.lit(10)).alias("b"))
+    assert [r["b"] for r in ten.collect()] == ["Promoter", "Passive", "Detractor"]
