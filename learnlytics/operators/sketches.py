@@ -56,3 +56,13 @@ def approx_duration_quantiles(t: Tables) -> DataFrame:
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def rollup_learner_sketches(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct learners at a coarser grain (e.g. per sim, or per month for all sims) by merging sketches.
+
+    ``sketches`` is ``monthly_learner_sketches`` output, possibly stored; the
+    merge reads only the sketches, never the attempt log.
+    """
+    merged = sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(*keys, F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_learners"))

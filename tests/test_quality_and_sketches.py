@@ -129,3 +129,19 @@ def test_normalized_and_quarantined_attempts_partition_the_current_attempts(spar
         assert normalized.filter(F.col("reason").isNotNull()).count() == 0
         reasons = {r[0] for r in quarantine.select("reason").distinct().collect()}
         assert reasons <= {"end_before_start", "unknown_sim", "unknown_user"}
+
+
+def test_monthly_sketches_merge_to_per_sim_counts(spark, data_dir):
+    from learnlytics.operators import sketches
+    from learnlytics.sources.lake import Tables
+
+    lake = f"{data_dir}/sf0.001"
+    t = Tables(spark, lake)
+    got = {r["simid"]: r["approx_learners"] for r in sketches.rollup_learner_sketches(sketches.monthly_learner_sketches(t), ["simid"]).collect()}
+    exact = {
+        r["simid"]: r["n"]
+        for r in sketches.learner_attempts_all_time(t).groupBy("simid").agg(F.count_distinct("userid").alias("n")).collect()
+    }
+    assert set(got) == set(exact)
+    close = sum(1 for k in exact if abs(got[k] - exact[k]) <= 0.05 * exact[k])
+    assert close >= 0.95 * len(exact)
