@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 from types import ModuleType
 
 from pyspark import cloudpickle
@@ -92,3 +94,20 @@ def ship_with_tasks(module: ModuleType) -> None:
     where this package is not installed on the workers.
     """
     cloudpickle.register_pickle_by_value(module)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application.
+
+    Workers then import it like an installed package, so that what its modules
+    keep in memory lasts from task to task.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId not in _shipped:
+        package = Path(__file__).parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='learnlytics-')}/{package.name}", "zip", package.parent, package.name)
+        sc.addPyFile(archive)
+        _shipped.add(sc.applicationId)
+
+
+_shipped: set[str] = set()
