@@ -27,7 +27,7 @@ from learnlytics.session import ship_package
 
 #: Bits per bitmap word. Two levels cover WORD * WORD ranks.
 WORD = 1024
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 class RankQueue:

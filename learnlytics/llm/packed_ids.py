@@ -27,7 +27,7 @@ from learnlytics.session import fresh_dir, ship_package
 
 BLOCK = "part int, block int, bits int, n_ids long, doc_ids array<long>, doc_tokens array<long>, packed binary"
 #: Text that goes into one block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
