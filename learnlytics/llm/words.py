@@ -133,13 +133,14 @@ def windows(h: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``max_bytes`` of text, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int, max_rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``max_rows`` rows and about ``max_bytes`` of text, one row at least."""
     if not batch.num_rows:
         return
     _, bounds = buffers(batch.column(column))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + max_bytes, side="right")) - 1)
+        to = min(to, at + max_rows)
         yield batch.slice(at, to - at)
         at = to
