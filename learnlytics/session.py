@@ -96,13 +96,21 @@ def ship_with_tasks(module: ModuleType) -> None:
     cloudpickle.register_pickle_by_value(module)
 
 
+#: Spark's own limit on what one batch sends to a Python worker, and a limit that suits whole texts.
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 8 << 20
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once per application.
+    """Send this package to the Python workers, once per application, and limit the batches they get.
 
     Workers then import it like an installed package, so that what its modules
-    keep in memory lasts from task to task.
+    keep in memory lasts from task to task. Batches of whole texts are kept
+    to ``TEXT_BATCH_BYTES``, unless the application sets its own limit.
     """
     sc = spark.sparkContext
+    if not sc.getConf().contains(BATCH_BYTES_KEY):
+        spark.conf.set(BATCH_BYTES_KEY, TEXT_BATCH_BYTES)
     if sc.applicationId not in _shipped:
         package = Path(__file__).parent
         archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='learnlytics-')}/{package.name}", "zip", package.parent, package.name)
