@@ -27,7 +27,7 @@ from learnlytics.llm.words import alphanumeric, buffers, slices, split
 from learnlytics.session import ship_package
 
 SAMPLE = 8
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: The phrases are sent to every worker, so their texts may take this much in all.
 MAX_PHRASE_BYTES = 64 << 20
 RESULT = "struct<n_words long, n_hit long, items array<string>, spans array<struct<start long, end long>>>"

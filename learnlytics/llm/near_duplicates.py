@@ -31,7 +31,7 @@ from learnlytics.session import fresh_dir, ship_package
 BANDS, ROWS = 40, 6
 SLICE_BYTES = 4 << 20
 #: Shingles of one block of a large group; a task compares two blocks.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 250_000
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
