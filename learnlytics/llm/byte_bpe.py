@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.llm.columns import spare
 from learnlytics.llm.pieces import PieceIds, binary, ragged
 from learnlytics.llm.words import buffers, slices
 from learnlytics.session import ship_package
@@ -122,6 +123,30 @@ def vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
 
 
+def encode_texts(texts: pa.Array, ranks: bytes) -> pa.Array:
+    pieces = vocabulary(ranks).pieces
+    parts = slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES)
+    return joined([binary(*pieces.texts(part.column(0))) for part in parts])
+
+
+def decode_ids(column: pa.Array, ranks: bytes) -> pa.Array:
+    vocab, out = vocabulary(ranks), []
+    for part in slices(pa.record_batch([column], ["ids"]), "ids", SLICE_BYTES):
+        data, ends = buffers(part.column(0))
+        flat = data.view(np.uint32)
+        total = np.concatenate([[0], np.cumsum(vocab.length[flat])])
+        out.append(binary(vocab.decode(flat), np.diff(total[ends // 4])))
+    return joined(out)
+
+
+def joined(parts: list[pa.Array]) -> pa.Array:
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
+# The functions below are marked as not deterministic so that Spark runs them
+# once for each text, however often their columns are used.
+
+
 def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of each text, as little-endian unsigned 32-bit integers in one binary value.
 
@@ -130,30 +155,31 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_id
     named ``ids`` is replaced; all other columns and rows stay as they are.
     """
 
-    def run(texts: pa.Array) -> pa.Array:
-        vocab, out = vocabulary(ranks), []
-        for part in slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES):
-            out.append(binary(*vocab.pieces.texts(part.column(0))))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        return encode_texts(texts, ranks)
 
-    # Marked as not deterministic so that Spark runs it once, however often the column is used.
-    return df.withColumn(ids, F.arrow_udf(run, "binary").asNondeterministic()(F.col(text)))
+    run = F.arrow_udf(encode_batch, "binary").asNondeterministic()
+    return df.withColumn(ids, run(F.col(text)))
 
 
 def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """Add the bytes that the ids of each row stand for; null ids give null."""
+    """Add the bytes that the ids of each row stand for; null ids give an empty value."""
+
+    def decode_batch(column: pa.Array) -> pa.Array:
+        return decode_ids(column, ranks)
 
-    def run(column: pa.Array) -> pa.Array:
-        vocab, out = vocabulary(ranks), []
-        for part in slices(pa.record_batch([column], ["ids"]), "ids", SLICE_BYTES):
-            data, ends = buffers(part.column(0))
-            flat = data.view(np.uint32)
-            total = np.concatenate([[0], np.cumsum(vocab.length[flat])])
-            out.append(binary(vocab.decode(flat), np.diff(total[ends // 4])))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+    run = F.arrow_udf(decode_batch, "binary").asNondeterministic()
+    return df.withColumn(text, run(F.col(ids)))
 
-    decoded = F.arrow_udf(run, "binary").asNondeterministic()(F.col(ids))
-    return df.withColumn(text, decoded).withColumn(text, F.when(F.col(ids).isNotNull(), F.col(text)))
+
+def round_trip(df: DataFrame, ranks: bytes, text: str = "text", result: str = "coded") -> DataFrame:
+    """Encode each text and decode its ids again, in one visit to a worker: a struct of ``ids`` and ``decoded``."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, ranks)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, ranks)], names=["ids", "decoded"])
+
+    return df.withColumn(result, F.arrow_udf(run, "struct<ids binary, decoded binary>").asNondeterministic()(F.col(text)))
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -167,21 +193,19 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     ship_package(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     ranks = read_ranks()
-    coded = encode(docs, ranks).select("doc_id", "token_ids")
-    return decode(coded, ranks).select(
+    return round_trip(docs, ranks).select(
         "doc_id",
-        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
 def tokenise_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: every document with its token ids and their number, checked by decoding them again."""
+    """Pipeline stage: every document with its token ids and their number, once they decode to its text."""
     ship_package(spark)
-    ranks = read_ranks()
-    coded = decode(encode(docs, ranks), ranks, text="round_trip")
-    whole = F.col("round_trip") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")).withColumn(
-        "token_ids", F.when(whole, F.col("token_ids")).otherwise(F.raise_error(F.lit("decoded ids differ from the text")).cast("binary"))
-    ).drop("round_trip")
+    (name,) = spare(docs, "coded")
+    coded = round_trip(docs, read_ranks(), result=name)
+    whole = F.col(name)["decoded"] == F.coalesce("text", F.lit("")).cast("binary")
+    ids = F.when(whole, F.col(name)["ids"]).otherwise(F.raise_error(F.lit("decoded ids differ from the text")).cast("binary"))
+    return coded.withColumn("token_ids", ids).withColumn("n_tokens", (F.length(F.col(name)["ids"]) / 4).cast("long")).drop(name)

@@ -8,6 +8,7 @@ the rest of the work is vectorised.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,10 @@ from learnlytics.llm.pretokens import pretokens
 from learnlytics.llm.words import hash_spans
 
 
+#: Pre-tokens that are encoded before their ids are packed.
+PIECES = 10_000
+
+
 def ragged(at: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Indices of runs ``at[i] .. at[i] + size[i]``, one run after the other."""
     ends = np.cumsum(size)
@@ -37,10 +42,14 @@ class PieceIds:
     def add(self, keys: np.ndarray, pieces: list[bytes]) -> None:
         if len(self.key) + len(keys) > self.limit:
             self.clear()
-        ids = self.encode(pieces)
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes, flat = [np.empty(0, np.int64)], [self.flat]
+        for first in range(0, len(pieces), PIECES):
+            ids = self.encode(pieces[first : first + PIECES])
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        size = np.concatenate(sizes)
         at = len(self.flat) + np.cumsum(size) - size
-        self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))])
+        self.flat = np.concatenate(flat)
         key = np.concatenate([self.key, keys])
         order = np.argsort(key)
         self.key, self.at, self.size = key[order], np.concatenate([self.at, at])[order], np.concatenate([self.size, size])[order]
