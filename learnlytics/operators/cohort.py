@@ -30,8 +30,12 @@ def merged_attempts(t: Tables, scope: Scope) -> DataFrame:
 
 
 def learner_attempts(t: Tables, scope: Scope) -> DataFrame:
-    """Current attempts of eligible learners at scoped sims (merged)."""
-    att = merged_attempts(t, scope).join(scope_sims(t, scope), "simid", "left_semi")
+    """Current attempts of eligible learners at scoped sims (merged), with durations as stored.
+
+    Metrics of time leave out attempts whose duration was never recorded.
+    """
+    stored = merged_attempts(t, scope).withColumn("duration", F.col("stored_duration"))
+    att = stored.join(scope_sims(t, scope), "simid", "left_semi")
     return att.join(eligible_learners(t, scope).select("userid"), "userid", "left_semi")
 
 

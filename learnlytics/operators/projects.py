@@ -124,6 +124,15 @@ def recent_engagement(t: Tables, scope: Scope, days: int = 7) -> DataFrame:
     return all_time.unionByName(last)
 
 
+def project_skill_pass_rates(t: Tables, scope: Scope) -> DataFrame:
+    """Skill pass-attempt buckets of every member sim, with the sim's place in its project."""
+    members = project_members(t, scope).select("project", "simid", "sim_order")
+    rates = outcomes.skill_pass_rates(t, scope).join(members, "simid")
+    return rates.select(
+        "project", "simid", "simname", "sim_order", "orderid", "skillname", "stat_order", "stat", "n", "total", "pct", "total_pct"
+    )
+
+
 def project_pass_rates(t: Tables, scope: Scope) -> DataFrame:
     """Overall pass-attempt buckets per member sim, with the sim's total pass rate."""
     pm = project_members(t, scope).select("project", "simid", "sim_order")

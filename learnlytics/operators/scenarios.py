@@ -11,10 +11,11 @@ per sim), so joins against it broadcast.
 
 from __future__ import annotations
 
-import sys
 import threading
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,7 @@ from learnlytics.operators.catalog import sim_catalog
 from learnlytics.operators.cohort import first_last_attempts
 from learnlytics.operators.frames import zero_fill
 from learnlytics.scope import Scope
-from learnlytics.session import ship_with_tasks, work_dir
+from learnlytics.session import work_dir
 from learnlytics.sources.lake import Tables
 
 SKILL_TYPE = T.ArrayType(
@@ -64,7 +65,6 @@ SHRED_SCHEMA = T.StructType(
     ]
 )
 
-ship_with_tasks(sys.modules[__name__])
 
 EDGE_COLUMNS = [f.name for f in SHRED_SCHEMA.fields if f.name not in ("edge_ord", "skills", "error")]
 
@@ -319,7 +319,10 @@ def behavior_counts(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     facts = with_b.select(*keys, "userid").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     spine = edges.filter(F.col("behavior").isNotNull()).select(*keys).distinct()
     spine = spine.join(t.small(sim_catalog(t, scope).select("simid", "simname")), "simid")
-    out = spine.join(facts, keys, "left")
+    # Behaviour ids and consequences may be null, and null matches null here.
+    counted = facts.select(*[F.col(k).alias(f"of_{k}") for k in keys], "n")
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys))
+    out = spine.join(counted, same, "left")
     out = out.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     out = zero_fill(out, totals, ("simid",), ("total",))
     return out.select(

@@ -29,6 +29,7 @@ cur AS (
   SELECT logid, simid, userid, start AS start_ts, "end" AS end_ts,
          coalesce(duration, CASE WHEN "end" IS NOT NULL
                                  THEN CAST(trunc((epoch_us("end") - epoch_us(start)) / 1000000.0) AS BIGINT) END) AS duration,
+         user_sim_log.duration AS stored_duration,
          CAST(coalesce(hex(complete) = '01', false) AS INTEGER) AS complete,
          CAST(coalesce(hex("pass") = '01', false) AS INTEGER) AS passed,
          assess, languageid, dt
@@ -39,7 +40,7 @@ learners AS (
   SELECT userid, uid, groupid FROM users WHERE roleid = 1
 ),
 la AS (
-  SELECT * FROM cur
+  SELECT * REPLACE (stored_duration AS duration) FROM cur
   WHERE userid IN (SELECT userid FROM learners) AND simid IN (SELECT simid FROM sims)
 ),
 ac AS (

@@ -184,7 +184,7 @@ def search_comments(t: Tables, scope: Scope, query: str = DEFAULT_SEARCH) -> Dat
     kept = kept_comments(t, scope)
     cond = F.lit(True)
     for pattern, negated in search_terms(query):
-        hit = F.col("answer").rlike("(?i)" + pattern)
+        hit = F.col("answer").rlike("(?iu)" + pattern)
         cond = cond & (~hit if negated else hit)
     hits = kept.filter(cond).select("questionid", "answerid", "answer")
     counts = hits.groupBy("questionid").agg(F.count(F.lit(1)).alias("n_matches"))

@@ -18,6 +18,7 @@ from learnlytics.operators import (
     decisions,
     demographics,
     engagement,
+    knowledge,
     outcomes,
     projects,
     quality,
@@ -422,3 +423,24 @@ def export_report_records(spark: SparkSession, lake_dir: str) -> DataFrame:
     t = _t(spark, lake_dir)
     index = report.build_report(t, DEFAULT_SCOPE, fresh_dir(spark, "report"), report.LOG_ONLY)
     return report.export_records(spark, report.read_report(spark, index), fresh_dir(spark, "report-json"))
+
+
+# --- knowledge checks --------------------------------------------------------
+
+
+def _knowledge(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, ...]:
+    """Numbered attempts and the knowledge-check tables of a lake."""
+    t = _t(spark, lake_dir)
+    return cohort.numbered_attempts(t, DEFAULT_SCOPE), t["knowledge_question"], t["knowledge_option"], t["knowledge_answer"]
+
+
+def knowledge_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return knowledge.knowledge_check(*_knowledge(spark, lake_dir))
+
+
+def knowledge_attempts_needed(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return knowledge.knowledge_attempts_needed(*_knowledge(spark, lake_dir))
+
+
+def project_skill_pass_rates(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return projects.project_skill_pass_rates(_t(spark, lake_dir), DEFAULT_SCOPE)

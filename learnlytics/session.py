@@ -6,9 +6,6 @@ import shutil
 import tempfile
 import uuid
 from pathlib import Path
-from types import ModuleType
-
-from pyspark import cloudpickle
 
 from pyspark.sql import SparkSession
 
@@ -87,15 +84,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_with_tasks(module: ModuleType) -> None:
-    """Send the functions of ``module`` to Python workers by value.
-
-    Executor-side code (``mapInPandas`` and pandas UDF bodies) then runs even
-    where this package is not installed on the workers.
-    """
-    cloudpickle.register_pickle_by_value(module)
-
-
 #: Spark's own limit on what one batch sends to a Python worker, and a limit that suits whole texts.
 BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 TEXT_BATCH_BYTES = 8 << 20

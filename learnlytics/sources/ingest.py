@@ -22,6 +22,9 @@ from learnlytics.sources.lake import current_attempts as _current_attempts
 
 Source = Callable[[str], DataFrame]
 
+#: Tables that are loaded by landing day, and so are stored with one folder per day.
+DATED_TABLES = frozenset({"user_sim_log"})
+
 CHECKPOINT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -107,14 +110,13 @@ def record_checkpoint(
 
 
 def checkpoints(spark: SparkSession, lake: str) -> DataFrame:
-    """The latest checkpoint row of every table in the lake's log."""
+    """The latest day and the latest key recorded for every table in the lake's log."""
     path = checkpoint_log_path(lake)
     if not path_exists(spark, path):
         return spark.createDataFrame([], CHECKPOINT_SCHEMA)
     log = spark.read.schema(CHECKPOINT_SCHEMA).parquet(path)
     return log.groupBy("table_name").agg(
-        F.max_by("checkpoint", "recorded_at").alias("checkpoint"),
-        F.max_by("max_key", "recorded_at").alias("max_key"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("recorded_at"))).alias(c) for c in ("checkpoint", "max_key")],
         F.max("recorded_at").alias("recorded_at"),
     )
 
@@ -124,16 +126,20 @@ def checkpoint_date(spark: SparkSession, lake: str, table: str) -> _dt.date | No
     return rows[0][0] if rows else None
 
 
-def recorded_max_key(spark: SparkSession, lake: str, table: str) -> int | None:
-    rows = checkpoints(spark, lake).filter(F.col("table_name") == table).select("max_key").collect()
-    return rows[0][0] if rows else None
-
-
 def table_loaded(spark: SparkSession, lake: str, table: str) -> bool:
     """True when a complete copy of the table is in the lake (its write committed)."""
     return path_exists(spark, f"{table_path(lake, table)}/_SUCCESS")
 
 
+def write_by_day(df: DataFrame, dest: str, date_col: str = "dt", days: str = "static") -> None:
+    """Write a table with one folder per landing day; large days are split over several tasks.
+
+    With ``days="dynamic"`` only the days that ``df`` contains are replaced.
+    """
+    rows = df.hint("rebalance", F.col(date_col)).write.mode("overwrite")
+    rows.option("partitionOverwriteMode", days).partitionBy(date_col).parquet(dest)
+
+
 # --- full copies --------------------------------------------------------------------
 
 
@@ -163,7 +169,7 @@ def backfill(
                 cond = where[name]
                 df = df.filter(F.expr(cond) if isinstance(cond, str) else cond)
             dest = table_path(lake, name)
-            df.write.mode("overwrite").parquet(dest)
+            write_by_day(df, dest) if name in DATED_TABLES else df.write.mode("overwrite").parquet(dest)
             written = spark.read.parquet(dest).count()
             record_checkpoint(spark, lake, name, checkpoint=run_date)
             report.append((name, "loaded", int(written), run_date))
@@ -185,12 +191,12 @@ def append_by_date(
 ) -> DataFrame:
     """Reload landing days from the checkpoint day through ``run_date``; return the lake copy.
 
-    The lake copy is partitioned by ``date_col``. Source rows with
-    checkpoint <= day <= run_date are written with dynamic partition
-    overwrite: exactly those day partitions are replaced, older days are not
-    touched, and rerunning with the same dates writes the same partitions
-    again. The checkpoint day itself is reloaded, so rows that landed later
-    that day are not lost. Without a checkpoint nothing is done.
+    The lake copy is partitioned by ``date_col``, as :func:`backfill` writes it.
+    All stored days from the checkpoint day on are replaced by the source
+    rows with checkpoint <= day <= run_date; older days are not touched, and
+    rerunning with the same dates gives the same copy. The checkpoint day itself is
+    reloaded, so rows that landed later that day are not lost. A stored day
+    that the source no longer has becomes empty. Without a checkpoint nothing is done.
     """
     dest = table_path(lake, table)
     start = checkpoint_date(spark, lake, table)
@@ -198,13 +204,14 @@ def append_by_date(
         return spark.read.parquet(dest)
     fresh = source.filter(F.col(date_col).between(F.lit(start), F.lit(run_date)))
     columns = source.columns
-    (
-        fresh.repartition(date_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(dest)
-    )
+    stored = spark.read.parquet(dest)
+    # One row per landing day, from folder names.
+    gone = stored.filter(F.col(date_col) >= F.lit(start)).select(date_col).distinct().join(fresh.select(date_col).distinct(), date_col, "left_anti")
+    vanished = [row[0] for row in gone.collect()]
+    write_by_day(fresh, dest, date_col, days="dynamic")
+    nothing = spark.createDataFrame([], stored.drop(date_col).schema)
+    for day in vanished:
+        nothing.write.mode("overwrite").parquet(f"{dest}/{date_col}={day}")
     record_checkpoint(spark, lake, table, checkpoint=run_date)
     return spark.read.parquet(dest).select(*columns)
 
@@ -213,28 +220,26 @@ def append_by_key(spark: SparkSession, source: DataFrame, lake: str, table: str,
     """Append source rows whose key exceeds the stored maximum; return (rows appended, max key).
 
     Existing files are never rewritten. An empty or missing lake copy gets
-    nothing. Rows updated in place at the source keep their old key and are
+    nothing. The largest key is taken from the stored rows every time, so a run
+    that was interrupted after its write repeats nothing, and the source is
+    read up to a key fixed beforehand, so it may grow meanwhile. Rows updated in place at the source keep their old key and are
     not seen again: the tables loaded this way are append-only logs.
     """
     dest = table_path(lake, table)
     if not path_exists(spark, dest):
         return 0, None
     stored = spark.read.parquet(dest)
-    # The largest key this loader stored last time is in the checkpoint log;
-    # only a copy it never topped up is scanned for its maximum.
-    mark = recorded_max_key(spark, lake, table)
-    if mark is None:
-        mark = stored.agg(F.max(key)).first()[0]
+    mark = stored.agg(F.max(key)).first()[0]
     if mark is None:
         return 0, None
-    fresh = source.filter(F.col(key) > F.lit(mark))
-    stats = fresh.agg(F.count(F.lit(1)), F.max(key)).first()
-    n_new, new_max = int(stats[0]), stats[1]
-    if n_new:
-        fresh.select(*stored.columns).write.mode("append").parquet(dest)
-    top = max(mark, new_max) if new_max is not None else mark
+    top = source.agg(F.max(key)).first()[0]
+    if top is None or top <= mark:
+        return 0, int(mark)
+    fresh = source.filter((F.col(key) > F.lit(mark)) & (F.col(key) <= F.lit(top)))
+    before = stored.count()
+    fresh.select(*stored.columns).write.mode("append").parquet(dest)
     record_checkpoint(spark, lake, table, max_key=int(top))
-    return n_new, int(top)
+    return spark.read.parquet(dest).count() - before, int(top)
 
 
 def append_tables_by_key(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlytics.functions.columns import flag01
+from learnlytics.session import ship_package
 
 RAW_TABLES = (
     "simulation",
@@ -69,7 +70,6 @@ CURRENT_ATTEMPT_COLUMNS = (
 
 
 # The current-state attempt table a lake may keep (written by the snapshot upsert).
-CURRENT_ATTEMPTS_TABLE = "current_attempts"
 
 
 def table_path(root: str, name: str) -> str:
@@ -147,6 +147,7 @@ class Tables:
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
         self._sizes: dict[str, bool] = {}
+        ship_package(spark)
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -193,16 +194,9 @@ class Tables:
     def current(self) -> DataFrame:
         """One row per attempt: its latest snapshot, flags as 0/1.
 
-        A lake kept current by the snapshot upsert holds this table as
-        ``current_attempts``; it is read as is. Otherwise it is derived from
-        the attempt log (one shuffle of the log keyed by logid).
+        It is always derived from the attempt log (one shuffle keyed by
+        logid), so metrics never depend on how recent a stored copy is.
         """
-        stored = table_path(self.root, CURRENT_ATTEMPTS_TABLE)
-        if path_exists(self.spark, f"{stored}/_SUCCESS"):
-            df = self.spark.read.parquet(stored)
-            if "stored_duration" not in df.columns:
-                df = df.withColumn("stored_duration", F.col("duration"))
-            return df
         return current_attempts(self.raw("user_sim_log"))
 
     @cached_property

@@ -35,21 +35,21 @@ def test_csv_roster_keeps_text_ids_and_na(spark, tmp_path):
     assert got == {"007": ("007", "North", "NA"), "42": ("42 ", "East", "Ops")}
 
 
-def test_stored_current_attempts_give_the_same_metrics(spark, data_dir, tmp_path):
+def test_a_stale_stored_copy_of_current_attempts_changes_nothing(spark, data_dir, tmp_path):
     import os
 
     from learnlytics.operators import engagement, outcomes
     from learnlytics.scope import Scope
     from learnlytics.sources import ingest
-    from learnlytics.sources.lake import CURRENT_ATTEMPTS_TABLE, Tables
+    from learnlytics.sources.lake import Tables
 
     source = f"{data_dir}/sf0.001"
     lake = tmp_path / "lake"
     lake.mkdir()
     for name in os.listdir(source):
         os.symlink(os.path.join(source, name), lake / name)
-    usl = spark.read.parquet(f"{source}/user_sim_log.parquet")
-    ingest.merge_current_attempts(None, usl).write.parquet(table_path(str(lake), CURRENT_ATTEMPTS_TABLE))
+    old = spark.read.parquet(f"{source}/user_sim_log.parquet").where("dt < '2024-06-01'")
+    ingest.merge_current_attempts(None, old).write.parquet(table_path(str(lake), "current_attempts"))
     for metric in (engagement.learner_engagement, engagement.time_spent, outcomes.overall_pass_rates):
         kept = metric(Tables(spark, str(lake)), Scope())
         derived = metric(Tables(spark, source), Scope())
