@@ -37,7 +37,7 @@ def parse(df: DataFrame, text: str) -> DataFrame:
     first = F.filter(quoted, lambda line: ~line.rlike(QUOTE))
     return df.select(
         "*",
-        F.trim(F.array_join(own, "\n")).alias("said"),
+        F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "").alias("said"),
         digest(normal(lines)).alias("body"),
         digest(normal(own)).alias("passage"),
         digest(normal(quoted)).alias("quoted_body"),
