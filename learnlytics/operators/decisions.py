@@ -12,6 +12,7 @@ joins against the (large) dialogue log.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlytics.functions.columns import pct, ratio
-from learnlytics.operators.catalog import skill_catalog
+from learnlytics.operators.catalog import map_simid, skill_catalog
 from learnlytics.operators.cohort import completion_cohort, first_last_attempts
 from learnlytics.operators.demographics import DIMENSIONS, learner_demographics, slice_summary
 from learnlytics.operators.frames import with_spine
@@ -237,6 +238,19 @@ CHOICE_KEY = ["simid", "decision_level", "relationtype", "choice_num"]
 ATTEMPT_LABELS = (("First Attempt",), ("Last Attempt",))
 
 
+def _decision_order(end, row_id):
+    """One number that orders decisions by end, then id; decisions without an end come first.
+
+    ``end`` is read off its own clock, so the session's time zone has no say.
+    A single fixed-width number lets ``max_by`` run as a hash aggregate.
+    """
+    days = F.datediff(F.to_date(end), F.lit("1970-01-01").cast("date")).cast("bigint")
+    minutes = (days * 24 + F.hour(end)) * 60 + F.minute(end)
+    micros = minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), end) * 1_000_000).cast("bigint")
+    whole = F.coalesce(micros, F.lit(-(10**17))).cast("decimal(18,0)")
+    return (whole * F.lit(Decimal(10**19)) + row_id.cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
 def last_choices(t: Tables, scope: Scope, catalog: DataFrame, fl: DataFrame | None = None) -> DataFrame:
     """Each first/last completed attempt's last choice at every level it reached.
 
@@ -246,16 +260,19 @@ def last_choices(t: Tables, scope: Scope, catalog: DataFrame, fl: DataFrame | No
     """
     if fl is None:
         fl = first_last_attempts(t, scope)
-    fl = fl.select("logid", "simid", "userid", "label")
+    fl = fl.select("logid", "userid", "label")
     # Rows landed twice are identical copies and cannot change a max_by, so
     # the largest table is not shuffled a second time to de-duplicate it.
-    log = t.raw("user_dialogue_log").select("id", "logid", "relationid", "end")
-    cat = t.small(catalog.filter(F.col("performancebranch") == 0).select("simid", "relationid", *CHOICE_KEY[1:]).distinct())
-    rows = log.join(fl, "logid").join(cat, ["simid", "relationid"])
-    last = rows.groupBy("logid", "simid", "userid", "label", "decision_level").agg(
-        F.max_by(F.struct("relationtype", "choice_num"), F.struct("end", "id")).alias("c")
+    log = t.raw("user_dialogue_log").select(
+        "logid", map_simid(F.col("simid"), scope).alias("simid"), "relationid", _decision_order(F.col("end"), F.col("id")).alias("at")
     )
-    return last.select("simid", "userid", "label", "decision_level", "c.relationtype", "c.choice_num")
+    cat = t.small(catalog.filter(F.col("performancebranch") == 0).select("simid", "relationid", *CHOICE_KEY[1:]).distinct())
+    # The broadcast catalogue drops rows that are no decisions before the log is shuffled.
+    rows = log.join(cat, ["simid", "relationid"]).join(fl, "logid")
+    # Both picks come from the row with the greatest order, which is unique to its id.
+    return rows.groupBy("logid", "simid", "userid", "label", "decision_level").agg(
+        F.max_by("relationtype", "at").alias("relationtype"), F.max_by("choice_num", "at").alias("choice_num")
+    ).drop("logid")
 
 
 def decision_level_choices(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:

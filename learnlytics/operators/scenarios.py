@@ -5,7 +5,8 @@ on the executors with the standard library parser, one Arrow batch at a time,
 and emits one row per edge (a tag with an ``id`` starting ``source-`` and a
 ``ref`` to its target, inside the source ``element``). A document that does not
 parse yields a single row carrying the error instead, which feeds the
-quarantine. The edge table is bounded by the document catalogue (one document
+quarantine; one without edges yields a row with its sim alone, so it still counts as
+parsed. The edge table is bounded by the document catalogue (one document
 per sim), so joins against it broadcast.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlytics.functions.columns import pct
-from learnlytics.operators.catalog import sim_catalog
+from learnlytics.operators.catalog import map_simid, sim_catalog
 from learnlytics.operators.cohort import first_last_attempts
 from learnlytics.operators.frames import zero_fill
 from learnlytics.scope import Scope
@@ -178,13 +179,14 @@ def parse_scenario(simid: int, xml: str) -> list[dict]:
 
 def _shred_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in SHRED_SCHEMA.fields]
+    blank = dict.fromkeys(cols)
     for batch in batches:
         out = []
         for simid, xml in zip(batch["simid"], batch["xml"]):
             try:
-                out.extend(parse_scenario(int(simid), xml))
-            except ET.ParseError as exc:
-                out.append({c: None for c in cols} | {"simid": int(simid), "error": f"ParseError: {exc}"})
+                out.extend(parse_scenario(int(simid), xml) or [blank | {"simid": int(simid)}])
+            except (ET.ParseError, TypeError) as exc:  # broken or missing XML
+                out.append(blank | {"simid": int(simid), "error": f"{type(exc).__name__}: {exc}"})
         frame = pd.DataFrame(out, columns=cols)
         for c in ("edge_ord", "relationtype", "performancebranch"):
             frame[c] = frame[c].astype("Int32")
@@ -194,7 +196,7 @@ def _shred_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def shred_documents(docs: DataFrame) -> DataFrame:
-    """Parsed edge rows plus one error row per unparseable document (``error`` set)."""
+    """Parsed edge rows, one error row per unparseable document, one empty row per document without edges."""
     return docs.select(F.col("simid").cast("bigint"), "xml").mapInPandas(_shred_batches, SHRED_SCHEMA)
 
 
@@ -228,7 +230,7 @@ class Scenario:
 
     @property
     def edges(self) -> DataFrame:
-        edges = self.parsed.filter(F.col("error").isNull())
+        edges = self.parsed.filter(F.col("edge_ord").isNotNull())
         # Edges are bounded by the scenario documents, a catalogue table.
         return self.t.small(edges) if self.t is not None else edges
 
@@ -238,7 +240,7 @@ class Scenario:
 
     @property
     def parsed_sims(self) -> DataFrame:
-        return self.edges.select("simid").distinct()
+        return self.parsed.filter(F.col("error").isNull()).select("simid").distinct()
 
 
 def shred_scenario_docs(sc: Scenario) -> DataFrame:
@@ -308,11 +310,12 @@ def clean_dialogue_log(t: Tables, sc: Scenario) -> DataFrame:
 
 def behavior_counts(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     """Distinct learners per scripted behaviour, decision type and consequence (first and last attempts)."""
-    fl = first_last_attempts(t, scope).select("logid", "simid", "userid")
+    fl = first_last_attempts(t, scope).select("logid", "userid")
     # Only distinct learners are counted, so repeated landings need no de-duplication pass.
-    log = t.raw("user_dialogue_log").select("logid", "relationid")
-    edges = sc.edges.select("simid", "relationid", "behaviorid", "behavior", "relationtype", "consequence")
-    matched = log.join(fl, "logid").join(edges, ["simid", "relationid"])
+    log = t.raw("user_dialogue_log").select("logid", map_simid(F.col("simid"), scope).alias("simid"), "relationid")
+    edges = t.small(sc.edges.select("simid", "relationid", "behaviorid", "behavior", "relationtype", "consequence"))
+    # The broadcast edges drop rows before the log is shuffled to meet the attempts.
+    matched = log.join(edges, ["simid", "relationid"]).join(fl, "logid")
     totals = matched.select("simid", "userid").distinct().groupBy("simid").agg(F.count(F.lit(1)).alias("total"))
     keys = ["simid", "behaviorid", "behavior", "relationtype", "consequence"]
     with_b = matched.filter(F.col("behavior").isNotNull())
