@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.columns import pct, skill_label, usable_bench
 from learnlytics.operators.catalog import map_simid, sim_catalog, skill_catalog
-from learnlytics.operators.cohort import activity_cohort, completion_cohort, first_last_attempts, number_by_start
+from learnlytics.operators.cohort import activity_cohort, first_last_attempts, number_by_start
 from learnlytics.operators.frames import partition_sum, with_spine, zero_fill
 from learnlytics.scope import Scope
+from learnlytics.session import work_dir
 from learnlytics.sources.lake import Tables
 
 PASS_STATS = ((1, "1"), (2, "2"), (3, "3"), (4, "4+"))
@@ -220,16 +221,18 @@ def first_completion_scores(t: Tables, scope: Scope, show_hidden: bool | None =
 def skill_score_histogram(t: Tables, scope: Scope) -> DataFrame:
     """Equal-width bins of first-completion scores; bin count by Freedman-Diaconis.
 
-    Quartiles come from the exact percentile aggregate, which keeps one counter
-    per distinct score in a group; scores take few distinct values.
+    Scores are first counted per distinct value and stored, so the statistics
+    and the bins both read those counts: the logs are read once, and a sim with
+    most of the scores is combined before it is shuffled.
     """
-    scores = first_completion_scores(t, scope)
     key = ["simid", "skillname"]
+    work_dir(t.spark)
+    scores = first_completion_scores(t, scope).groupBy(*key, "value").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     stats = scores.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("cnt"),
+        F.sum("c").alias("cnt"),
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)), F.col("c")).alias("q"),
     )
     iqr = F.col("q")[1] - F.col("q")[0]
     h = F.lit(2.0) * iqr / F.pow(F.col("cnt").cast("double"), F.lit(1.0 / 3.0))
@@ -241,8 +244,8 @@ def skill_score_histogram(t: Tables, scope: Scope) -> DataFrame:
     idx = F.when(span == 0, F.lit(1)).otherwise(
         F.least(F.col("k"), (F.floor((F.col("value") - F.col("lo")) * F.col("k") / span) + 1).cast("int"))
     )
-    binned = scores.join(stats.select(*key, "lo", "hi", "k"), key).groupBy(*key, idx.alias("bin")).agg(
-        F.count(F.lit(1)).alias("n")
+    binned = scores.join(t.small(stats.select(*key, "lo", "hi", "k")), key).groupBy(*key, idx.alias("bin")).agg(
+        F.sum("c").alias("n")
     )
     spine = stats.withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("k"))))
     out = zero_fill(spine, binned, (*key, "bin"), ("n",))
@@ -255,11 +258,3 @@ def skill_score_histogram(t: Tables, scope: Scope) -> DataFrame:
         "n",
         pct("n", "cnt").alias("pct"),
     )
-
-
-def sim_learner_counts(t: Tables, scope: Scope) -> DataFrame:
-    """Completers per sim in the scope (completion cohort)."""
-    return completion_cohort(t, scope).select("simid", "userid").distinct().groupBy("simid").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-

@@ -9,6 +9,8 @@ The question and option catalogues are fixed-size and broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ DEFAULT_NPS_QUESTION = "How likely are you to recommend this simulation?"
 DEFAULT_SEARCH = "train|help|scenario & ^too long"
 
 # Rating bands by the scale's largest option value: (Promoter, Passive, Detractor) ranges.
-NPS_BANDS = {
+Bands = Mapping[int, Sequence[tuple[str, int, int]]]
+NPS_BANDS: Bands = {
     7: (("Promoter", 5, 7), ("Passive", 3, 4), ("Detractor", 1, 2)),
     10: (("Promoter", 9, 10), ("Passive", 7, 8), ("Detractor", 0, 6)),
 }
@@ -230,19 +233,18 @@ def classify_rating_scales(t: Tables, scope: Scope | None = None) -> DataFrame:
     )
 
 
-def _band(value: Column, top: Column) -> Column:
-    """Promoter / Passive / Detractor: 0-10 bands for scales reaching 10, else 1-7 bands."""
-
-    def bands(scale_top: int) -> Column:
-        pick = F.lit(None).cast("string")
-        for label, lo, hi in reversed(NPS_BANDS[scale_top]):
-            pick = F.when(value.between(lo, hi), F.lit(label)).otherwise(pick)
-        return pick
-
-    return F.when(top >= 10, bands(10)).otherwise(bands(7))
+def _band(value: Column, top: Column, bands: Bands) -> Column:
+    """Promoter / Passive / Detractor by the bands of the longest scale that ``top`` reaches, else of the shortest."""
+    pick = None
+    for scale_top in sorted(bands):
+        label_of = F.lit(None).cast("string")
+        for label, lo, hi in reversed(bands[scale_top]):
+            label_of = F.when(value.between(lo, hi), F.lit(label)).otherwise(label_of)
+        pick = label_of if pick is None else F.when(top >= scale_top, label_of).otherwise(pick)
+    return pick
 
 
-def nps_ratings(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION) -> DataFrame:
+def nps_ratings(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION, bands: Bands = NPS_BANDS) -> DataFrame:
     """(simid, questionid, userid, band) for each learner's earliest rating of the NPS question."""
     qs = questions(t, scope, 2).filter(F.lower(trim_white(F.col("question"))) == question.strip().lower())
     kept = choice_answers(t, scope, qs)
@@ -250,7 +252,7 @@ def nps_ratings(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION) -
     top = opts.groupBy("questionid").agg(F.max("value").alias("top"))
     rated = kept.join(opts.select("optionid", "value"), "optionid").join(t.small(top), "questionid")
     return rated.join(qs.select("questionid", "simid"), "questionid").select(
-        "simid", "questionid", "userid", _band(F.col("value"), F.col("top")).alias("answer")
+        "simid", "questionid", "userid", _band(F.col("value"), F.col("top"), bands).alias("answer")
     )
 
 
@@ -266,8 +268,11 @@ def _nps_shape(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.withColumn("pct", pct("n", "total")).withColumn("avg_nps_score", score)
 
 
-def net_promoter_score(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION) -> DataFrame:
-    ratings = nps_ratings(t, scope, question)
+def net_promoter_score(
+    t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION, bands: Bands = NPS_BANDS
+) -> DataFrame:
+    """Promoter, passive and detractor rows per sim; ``bands`` maps a scale's largest value to its rating ranges."""
+    ratings = nps_ratings(t, scope, question, bands)
     facts = ratings.groupBy("simid", "answer").agg(F.count(F.lit(1)).alias("n"))
     totals = ratings.groupBy("simid").agg(F.count(F.lit(1)).alias("total"))
     has_q = questions(t, scope, 2).filter(F.lower(trim_white(F.col("question"))) == question.strip().lower())
@@ -278,9 +283,9 @@ def net_promoter_score(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUES
     return _nps_shape(out, ["simid"]).select("simid", "simname", "answer", "n", "total", "pct", "avg_nps_score")
 
 
-def project_nps(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION) -> DataFrame:
+def project_nps(t: Tables, scope: Scope, question: str = DEFAULT_NPS_QUESTION, bands: Bands = NPS_BANDS) -> DataFrame:
     """NPS rows per project and member sim, plus a pooled row set per project (simid null)."""
-    per_sim = net_promoter_score(t, scope, question)
+    per_sim = net_promoter_score(t, scope, question, bands)
     pm = t.small(project_map(t, scope).select("project", "simid"))
     rows = per_sim.join(pm, "simid").select("project", "simid", "answer", "n", "total")
     pooled = rows.groupBy("project", "answer").agg(F.sum("n").alias("n"))
