@@ -7,7 +7,8 @@ filter after it, so a learner's true first start is never hidden.
 
 The per-learner windows are partitioned by (simid, userid): fine-grained keys,
 so a hot sim spreads over many tasks, and the later per-learner aggregations
-reuse that partitioning without another shuffle.
+reuse that partitioning without another shuffle. A report stores the cohorts
+of its scope once (``store_cohorts``), and its metrics then read them.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ def learner_attempts(t: Tables, scope: Scope) -> DataFrame:
 
 def activity_cohort(t: Tables, scope: Scope) -> DataFrame:
     """Attempts of learners whose first start at a sim falls in the window."""
+    stored = t.kept(("activity_cohort", scope))
+    if stored is not None:
+        return stored
     att = learner_attempts(t, scope)
     act = activity_date(F.col("complete"), F.col("start_ts"), F.col("end_ts"))
     kept = att.filter(act <= F.lit(scope.end_date))
@@ -50,6 +54,9 @@ def activity_cohort(t: Tables, scope: Scope) -> DataFrame:
 
 def completion_cohort(t: Tables, scope: Scope) -> DataFrame:
     """Completed attempts of learners whose first completed start falls in the window."""
+    stored = t.kept(("completion_cohort", scope))
+    if stored is not None:
+        return stored
     att = learner_attempts(t, scope).filter(F.col("complete") == 1)
     kept = att.filter(end_or_start_date(F.col("start_ts"), F.col("end_ts")) <= F.lit(scope.end_date))
     first = F.min(F.to_date("start_ts")).over(Window.partitionBy(*PAIR))
@@ -83,7 +90,14 @@ def number_attempts(cohort: DataFrame) -> DataFrame:
 
 
 def numbered_attempts(t: Tables, scope: Scope) -> DataFrame:
-    return number_attempts(completion_cohort(t, scope))
+    stored = t.kept(("numbered_attempts", scope))
+    return number_attempts(completion_cohort(t, scope)) if stored is None else stored
+
+
+def store_cohorts(t: Tables, scope: Scope, out: str) -> None:
+    """Write both cohorts and the numbered attempts of a scope once, for every metric of a report."""
+    for build in (activity_cohort, completion_cohort, numbered_attempts):
+        t.keep((build.__name__, scope), build(t, scope), f"{out}/{build.__name__}")
 
 
 def first_last_attempts(t: Tables, scope: Scope) -> DataFrame:

@@ -419,9 +419,9 @@ def build_sim_report(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def export_report_records(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The attempt, skill and survey metrics of a report, exported as JSON records."""
+    """Every table of a report, exported as JSON records."""
     t = _t(spark, lake_dir)
-    index = report.build_report(t, DEFAULT_SCOPE, fresh_dir(spark, "report"), report.LOG_ONLY)
+    index = report.build_report(t, DEFAULT_SCOPE, fresh_dir(spark, "report"))
     return report.export_records(spark, report.read_report(spark, index), fresh_dir(spark, "report-json"))
 
 

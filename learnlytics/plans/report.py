@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from learnlytics.operators import (
     catalog,
+    cohort,
     decisions,
     demographics,
     engagement,
@@ -75,12 +76,14 @@ CATALOGUE: dict[tuple[str, str], Metric] = {
     ("sim", "skill_improvement"): lambda t, s, c: outcomes.skill_improvement(t, s),
     ("sim", "skill_score_histogram"): lambda t, s, c: outcomes.skill_score_histogram(t, s),
     ("sim", "decision_level_choices"): lambda t, s, c: decisions.decision_level_choices(t, s, _scenario(t, c)),
+    ("sim", "decision_catalog"): lambda t, s, c: decisions.decision_catalog(_scenario(t, c)),
     ("sim", "level_skills"): lambda t, s, c: decisions.level_skills(t, s, _scenario(t, c)),
     ("sim", "behavior_counts"): lambda t, s, c: scenarios.behavior_counts(t, s, _scenario(t, c)),
     ("proj", "project_engagement"): lambda t, s, c: projects.project_engagement(t, s),
     ("proj", "project_engagement_over_time"): lambda t, s, c: projects.project_engagement_over_time(t, s),
     ("proj", "recent_engagement"): lambda t, s, c: projects.recent_engagement(t, s),
     ("proj", "project_pass_rates"): lambda t, s, c: projects.project_pass_rates(t, s),
+    ("proj", "project_skill_pass_rates"): lambda t, s, c: projects.project_skill_pass_rates(t, s),
     ("proj", "project_time_spent"): lambda t, s, c: projects.project_time_spent(t, s),
     ("proj", "project_practice_mode"): lambda t, s, c: projects.project_practice_mode(t, s),
     ("proj", "shared_skills"): lambda t, s, c: projects.shared_skills(t, s),
@@ -92,31 +95,17 @@ CATALOGUE: dict[tuple[str, str], Metric] = {
     ("srv", "classify_rating_scales"): lambda t, s, c: surveys.classify_rating_scales(t, s),
     ("srv", "net_promoter_score"): lambda t, s, c: surveys.net_promoter_score(t, s),
     ("srv", "comment_topics"): lambda t, s, c: _topics(t, s, c),
+    ("srv", "topic_summary"): lambda t, s, c: topics.topic_summary(_topics(t, s, c), surveys.kept_comments(t, s)),
     ("srv", "survey_responses"): lambda t, s, c: topics.survey_responses(t, s, _topics(t, s, c)),
     ("dmg", "dimension_values"): lambda t, s, c: demographics.dimension_values(t, s),
     ("dmg", "demographic_engagement"): lambda t, s, c: demographics.demographic_engagement(t, s),
     ("dmg", "demographic_skill_baseline"): lambda t, s, c: demographics.demographic_skill_baseline(t, s),
     ("dmg", "demographic_decisions"): lambda t, s, c: decisions.demographic_decisions(t, s, _scenario(t, c)),
     ("dmg", "demographic_counts"): lambda t, s, c: demographics.demographic_counts(t, s),
+    ("dmg", "demographic_skill_estimates"): lambda t, s, c: demographics.demographic_skill_estimates(t, s),
+    ("dmg", "compare_sims_by_segment"): lambda t, s, c: demographics.compare_sims_by_segment(t, s),
 }
 
-# Per-sim and survey metrics from the attempt, score and survey logs alone
-# (no scenario documents, practice log, roster or topic models).
-LOG_ONLY = tuple(
-    key
-    for key in CATALOGUE
-    if key[0] in ("sim", "srv")
-    and key[1]
-    not in (
-        "decision_level_choices",
-        "level_skills",
-        "behavior_counts",
-        "practice_mode",
-        "comment_topics",
-        "survey_responses",
-    )
-)
-
 
 def build_report(
     t: Tables,
@@ -127,8 +116,9 @@ def build_report(
 ) -> DataFrame:
     """Write every chosen metric as ``<out>/<group>/<name>``; return the table index.
 
-    The current attempts are stored once below ``out`` first, so no metric
-    repeats the snapshot de-duplication of the attempt log.
+    The current attempts and the scope's cohorts are stored once below ``out``
+    first, so no metric repeats the snapshot de-duplication of the attempt log
+    or the per-learner windows.
     """
     spark = t.spark
     chosen = list(metrics) if metrics is not None else list(CATALOGUE)
@@ -136,6 +126,7 @@ def build_report(
     if unknown:
         raise KeyError(f"unknown metrics: {unknown}")
     t.materialize_current(f"{out}/_current_attempts")
+    cohort.store_cohorts(t, scope, f"{out}/_cohorts")
     # Shared inputs are built once, each under its own lock, so a long topic
     # fit never holds up the metrics that need the scenario documents.
     ctx: dict = {"topics_lock": threading.Lock(), "scenario_lock": threading.Lock(), "out": out}

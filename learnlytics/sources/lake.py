@@ -12,7 +12,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from learnlytics.functions.columns import flag01
 from learnlytics.session import ship_package
@@ -69,9 +68,6 @@ CURRENT_ATTEMPT_COLUMNS = (
 )
 
 
-# The current-state attempt table a lake may keep (written by the snapshot upsert).
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -147,6 +143,7 @@ class Tables:
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
         self._sizes: dict[str, bool] = {}
+        self._kept: dict[tuple, DataFrame] = {}
         ship_package(spark)
 
     def raw(self, name: str) -> DataFrame:
@@ -215,12 +212,17 @@ class Tables:
         self.__dict__["current"] = self.spark.read.parquet(path)
         return self.current
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.raw(name)
+    def keep(self, key: tuple, df: DataFrame, path: str) -> DataFrame:
+        """Write a frame that several metrics share; ``kept`` returns the stored copy from now on."""
+        df.write.mode("overwrite").parquet(path)
+        self._kept[key] = self.spark.read.parquet(path)
+        return self._kept[key]
 
+    def kept(self, key: tuple) -> DataFrame | None:
+        return self._kept.get(key)
 
-def typed_empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.raw(name)
 
 
 # Columns that date a table's rows, tried in this order, for scoped loading.
@@ -254,11 +256,12 @@ def load_tables(
             df = df.filter(F.col("simid").isin([int(s) for s in sim_ids]))
         date_col = next((c for c in DATE_COLUMNS if c in df.columns), None)
         if date_col is not None and (start is not None or end is not None):
-            day = F.to_date(F.col(date_col))
+            # The bare column is compared with day bounds, so the scan itself skips row groups.
+            kind = df.schema[date_col].dataType
             if start is not None:
-                df = df.filter(day >= F.lit(start))
+                df = df.filter(F.col(date_col) >= F.to_date(F.lit(start)).cast(kind))
             if end is not None:
-                df = df.filter(day <= F.lit(end))
+                df = df.filter(F.col(date_col) < F.date_add(F.to_date(F.lit(end)), 1).cast(kind))
         out[name] = df
     return out
 
@@ -268,12 +271,13 @@ def write_table(df: DataFrame, root: str, name: str, layer: str = "raw", compres
 
     Log tables are partitioned by ``simid``, so a report on a few sims reads
     only their folders. Rows are clustered by sim before writing, giving each
-    sim folder a few large files instead of one small file per task.
+    sim folder a few large files instead of one small file per task; a sim with
+    many rows is split over several tasks.
     """
     path = table_path(f"{root.rstrip('/')}/{layer}", name)
     writer = df
     if name in LOG_TABLES and "simid" in df.columns:
-        writer = df.repartition("simid")
+        writer = df.hint("rebalance", F.col("simid"))
         w = writer.write.mode("overwrite").option("compression", compression).partitionBy("simid")
     else:
         w = writer.write.mode("overwrite").option("compression", compression)

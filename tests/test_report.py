@@ -12,6 +12,7 @@ def test_bundle_tables_equal_direct_results(spark, data_dir, tmp_path):
     lake = f"{data_dir}/sf0.001"
     scope = Scope()
     metrics = [("sim", "learner_engagement"), ("sim", "time_spent"), ("srv", "survey_choices")]
+    metrics += [("sim", "decision_catalog"), ("proj", "project_skill_pass_rates"), ("dmg", "compare_sims_by_segment")]
     index = report.build_report(Tables(spark, lake), scope, str(tmp_path / "report"), metrics)
     bundle = report.read_report(spark, index)
     direct = {
@@ -19,7 +20,7 @@ def test_bundle_tables_equal_direct_results(spark, data_dir, tmp_path):
         "time_spent": engagement.time_spent(Tables(spark, lake), scope),
         "survey_choices": surveys.survey_choices(Tables(spark, lake), scope),
     }
-    for group, name in metrics:
+    for group, name in metrics[:3]:
         stored = bundle[group][name]
         want = direct[name].select(*stored.columns)
         assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
