@@ -69,13 +69,12 @@ def conversations(messages: DataFrame, key: str = "message_id", text: str = "tex
     parents = links.select("id", F.coalesce(earlier("by_body"), earlier("by_passage")).alias("parent_id"))
 
     # Every round doubles the distance to the ancestor that a message knows.
-    known = parents.select("id", "parent_id", F.coalesce("parent_id", "id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:
-        above = known.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        further = known.join(above, "top").select("id", "parent_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth")).checkpoint()
-        moved = further.agg(F.sum("depth")).first()[0] != known.agg(F.sum("depth")).first()[0]
-        known = further
-        if not moved:
-            break
+    # Messages that know the first one of their conversation are done and join no more.
+    first = F.col("parent_id").isNull()
+    known = parents.select("id", "parent_id", F.coalesce("parent_id", "id").alias("top"), (~first).cast("int").alias("depth"), first.alias("done")).checkpoint()
+    while not known.where("not done").isEmpty():
+        above = known.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("done").alias("reached"))
+        further = known.where("not done").join(above, "top").select("id", "parent_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("reached").alias("done"))
+        known = known.where("done").union(further).checkpoint()
     extra = [F.col("kept")[c].alias(c) for c in keep]
     return known.join(parsed.select("id", "kept", "said"), "id").select(F.col("id").alias(key), F.col("top").alias("conversation_id"), "parent_id", "depth", *extra, "said")
