@@ -131,13 +131,13 @@ def table_loaded(spark: SparkSession, lake: str, table: str) -> bool:
     return path_exists(spark, f"{table_path(lake, table)}/_SUCCESS")
 
 
-def write_by_day(df: DataFrame, dest: str, date_col: str = "dt", days: str = "static") -> None:
-    """Write a table with one folder per landing day; large days are split over several tasks.
+def write_folders(df: DataFrame, dest: str, by: str = "dt", replace: str = "static") -> None:
+    """Write a table with one folder per value of ``by``; large folders are split over several tasks.
 
-    With ``days="dynamic"`` only the days that ``df`` contains are replaced.
+    With ``replace="dynamic"`` only the folders that ``df`` has rows for are replaced.
     """
-    rows = df.hint("rebalance", F.col(date_col)).write.mode("overwrite")
-    rows.option("partitionOverwriteMode", days).partitionBy(date_col).parquet(dest)
+    rows = df.hint("rebalance", F.col(by)).write.mode("overwrite")
+    rows.option("partitionOverwriteMode", replace).partitionBy(by).parquet(dest)
 
 
 # --- full copies --------------------------------------------------------------------
@@ -169,7 +169,7 @@ def backfill(
                 cond = where[name]
                 df = df.filter(F.expr(cond) if isinstance(cond, str) else cond)
             dest = table_path(lake, name)
-            write_by_day(df, dest) if name in DATED_TABLES else df.write.mode("overwrite").parquet(dest)
+            write_folders(df, dest) if name in DATED_TABLES else df.write.mode("overwrite").parquet(dest)
             written = spark.read.parquet(dest).count()
             record_checkpoint(spark, lake, name, checkpoint=run_date)
             report.append((name, "loaded", int(written), run_date))
@@ -208,7 +208,7 @@ def append_by_date(
     # One row per landing day, from folder names.
     gone = stored.filter(F.col(date_col) >= F.lit(start)).select(date_col).distinct().join(fresh.select(date_col).distinct(), date_col, "left_anti")
     vanished = [row[0] for row in gone.collect()]
-    write_by_day(fresh, dest, date_col, days="dynamic")
+    write_folders(fresh, dest, date_col, replace="dynamic")
     nothing = spark.createDataFrame([], stored.drop(date_col).schema)
     for day in vanished:
         nothing.write.mode("overwrite").parquet(f"{dest}/{date_col}={day}")
@@ -269,6 +269,32 @@ def merge_current_attempts(stored: DataFrame | None, batch: DataFrame) -> DataFr
     return _current_attempts(stored.select(*incoming.columns).unionByName(incoming)).drop("stored_duration")
 
 
+#: Attempt numbers grow with time, so new snapshots touch few of these ranges. A stored table keeps its value.
+ATTEMPTS_PER_PART = 10_000_000
+
+
+def update_current_attempts(spark: SparkSession, lake: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of snapshots into the lake's stored current attempts; return the table.
+
+    The table has one folder per range of attempt numbers, and only the ranges
+    that the batch touches are rewritten. The latest landing day merged so far is
+    recorded in the checkpoint log. Merging a batch again changes nothing. The
+    table can always be made anew by merging the whole attempt log.
+    """
+    dest = table_path(lake, "current_attempts")
+    part = F.floor(F.col("logid") / ATTEMPTS_PER_PART)
+    stored = None
+    if path_exists(spark, dest):
+        touched = [row[0] for row in batch.select(part).distinct().collect()]  # one row per range
+        stored = spark.read.parquet(dest).where(F.col("part").isin(touched) | F.col("part").isNull()).drop("part")
+    merged = merge_current_attempts(stored, batch)
+    write_folders(merged.withColumn("part", part), dest, "part", replace="dynamic")
+    last_day = batch.agg(F.max("dt")).first()[0]
+    before = checkpoint_date(spark, lake, "current_attempts")
+    record_checkpoint(spark, lake, "current_attempts", checkpoint=max(filter(None, (before, last_day)), default=None))
+    return spark.read.parquet(dest).select(*merged.columns)
+
+
 # --- referentially consistent slices ----------------------------------------------------------
 
 

@@ -63,6 +63,22 @@ def test_a_key_append_keeps_the_day_of_the_table(spark, tmp_path):
     assert ingest.checkpoint_date(spark, lake, "sim_score_log") == day
 
 
+def test_stored_current_attempts_follow_the_log(spark, log, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ATTEMPTS_PER_PART", 100)
+    lake, middle = str(tmp_path), dt.date(2024, 9, 1)
+    want = ingest.merge_current_attempts(None, log)
+    newer, older = log.where(F.col("dt") > middle), log.where(F.col("dt") <= middle)
+    for batch in (newer, older, newer):  # out of order, and one of them twice
+        got = ingest.update_current_attempts(spark, lake, batch)
+    assert same(want, got) and got.count() == want.count()
+    assert ingest.checkpoint_date(spark, lake, "current_attempts") == log.agg(F.max("dt")).first()[0]
+
+    files = lambda: set(spark.read.parquet(table_path(lake, "current_attempts")).inputFiles())
+    before = files()
+    ingest.update_current_attempts(spark, lake, log.where(F.col("logid") == log.agg(F.max("logid")).first()[0]))
+    assert len(before - files()) == 1 < len(before)
+
+
 def test_unrecorded_durations_add_no_time(spark, log, data_dir, tmp_path):
     """Made-up change for the test: attempts that ended lose their recorded duration."""
     import os
