@@ -25,7 +25,6 @@ def large_lake_conf(total_cores: int) -> dict[str, str]:
     coalesces them toward ``advisoryPartitionSizeInBytes`` (so partitions fit
     in executor memory whatever the data size), splits skewed join partitions
     (a hot sim), and turns joins into broadcasts only from measured sizes.
-    Streaming state lives in RocksDB, on local disk, not on the JVM heap.
     """
     return {
         **RECOMMENDED_CONF,
@@ -33,9 +32,6 @@ def large_lake_conf(total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
     }
 
 

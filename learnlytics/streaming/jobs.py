@@ -1,21 +1,24 @@
 """Structured Streaming jobs over landed log files.
 
-Each job reads a folder where the operational database lands Parquet files,
-keeps a restart checkpoint, and writes an exactly-once file sink: a stopped
-job restarted from its checkpoint loses no row and stores none twice, however
-the files were split into micro-batches. None uses an event-time watermark:
-late rows (landed weeks after the activity) must still count, so state is
-kept per key in the state store (RocksDB when the session does not name
-another provider) instead of being dropped after a delay.
-
-* ``ingest_attempts``      landed attempt snapshots stored once each
-* ``edge_traffic``         decision rows stored once per id, then counted per dialogue edge
-* ``daily_completions``    the newest snapshot of each attempt, kept as a changelog,
-                           then counted per sim and end day
+Each job reads a folder where the operational database lands Parquet files and
+keeps a restart checkpoint. Rows may land in any order, weeks late or twice.
+No stream keeps state of its own: every micro-batch is compared with what
+earlier ones stored, within the range of keys that the batch holds, so that the
+scans skip most stored files. A batch repeated after a restart gives the
+same stored rows.
+
+* ``ingest_attempts``        landed attempt snapshots stored once each
+* ``run_daily_completions``  completed attempts and learners per sim and end day
+* ``run_edge_traffic``       decision rows and attempts per dialogue edge
+
+The two running results are stored batch by batch, only for the days and edges
+that the batch changed; reading them puts the batches together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,12 +26,7 @@ from pyspark.sql import types as T
 from learnlytics.functions.columns import flag01
 from learnlytics.sources.lake import path_exists
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+EDGE = ("simid", "relationid")
 
 
 def landed_files(spark: SparkSession, landing: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -39,162 +37,146 @@ def landed_files(spark: SparkSession, landing: str, schema: T.StructType, max_fi
     return reader.parquet(landing)
 
 
-def _run_to_end(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Process everything landed so far, then stop (restartable from ``checkpoint``)."""
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out)
-    )
+def _run_to_end(stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything landed so far to ``store``, then stop (restartable from ``checkpoint``)."""
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-# --- landed attempt snapshots ------------------------------------------------------------
-
-
-def ingest_attempts(
-    spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str, max_files: int | None = None
-) -> DataFrame:
-    """Store every landed attempt snapshot once; rows equal in (logid, dt) are copies.
-
-    The de-duplication state holds one key per stored snapshot, so a file
-    landed twice, or a row repeated across files, is stored once.
-    """
-    _use_rocksdb_state(spark)
-    stream = landed_files(spark, landing, schema, max_files).dropDuplicates(["logid", "dt"])
-    _run_to_end(stream, table, checkpoint)
-    return spark.read.parquet(table)
+def _stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that may not have been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-# --- dialogue edge traffic --------------------------------------------------------------------
+def _in_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Stored rows whose ``key`` lies within the batch's range, or is null."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(low), F.lit(high)) | F.col(key).isNull())
 
 
-def distinct_decision_rows(
-    spark: SparkSession, landing: str, schema: T.StructType, store: str, checkpoint: str, max_files: int | None = None
-) -> DataFrame:
-    """Decision rows stored once per id (a row landed twice is kept once)."""
-    _use_rocksdb_state(spark)
-    stream = landed_files(spark, landing, schema, max_files).dropDuplicates(["id"])
-    _run_to_end(stream, store, checkpoint)
-    return spark.read.parquet(store)
-
-
-def edge_traffic(decisions: DataFrame) -> DataFrame:
-    """Per (simid, relationid): distinct rows, distinct attempts and the latest end."""
-    return decisions.groupBy("simid", "relationid").agg(
-        F.count_distinct("id").alias("n_rows"),
-        F.count_distinct("logid").alias("n_attempts"),
-        F.max("end").alias("last_end"),
-    )
+def _unseen(rows: DataFrame, stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rows whose keys (nulls count as equal) are not stored yet."""
+    seen = stored.select(*[F.col(k).alias(f"seen_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys]
+    return rows.join(seen, same, "left_anti")
 
 
-# --- completed attempts per day ----------------------------------------------------------------
+# --- landed attempt snapshots ------------------------------------------------------------
 
 
-def _write_batch_once(store: str):
-    """A ``foreachBatch`` writer that stores each micro-batch in its own folder, once.
+def ingest_attempts(
+    spark: SparkSession, landing: str, schema: T.StructType, table: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Store every landed attempt snapshot once; rows equal in (logid, dt) are copies.
 
-    A batch replayed after a restart finds its folder already committed and
-    writes nothing, so the changelog holds every batch exactly once.
+    Each batch is compared with the stored rows of the landing days it spans.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        path = f"{store}/batch_id={batch_id}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return
-        batch.write.mode("append").parquet(path)
-
-    return write
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stored = _in_range(_stored(batch.sparkSession, table, schema), batch, "dt")
+        _unseen(batch.dropDuplicates(["logid", "dt"]), stored, ("logid", "dt")).write.mode("append").parquet(table)
 
+    _run_to_end(landed_files(spark, landing, schema, max_files), store, checkpoint)
+    return _stored(spark, table, schema)
 
-def completion_changelog(
-    spark: SparkSession, landing: str, schema: T.StructType, store: str, checkpoint: str, max_files: int | None = None
-) -> DataFrame:
-    """Per micro-batch, the newest snapshot of every attempt that batch touched.
 
-    The newest snapshot is a streaming aggregate keyed by logid (``max_by``
-    over the landing day, kept in the state store), so snapshots may arrive
-    in any order: an older one never replaces a newer one. Each batch's
-    updated rows are appended to a changelog folder of their own.
-    """
-    _use_rocksdb_state(spark)
-    complete_type = schema["complete"].dataType if "complete" in schema.fieldNames() else None
-    snapshots = landed_files(spark, landing, schema, max_files).select(
-        "logid",
-        "dt",
-        "simid",
-        "userid",
-        ((flag01("complete", complete_type) == 1) & F.col("end").isNotNull()).alias("counted"),
-        F.to_date("end").alias("day"),
-    )
-    newest = snapshots.groupBy("logid").agg(
-        F.max("dt").alias("dt"),
-        F.max_by("simid", "dt").alias("simid"),
-        F.max_by("userid", "dt").alias("userid"),
-        F.max_by("counted", "dt").alias("counted"),
-        F.max_by("day", "dt").alias("day"),
-    )
-    query = (
-        newest.writeStream.outputMode("update")
-        .foreachBatch(_write_batch_once(store))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.parquet(store)
+# --- dialogue edge traffic --------------------------------------------------------------------
 
 
-def daily_completions(changelog: DataFrame) -> DataFrame:
-    """(simid, day): completed current attempts and distinct learners among them.
+def run_edge_traffic(
+    spark: SparkSession, landing: str, schema: T.StructType, base: str, max_files: int | None = None
+) -> DataFrame:
+    """Consume what has landed; return rows, attempts and the latest end per dialogue edge.
 
-    An attempt's current state is its changelog row with the latest landing
-    day; it counts once, on the end day of that state only.
+    Ids and attempts are stored once per edge below ``base``. A batch adds those
+    that its edges did not have yet to ``<base>/result``.
     """
-    current = changelog.groupBy("logid").agg(
-        F.max_by("simid", "dt").alias("simid"),
-        F.max_by("userid", "dt").alias("userid"),
-        F.max_by("counted", "dt").alias("counted"),
-        F.max_by("day", "dt").alias("day"),
+    edge_fields = [schema[c] for c in EDGE]
+    counted = {"n_rows": "id", "n_attempts": "logid"}
+    of_batch = T.StructField("batch_id", T.LongType())
+    totals = T.StructType([*edge_fields, *[T.StructField(n, T.LongType()) for n in counted], T.StructField("last_end", schema["end"].dataType)])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changes = batch.groupBy(*EDGE).agg(*[F.lit(0).cast("long").alias(n) for n in counted], F.max("end").alias("last_end"))
+        for name, key in counted.items():
+            kept = T.StructType([*edge_fields, schema[key], of_batch])
+            earlier = _stored(session, f"{base}/{name}", kept).where(F.col("batch_id") < batch_id)
+            rows = batch.select(*EDGE, key).where(F.col(key).isNotNull()).distinct()
+            path = f"{base}/{name}/batch_id={batch_id}"
+            _unseen(rows, _in_range(earlier, batch, key), (*EDGE, key)).write.mode("overwrite").parquet(path)
+            new = session.read.schema(kept[: len(EDGE) + 1]).parquet(path).groupBy(*EDGE).agg(F.count("*").alias(name))
+            changes = changes.unionByName(new, allowMissingColumns=True)
+        _edge_totals(changes).write.mode("overwrite").parquet(f"{base}/result/batch_id={batch_id}")
+
+    _run_to_end(landed_files(spark, landing, schema, max_files), store, f"{base}/checkpoint")
+    return _edge_totals(_stored(spark, f"{base}/result", totals))
+
+
+def _edge_totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*EDGE).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_attempts").alias("n_attempts"), F.max("last_end").alias("last_end")
     )
-    done = current.filter(F.col("counted") & F.col("day").isNotNull())
-    return done.groupBy("simid", "day").agg(
-        F.count(F.lit(1)).alias("n_completed"), F.count_distinct("userid").alias("n_learners")
-    )
-
-
-# --- result tables ------------------------------------------------------------------------
 
 
-def refresh_result(result: DataFrame, path: str) -> DataFrame:
-    """Write a stream's result table (replacing the previous refresh) and return it as stored.
+# --- completed attempts per day ----------------------------------------------------------------
 
-    Each run of a stream job ends with this refresh, so the table follows the
-    rows as they land. The result is computed from the exactly-once store,
-    never from the table it replaces.
-    """
-    result.write.mode("overwrite").parquet(path)
-    return result.sparkSession.read.parquet(path)
+STATE = ("dt", "simid", "userid", "day")
+MOVES = (
+    "logid long, dt date, simid long, userid long, day date, "
+    "was_dt date, was_simid long, was_userid long, was_day date, batch_id long"
+)
+DAILY = "simid long, day date, n_completed long, n_learners long, batch_id long"
 
 
 def run_daily_completions(
     spark: SparkSession, landing: str, schema: T.StructType, base: str, max_files: int | None = None
 ) -> DataFrame:
-    """Consume what has landed, then refresh ``<base>/result`` (completed attempts per sim and day)."""
-    changelog = completion_changelog(spark, landing, schema, f"{base}/changelog", f"{base}/checkpoint", max_files)
-    return refresh_result(daily_completions(changelog), f"{base}/result")
+    """Consume what has landed; return completed attempts and their learners per sim and end day.
 
+    An attempt counts once, on the end day of its newest snapshot. Every batch
+    stores the attempts that it moved, with their state before and after, and
+    recounts only the days that lost or gained one.
+    """
+    complete = flag01("complete", schema["complete"].dataType) == 1
+    snapshots = landed_files(spark, landing, schema, max_files).select(
+        "logid", "dt", "simid", "userid", F.when(complete, F.to_date("end")).alias("day")
+    )
 
-def run_edge_traffic(
-    spark: SparkSession, landing: str, schema: T.StructType, base: str, max_files: int | None = None
-) -> DataFrame:
-    """Consume what has landed, then refresh ``<base>/result`` (traffic per dialogue edge)."""
-    rows = distinct_decision_rows(spark, landing, schema, f"{base}/decisions", f"{base}/checkpoint", max_files)
-    return refresh_result(edge_traffic(rows), f"{base}/result")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session, moves = batch.sparkSession, f"{base}/moves"
+        earlier = _stored(session, moves, MOVES).where(F.col("batch_id") < batch_id)
+        known = _newest(_in_range(earlier, batch, "logid")).select(*[F.col(c).alias(f"was_{c}") for c in ("logid", *STATE)])
+        moved = _newest(batch).join(known, F.col("logid").eqNullSafe(F.col("was_logid")), "left").drop("was_logid")
+        moved = moved.where(F.col("was_dt").isNull() | (F.col("dt") > F.col("was_dt")))
+        moved.write.mode("overwrite").parquet(f"{moves}/batch_id={batch_id}")
+
+        history = _stored(session, moves, MOVES).where(F.col("batch_id") <= batch_id)
+        touched = _entries(history.where(F.col("batch_id") == batch_id)).select("day").distinct()
+        days = [row["day"] for row in touched.collect()]  # at most one row per calendar day
+        learners = _entries(history).where(F.col("day").isin(days)).groupBy("simid", "day", "userid").agg(F.sum("n").alias("n"))
+        counts = learners.groupBy("simid", "day").agg(
+            F.sum("n").alias("n_completed"), F.count(F.when(F.col("n") > 0, F.col("userid"))).alias("n_learners")
+        )
+        counts.write.mode("overwrite").parquet(f"{base}/result/batch_id={batch_id}")
+
+    _run_to_end(snapshots, store, f"{base}/checkpoint")
+    latest = [F.max_by(c, "batch_id").alias(c) for c in ("n_completed", "n_learners")]
+    return _stored(spark, f"{base}/result", DAILY).groupBy("simid", "day").agg(*latest).where(F.col("n_completed") > 0)
+
+
+def _newest(snapshots: DataFrame) -> DataFrame:
+    """Each attempt's state at its latest landing day; ``day`` is null unless it is completed."""
+    return snapshots.groupBy("logid").agg(F.max("dt").alias("dt"), *[F.max_by(c, "dt").alias(c) for c in STATE[1:]])
+
+
+def _entries(moves: DataFrame) -> DataFrame:
+    """One entry more on the day that an attempt moved to, one less on the day that it left."""
+    gained = moves.select("simid", "day", "userid", F.lit(1).alias("n"))
+    lost = moves.select(F.col("was_simid").alias("simid"), F.col("was_day").alias("day"), F.col("was_userid").alias("userid"), F.lit(-1).alias("n"))
+    return gained.union(lost).where(F.col("day").isNotNull())
