@@ -233,7 +233,7 @@ def classify_rating_scales(t: Tables, scope: Scope | None = None) -> DataFrame:
     )
 
 
-def _band(value: Column, top: Column, bands: Bands) -> Column:
+def _band(value: Column, top: Column, bands: Bands = NPS_BANDS) -> Column:
     """Promoter / Passive / Detractor by the bands of the longest scale that ``top`` reaches, else of the shortest."""
     pick = None
     for scale_top in sorted(bands):

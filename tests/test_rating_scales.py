@@ -68,3 +68,6 @@ def test_net_promoter_bands_and_score(spark):
     assert got == {"Promoter": (3, 60.0, 0.4), "Passive": (1, 20.0, 0.4), "Detractor": (1, 20.0, 0.4)}
     ten = spark.createDataFrame([(10,), (8,), (6,)], "value int").select(_band(F.col("value"), F.lit(10)).alias("b"))
     assert [r["b"] for r in ten.collect()] == ["Promoter", "Passive", "Detractor"]
+    strict = {5: (("Promoter", 5, 5), ("Detractor", 1, 4))}
+    own = ratings.select(_band(F.col("value"), F.lit(5), strict).alias("b"))
+    assert [r["b"] for r in own.collect()] == [None, None, "Promoter", "Detractor", "Detractor"]
