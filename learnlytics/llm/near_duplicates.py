@@ -30,8 +30,8 @@ from learnlytics.session import fresh_dir, ship_package
 
 BANDS, ROWS = 40, 6
 SLICE_BYTES = 4 << 20
-#: Shingles of one block of a large group; a task compares two blocks.
-BLOCK_SHINGLES = 250_000
+#: Shingles and texts of one block of a large group, about; a task compares two blocks.
+BLOCK_SHINGLES, BLOCK_TEXTS = 250_000, 20_000
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -107,7 +107,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
 
     # A large group is dealt into blocks, and every two blocks meet in one task.
     sized = groups.join(nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
+    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)
+    blocks = sized.groupBy("component").agg(F.ceil(needed).cast("int").alias("n_blocks"))
     mine = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
     dealt = groups.join(blocks, "component").select("node", "component", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
     cells = dealt.select("node", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from learnlytics.llm.words import GOLDEN, lower_not_space, mix, split, windows
 
 #: Bits that tell a shingle from others. Two of a text's 20,000 shingles share them
-#: once in a million texts; the other bits number the texts of a block while sorting.
+#: once in a million texts; the other bits number the texts that are sorted together.
 SHINGLE_BITS = 48
 MAX_TEXTS = 1 << (64 - SHINGLE_BITS)
 
@@ -31,9 +31,12 @@ def shingle_sets(texts: pa.Array, size: int) -> Sets:
     """Sets of ``size``-word shingles, A-Z read as a-z.
 
     A text with fewer words, but not none, has its whole word sequence as its
-    only shingle. Texts without words, and nulls, have empty sets. A block
-    holds fewer than ``MAX_TEXTS`` texts.
+    only shingle. Texts without words, and nulls, have empty sets.
     """
+    if len(texts) > MAX_TEXTS:
+        parts = [shingle_sets(texts.slice(at, MAX_TEXTS), size) for at in range(0, len(texts), MAX_TEXTS)]
+        sizes = np.concatenate([part.sizes for part in parts])
+        return Sets(np.concatenate([part.values for part in parts]), np.concatenate([[0], np.cumsum(sizes)]))
     words = split(texts, lower_not_space())
     h, doc, counts = words.hashes(), words.doc(), np.diff(words.first)
     shingles = windows(h, size)
@@ -50,7 +53,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Sets:
     keys = np.sort((owner.astype(np.uint64) << bits) | (shingles >> np.uint64(64 - SHINGLE_BITS)))
     if len(keys):
         keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
-    first = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << bits) if len(texts) < MAX_TEXTS else None
+    first = np.searchsorted(keys >> bits, np.arange(len(texts) + 1, dtype=np.uint64))
     return Sets(keys & np.uint64((1 << SHINGLE_BITS) - 1), first)
 
 
