@@ -3,9 +3,10 @@
 Lines that start with ``>`` quote another message, one mark for each level. With
 one level taken off, a fully quoted message reads exactly like the original
 with its own quotes, so a hash of this body links a reply to the right one of
-several equal statements. Where only part of the thread is quoted, a hash of
-the passage that stands at the first level links it to a message that says
-just that. Quotes are then dropped, and every message gets its place below the
+several equal statements. Mail programs often quote the last few levels only:
+so every message is also hashed with its deeper quotes cut off, level by level,
+and a reply follows the deepest match. The last resort is the passage at the
+first level alone. Quotes are then dropped, and every message gets its place below the
 first message of its conversation.
 """
 
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 
 from learnlytics.session import work_dir
 
-QUOTE = r"^\s*>"
-
 
 def normal(lines: Column) -> Column:
     """Lines as one text in lower case, with single blanks and without empty lines."""
@@ -30,19 +29,27 @@ def digest(text: Column) -> Column:
 
 
 def parse(df: DataFrame, text: str) -> DataFrame:
-    """Split each text into what it says and what it quotes: ``said``, and digests of bodies and passages."""
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\r?\n")
-    own = F.filter(lines, lambda line: ~line.rlike(QUOTE))
-    quoted = F.transform(F.filter(lines, lambda line: line.rlike(QUOTE)), lambda line: F.regexp_replace(line, r"^\s*> ?", ""))
-    first = F.filter(quoted, lambda line: ~line.rlike(QUOTE))
+    """Split each text into what it says and what it quotes.
+
+    ``bodies`` has digests of the text without quotes, with the first level of
+    them, and so on to the whole text. ``quotes`` has the same of what is quoted.
+    """
+    level = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, r"^[\s>]*", 0), r"\s", ""))
+    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\r?\n"), lambda line: F.struct(line.alias("line"), level(line).alias("level")))
+    df = df.withColumn("lines", lines).withColumn("levels", F.array_sort(F.array_distinct("lines.level")))
+
+    def cuts(top: int, read) -> Column:
+        down_to = lambda n: F.filter("lines", lambda line: line["level"].between(top, n))
+        texts = F.transform(F.filter("levels", lambda n: n >= top), lambda n: normal(F.transform(down_to(n), lambda line: read(line["line"]))))
+        return F.transform(texts, lambda words: digest(words))
+
+    own = F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["line"])
     return df.select(
         "*",
         F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "").alias("said"),
-        digest(normal(lines)).alias("body"),
-        digest(normal(own)).alias("passage"),
-        digest(normal(quoted)).alias("quoted_body"),
-        digest(normal(first)).alias("quoted_passage"),
-    )
+        cuts(0, lambda line: line).alias("bodies"),
+        cuts(1, lambda line: F.regexp_replace(line, r"^\s*> ?", "")).alias("quotes"),
+    ).drop("lines", "levels")
 
 
 def conversations(messages: DataFrame, key: str = "message_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,8 +58,8 @@ def conversations(messages: DataFrame, key: str = "message_id", text: str = "tex
     ``key`` is a number that grows with time. Returns one row per message: ``key``,
     ``conversation_id`` (key of its first message), ``parent_id`` (null for that one),
     ``depth`` below it, the ``keep`` columns and ``said``, the text without quotes. A
-    quote links to the earliest message with the same words, and only to an
-    earlier one; a message whose quotes match nothing starts a conversation.
+    quote links to the earliest message that shares the most levels of it, and
+    only to an earlier one; a message whose quotes match nothing starts a conversation.
     Null and empty texts have an empty ``said``. Rows without a key are left out,
     and of rows that share a key one stays.
     """
@@ -61,12 +68,14 @@ def conversations(messages: DataFrame, key: str = "message_id", text: str = "tex
     kept = F.struct(*[F.col(c) for c in keep]) if keep else F.lit(None).cast("string")
     parsed = parse(rows.select(F.col(key).alias("id"), F.col(text).alias("message"), kept.alias("kept")), "message").drop("message").checkpoint()
 
-    links = parsed.select("id", "quoted_body", "quoted_passage")
-    for said, quoted in (("body", "quoted_body"), ("passage", "quoted_passage")):
-        originals = parsed.where(F.col(said).isNotNull()).groupBy(F.col(said).alias("words")).agg(F.min("id").alias(f"by_{said}"))
-        links = links.join(originals, F.col(quoted) == F.col("words"), "left").drop("words")
+    # The earliest message with these words, and the earliest that has no more quotes below them.
+    each = lambda column: parsed.select("id", F.size(column).alias("n"), F.posexplode(column).alias("at", "words")).where("words is not null")
+    whole = F.col("at") == F.col("n") - 1
+    originals = each("bodies").groupBy("words").agg(F.min("id").alias("any"), F.min(F.when(whole, F.col("id"))).alias("full"))
     earlier = lambda by: F.when(F.col(by) < F.col("id"), F.col(by))
-    parents = links.select("id", F.coalesce(earlier("by_body"), earlier("by_passage")).alias("parent_id"))
+    found = each("quotes").join(originals, "words").select("id", "at", F.coalesce(F.when(whole, earlier("full")), earlier("any")).alias("parent_id"))
+    alone = parsed.select("id", F.lit(-1).alias("at"), F.lit(None).alias("parent_id"))
+    parents = found.where("parent_id is not null").union(alone).groupBy("id").agg(F.max_by("parent_id", "at").alias("parent_id"))
 
     # Every round doubles the distance to the ancestor that a message knows.
     # Messages that know the first one of their conversation are done and join no more.

@@ -30,3 +30,15 @@ def test_replies_are_linked_and_lose_their_quotes(spark):
         8: (8, None, 0, "Where is the report?"),
     }
     assert conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_long_threads_with_common_statements_stay_apart(spark):
+    """Made-up threads that share most statements; every message quotes the last three."""
+    threads = [["Hello A", "Yes", "Topic A", "Fine", "Thank you.", "Bye A"], ["Hello B", "Yes", "Topic B", "Fine", "Thank you.", "Bye B"]]
+    mail = []
+    for number, said in enumerate(threads):
+        for k, text in enumerate(said):
+            quotes = [">" * level + " " + said[k - level] for level in (1, 2, 3) if level <= k]
+            mail.append((10 * number + k, "\n".join([text, *quotes])))
+    rows = conversations(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in rows} == {key: key - 1 if key % 10 else None for key, _ in mail}
