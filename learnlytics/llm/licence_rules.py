@@ -32,7 +32,10 @@ NAMES = {
 SUBJECTS = ["", "this work is ", "this software is ", "this project is ", "this file is ", "this document is ", "the code is "]
 STATEMENTS = ["licensed under ", "released under ", "distributed under ", "available under ", "published under "]
 
-#: Sentences of the common licence texts and file headers.
+#: What may follow the licence in a statement: a short name for it, a link, or where to read it.
+ENDINGS = r"^(.{0,60}\bunder .{3,99}?) (?:the license|(?<=license )license(?: md| txt)?|https? .*|see (?:the )?(?:file |accompanying )?(?:license|copying)\b.*)$"
+
+#: Sentences of the common licence texts and file headers, as they are cut at colons and semicolons.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
@@ -43,8 +46,12 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-header": "you may not use this file except in compliance with the license",
-    "gpl2-header": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl3-header": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "asf-grant": "the asf licenses this file to you under the apache license version 2 0",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "version-2-or-later": "either version 2 of the license or at your option any later version",
+    "version-3-or-later": "either version 3 of the license or at your option any later version",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
 }
 
 #: Licence and the identifiers that state it, one after the other. The first rules go first.
@@ -55,13 +62,16 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["Apache-2.0", "apache-header"]),
-    ("GPL-2.0-or-later", ["gpl2-header"]),
-    ("GPL-3.0-or-later", ["gpl3-header"]),
+    ("Apache-2.0", ["asf-grant"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version-3-or-later"]),
+    ("GPL-2.0-or-later", ["gpl2-terms"]),
+    ("GPL-3.0-or-later", ["gpl3-terms"]),
     *((name, [name]) for name in NAMES),
 ]
 
-#: A text without any of these words states no known licence.
-HINT = "(?i)licen[sc]|released under|distributed under|available under|published under|redistribut|permission|without warranty|free software"
+#: A text without any of these words states no known licence. Line breaks and comment marks may stand between two words.
+HINT = r"(?i)licen[sc]|(?:released|distributed|available|published)[^a-z0-9]+under|redistribut|permission|without[^a-z0-9]+warranty"
 
 
 def known_sentences() -> dict[str, str]:
@@ -73,7 +83,7 @@ def known_sentences() -> dict[str, str]:
 def sentence_ids(text: Column, ends: str) -> Column:
     """Identifiers of the known sentences of a text, in their order."""
     known = F.create_map(*[F.lit(x) for pair in known_sentences().items() for x in pair])
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
+    plain = lambda s: F.regexp_replace(F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")), ENDINGS, "$1")
     hinted = F.filter(F.split(text, ends), lambda s: s.rlike(HINT))
     return F.filter(F.transform(hinted, lambda s: F.try_element_at(known, plain(s))), lambda i: i.isNotNull())
 
@@ -96,14 +106,15 @@ def match_rules(ids: Column) -> Column:
 def recognise(df: DataFrame, text: str = "text", result: str = "licences", sentences: str = "licence_sentences") -> DataFrame:
     """Add the licences each text states, and the identifiers of its licence sentences.
 
-    Sentences end at a full stop, colon, semicolon or blank line. Licence texts
+    Sentences end at a full stop, colon, semicolon or blank line; a line of
+    comment marks alone is blank too. Licence texts
     are often wrapped, and statements often stand on a line of their own after
     a line without a full stop; so the text is read once with line breaks as
     spaces and once with line breaks as ends, and the reading that knows more
     sentences counts. Null, empty and other texts without a known sentence have
     two empty arrays. Columns already named like the new ones are replaced.
     """
-    ends = r"[.:;]+(?=\s|$)|\n\s*\n"
+    ends = r"[.:;]+(?=\s|$)|\n[^a-zA-Z0-9]*\n"
     body = F.when(F.col(text).rlike(HINT), F.col(text)).otherwise("")
     joined, lines = sentence_ids(body, ends), sentence_ids(body, ends + r"|\n")
     found = df.withColumn(sentences, F.when(F.size(lines) > F.size(joined), lines).otherwise(joined))
