@@ -14,6 +14,7 @@ lie there, and the index of a mostly clean shard stays small.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from learnlytics.llm.columns import spare
 from learnlytics.llm.pieces import ragged
 from learnlytics.llm.words import alphanumeric, buffers, slices, split
-from learnlytics.session import ship_package
+from learnlytics.session import fresh_dir, ship_package
 
 SAMPLE = 8
 SHARD_BYTES = 4 << 20
-#: The phrases are sent to every worker, so their texts may take this much in all.
+#: The phrases are sent to every worker, so items with more text than this are searched group by group.
 MAX_PHRASE_BYTES = 64 << 20
 RESULT = "struct<n_words long, n_hit long, items array<string>, spans array<struct<start long, end long>>>"
 
@@ -131,8 +132,11 @@ class Phrases:
         return cls(vocabulary, words.astype(np.int64), sizes.astype(np.int64), item, names, needed)
 
 
-def search_shard(texts: pa.Array, phrases: Phrases) -> pa.Array:
-    """Search a block of documents: word count, hit words, items found and merged byte spans of each."""
+def search_shard(texts: pa.Array, phrases: Phrases, earlier: pa.Array | None = None) -> pa.Array:
+    """Search a block of documents: word count, hit words, items found and merged byte spans of each.
+
+    Words inside the ``earlier`` spans of a document count as hit too.
+    """
     words = split(texts, alphanumeric())
     hashes, doc, n_docs = words.hashes(), words.doc(), len(texts)
     number = np.zeros(len(hashes), np.int64)
@@ -162,14 +166,18 @@ def search_shard(texts: pa.Array, phrases: Phrases) -> pa.Array:
         np.add.at(hit, start, 1)
         np.add.at(hit, start + phrases.sizes[phrase], -1)
         pairs = np.unique(np.stack([doc[start], phrases.item[phrase]], 1), axis=0)
+    # Texts lie in the split buffer one after the other, each after one gap byte.
+    text_at = text_starts(texts)
+    if earlier is not None:
+        known_spans, at = earlier.flatten(), text_at[np.repeat(np.arange(n_docs), earlier.value_lengths().to_numpy())]
+        np.add.at(hit, np.searchsorted(words.start, known_spans.field("start").to_numpy() + at), 1)
+        np.add.at(hit, np.searchsorted(words.start, known_spans.field("end").to_numpy() + at), -1)
     covered = np.cumsum(hit[:-1]) > 0
 
     # Neighbouring hit words of one document make one span.
     same = np.zeros(len(covered) + 1, bool)
     same[1:-1] = covered[1:] & covered[:-1] & (doc[1:] == doc[:-1]) if len(covered) else False
     opening, closing = np.flatnonzero(covered & ~same[:-1]), np.flatnonzero(covered & ~same[1:])
-    # Texts lie in the split buffer one after the other, each after one gap byte.
-    text_at = text_starts(texts)
     spans = pa.StructArray.from_arrays(
         [pa.array(words.start[opening] - text_at[doc[opening]]), pa.array(words.end[closing] - text_at[doc[closing]])], names=["start", "end"]
     )
@@ -192,6 +200,20 @@ def text_starts(texts: pa.Array) -> np.ndarray:
     return bounds[:-1] + np.arange(len(texts)) + 1
 
 
+def item_groups(tests: DataFrame) -> Iterator[tuple[list[str], pa.Array]]:
+    """Names and texts of all items, in groups of at most ``MAX_PHRASE_BYTES`` of text or of one longer item."""
+    names, texts, size = [], [], 0
+    for name, text in tests.orderBy("name", "text").toLocalIterator():
+        more = len(text.encode())
+        if names and size + more > MAX_PHRASE_BYTES:
+            yield names, pa.array(texts, pa.string())
+            names, texts, size = [], [], 0
+        names.append(name)
+        texts.append(text)
+        size += more
+    yield names, pa.array(texts, pa.string())
+
+
 def find_phrases(df: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", window: int = 13, result: str = "found") -> DataFrame:
     """Search every text for all ``window``-word phrases of the test items.
 
@@ -203,19 +225,31 @@ def find_phrases(df: DataFrame, items: DataFrame, text: str = "text", item: str
     """
     ship_package(df.sparkSession)
     tests = items.select(F.col(item).cast("string").alias("name"), F.col(item_text).alias("text")).where("name is not null and text is not null")
-    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_PHRASE_BYTES:
-        raise ValueError(f"the test items hold {size} bytes of text; search for {MAX_PHRASE_BYTES} bytes at a time")
-    rows = tests.orderBy("name", "text").toArrow().combine_chunks()
-    texts = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())
-    shared = df.sparkSession.sparkContext.broadcast(Phrases.of(rows["name"].to_pylist(), texts, window))
-
-    def search(column: pa.Array) -> pa.Array:
-        shards = slices(pa.record_batch([column], ["text"]), "text", SHARD_BYTES)
-        return pa.concat_arrays([search_shard(shard.column(0), shared.value) for shard in shards])
-
-    found = df.withColumn(result, F.arrow_udf(search, RESULT).asNondeterministic()(F.col(text)))
-    return found.withColumn(result, F.col(result).withField("items", F.array_sort(F.array_distinct(F.col(result)["items"]))))
+    found, folder = df, None
+    for number, (names, texts) in enumerate(item_groups(tests)):
+        if number:  # a run for each group, so that workers hold the phrases of one at a time
+            folder = folder or fresh_dir(df.sparkSession, "phrases")
+            found.write.parquet(f"{folder}/{number}")
+            found = df.sparkSession.read.parquet(f"{folder}/{number}")
+        found = search_group(found, Phrases.of(names, texts, window), text, result, number > 0)
+    return found
+
+
+def search_group(df: DataFrame, phrases: Phrases, text: str, result: str, more: bool) -> DataFrame:
+    """Search every text for some phrases; with ``more``, add to what ``result`` already has."""
+    shared = df.sparkSession.sparkContext.broadcast(phrases)
+
+    def search(*columns: pa.Array) -> pa.Array:
+        shards = slices(pa.record_batch(list(columns), ["text", "spans"][: len(columns)]), "text", SHARD_BYTES)
+        return pa.concat_arrays([search_shard(shard.column(0), shared.value, *shard.columns[1:]) for shard in shards])
+
+    (new,) = spare(df, "new")
+    before = [F.col(result)["spans"]] if more else []
+    found = df.withColumn(new if more else result, F.arrow_udf(search, RESULT).asNondeterministic()(F.col(text), *before))
+    if not more:
+        return found.withColumn(result, F.col(result).withField("items", F.array_sort(F.array_distinct(F.col(result)["items"]))))
+    items = F.array_sort(F.array_union(F.col(new)["items"], F.col(result)["items"]))
+    return found.withColumn(result, F.col(new).withField("items", items)).drop(new)
 
 
 def contaminated(found: str = "found"):
