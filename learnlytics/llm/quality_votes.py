@@ -146,6 +146,12 @@ def score_documents(spark: SparkSession, sf_dir: str, threshold: float = 0.7) ->
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Pipeline stage: drop the documents whose quality score is below the threshold."""
+    """Pipeline stage: drop the documents whose quality score is below the threshold.
+
+    Without any labelled document there is no quality to tell, and this is an error.
+    """
     (name,) = spare(docs, "score")
-    return score(docs, learn(spark, docs, sf_dir), result=name).where(F.col(name) >= threshold).drop(name)
+    voters = learn(spark, docs, sf_dir)
+    if not len(voters.labels) and not docs.isEmpty():
+        raise ValueError("no document has a usable quality label to learn from")
+    return score(docs, voters, result=name).where(F.col(name) >= threshold).drop(name)
