@@ -23,7 +23,7 @@ from learnlytics.session import ship_package
 
 #: Size of the hashed vocabulary, of the latent space, and of the vote.
 TERMS, DIRECTIONS, NEIGHBOURS = 1024, 64, 15
-#: Labelled documents to learn from at most. This bounds what is broadcast: 2 MB.
+#: Labelled documents to learn from at most. This bounds what is broadcast, 2 MB, and the counts sent to the driver, 32 MB.
 MAX_LABELLED = 8_000
 #: Similarities are raised to this power before they weigh votes, and the share of
 #: good labels votes too, with the weight of one identical neighbour.
@@ -104,11 +104,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     def count(texts: pa.Array) -> pa.Array:
         rows = [term_counts(part.column(0)) for part in slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES, SLICE_ROWS)]
-        return pa.array([row.tobytes() for block in rows for row in np.minimum(block, 65_535).astype(np.uint16)], pa.binary())
+        return pa.array([row.tobytes() for block in rows for row in block.astype(np.uint32)], pa.binary())
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("key") == F.col("of"))
     rows = texts.select("key", "label", F.arrow_udf(count, "binary")("text").alias("counts")).toArrow().sort_by("key")
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, TERMS).astype(np.float32)
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32).reshape(-1, TERMS).astype(np.float32)
     return Voters.fit(counts, rows["label"].to_numpy())
 
 
