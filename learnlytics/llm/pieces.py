@@ -63,9 +63,12 @@ class PieceIds:
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block of texts, and the number of ids of each text. Nulls are empty."""
-        data, bounds, first = pretokens(texts)
+        return self.spans(*pretokens(texts))
+
+    def spans(self, data: np.ndarray, bounds: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`texts`, for texts that are split already: ``bounds`` in ``data``, and each text's first span."""
         if len(bounds) < 2:
-            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
+            return np.empty(0, np.uint32), np.zeros(len(first) - 1, np.int64)
         coded = pa.array(hash_spans(data, bounds[:-1], bounds[1:])).dictionary_encode()
         distinct, code = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         new = ~self.find(distinct)[1]
