@@ -57,7 +57,7 @@ class Model:
         self.special = np.array([whole.is_control(k) or whole.is_unknown(k) or whole.is_unused(k) for k in range(len(pieces))])
         self.size = np.fromiter(map(len, bytes_), np.int64, len(bytes_))
         self.at = np.cumsum(self.size) - self.size
-        self.mark = whole.piece_to_id(MARK)
+        self.mark, self.marked = whole.piece_to_id(MARK), np.array([p.startswith(MARK) for p in pieces])
         self.bytes = np.frombuffer(b"".join(bytes_), np.uint8)
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,6 +103,8 @@ class Model:
         odd = odd[first[1:]] > odd[first[:-1]]
         full = np.flatnonzero(counts)
         odd[full] |= flat[first[full]] == self.mark
+        marked = np.zeros(len(ids), bool)
+        marked[full] = self.prefix & self.marked[flat[first[full]]]
         out = []
         for k, (start, end) in enumerate(zip(sizes[:-1].tolist(), sizes[1:].tolist())):
             try:
@@ -111,8 +113,8 @@ class Model:
                 text = None
             if text is None:
                 text = self.whole.decode(flat[first[k] : first[k + 1]].tolist())
-            elif self.prefix:
-                text = text.removeprefix(" ")
+            elif marked[k]:
+                text = text[1:]
             out.append(text)
         return pa.array(out, pa.string())
 
