@@ -7,10 +7,17 @@ candidates. With 40 bands of 6 values, a pair whose sets overlap by 80 % is
 missed with a probability of 5 in a million, a closer pair with less.
 
 Candidates are confirmed on their full shingle sets. Texts with the same set
-count once. Candidates that hang together form a group, and every two members
-of a group are compared, block by block, inside tasks that only return the
-smallest partner found: no pairs leave them, and no task holds more than two
-blocks of a large group.
+count once. Candidates that hang together form a group. The members of a small
+group are all compared in one task, which only returns the smallest partner
+found: no pairs leave it.
+
+Large groups are mostly form letters, and comparing all of them would take the
+square of their number. Two steps avoid that without losing a link:
+
+* Texts that differ only in shingles that no other text of the group has, and in
+  equally many of them, link with the same texts. One of them stands for all.
+* Sets that overlap by 80 % share one of their rarest shingles, of the rarest
+  fifth and one more. Only texts that do are compared.
 """
 
 from __future__ import annotations
@@ -21,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from learnlytics.llm.columns import spare
 from learnlytics.llm.components import components
@@ -30,8 +38,9 @@ from learnlytics.session import fresh_dir, ship_package
 
 BANDS, ROWS = 40, 6
 SLICE_BYTES = 4 << 20
-#: Shingles and texts of one block of a large group, about; a task compares two blocks.
-BLOCK_SHINGLES, BLOCK_TEXTS = 250_000, 20_000
+#: A group with more shingles or texts is large. Texts that share a rare shingle are
+#: dealt into blocks of about this size, and a task compares two blocks.
+BLOCK_SHINGLES, BLOCK_TEXTS = 250_000, 1_000
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -83,6 +92,53 @@ def linked(keys: np.ndarray, texts: pa.Array, shingle_words: int, percent: int)
     return keys[found], reached[found]
 
 
+def shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Shingles that several texts of a ``component`` have: one row per ``node`` and ``shingle``, with their number ``n``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text", SLICE_BYTES):
+                sets = shingle_sets(rows.column("text"), shingle_words)
+                owner = pa.array(np.repeat(np.arange(rows.num_rows), sets.sizes))
+                columns = [rows.column(c).take(owner) for c in ("component", "node")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(sets.values.astype(np.int64))], names=["component", "node", "shingle"])
+
+    found = texts.select("component", "node", "text").mapInArrow(run, "component long, node long, shingle long")
+    counts = found.groupBy("component", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    return found.join(counts, ["component", "shingle"])
+
+
+def twins(shared: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
+    """Texts with the same links: each ``node``, the ``head`` that stands for it, and if the two are linked themselves."""
+    marks = [F.bit_xor(F.xxhash64("shingle", F.lit(salt))).alias(f"mark{salt}") for salt in (1, 2)]
+    cores = shared.groupBy("component", "node").agg(F.count("*").alias("core"), *marks).join(sized.select("node", "size"), "node")
+    same = ["component", "core", "size", "mark1", "mark2"]
+    heads = cores.groupBy(*same).agg(F.min("node").alias("head"))
+    close = 100 * F.col("core") >= percent * (2 * F.col("size") - F.col("core"))
+    return cores.join(heads, same).select("component", "node", "head", "core", "size", close.alias("close"))
+
+
+def rarest(shared: DataFrame, alike: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each head, one of which any text that it is linked with has among its own.
+
+    Shingles that no other text has are rarer still and take up places.
+    """
+    place = F.row_number().over(Window.partitionBy("node").orderBy("n", "shingle"))
+    needed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.col("core"))
+    heads = alike.where("node = head").select("node", "size", needed.alias("needed")).where("needed > 0")
+    return shared.join(heads, "node").withColumn("place", place).where("place <= needed").select("node", "component", "shingle", "size")
+
+
+def blocks(listed: DataFrame) -> DataFrame:
+    """Deal the texts that share a shingle into blocks, and let every two blocks meet: ``low`` and ``high``."""
+    cell = ["component", "shingle"]
+    needed = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)
+    counts = listed.groupBy(*cell).agg(F.count("*").alias("n"), F.ceil(needed).cast("int").alias("n_blocks")).where("n > 1")
+    mine = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
+    dealt = listed.join(counts, cell).select(*listed.columns, mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
+    return dealt.select(*listed.columns, F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` or more of their union.
 
@@ -105,22 +161,30 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     lowest = bands.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     groups = components(bands.join(lowest, "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
-    # A large group is dealt into blocks, and every two blocks meet in one task.
-    sized = groups.join(nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node")
-    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)
-    blocks = sized.groupBy("component").agg(F.ceil(needed).cast("int").alias("n_blocks"))
-    mine = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
-    dealt = groups.join(blocks, "component").select("node", "component", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
-    cells = dealt.select("node", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+    texts = docs.join(groups.select(F.col("node").alias("key"), "component"), "key").withColumnRenamed("key", "node")
+    sized = groups.join(nodes.groupBy("node").agg(F.max("n_shingles").alias("size")), "node")
+    totals = sized.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+    large = totals.where((F.col("n") > BLOCK_TEXTS) | (F.col("total") > BLOCK_SHINGLES)).select("component")
+    shared_shingles(texts.join(large, "component"), shingle_words).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    twins(shared, sized, percent).write.parquet(f"{folder}/twins")
+    alike = spark.read.parquet(f"{folder}/twins")
+
+    whole = sized.join(large, "component", "left_anti").select("node", "component", F.lit(0).cast("long").alias("shingle"), "size")
+    cells = whole.select("*", F.lit(0).alias("low"), F.lit(0).alias("high")).unionByName(blocks(rarest(shared, alike, percent)))
 
     def compare(cell: pa.Table) -> pa.Table:
         a, b = linked(cell.column("node").to_numpy(), cell.column("text").combine_chunks(), shingle_words, percent)
         return pa.table({"a": a, "b": b})
 
-    texts = docs.join(groups.select(F.col("node").alias("key")), "key")
-    members = cells.join(texts.withColumnRenamed("key", "node"), "node").select("node", "component", "low", "high", "text")
-    links = members.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
-    final = components(links)
+    members = cells.drop("size").join(texts.select("node", "text"), "node")
+    members.groupBy("component", "shingle", "low", "high").applyInArrow(compare, "a long, b long").write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    # Whoever is linked with one of several alike is linked with all of them.
+    met = links.select(F.col("a").alias("head")).union(links.select("b")).distinct()
+    copies = alike.where("node <> head")
+    also = copies.where("close").unionByName(copies.where("not close").join(met, "head", "left_semi").select(*copies.columns))
+    final = components(links.union(also.select("node", "head")))
 
     named = nodes.join(final, "node", "left").select(*digest, F.coalesce("component", "node").alias("component_id"))
     own = signed.select("key", *digest).join(named, [*digest], "left")
