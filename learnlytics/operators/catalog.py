@@ -119,7 +119,7 @@ def skill_catalog(t: Tables, scope: Scope, show_hidden: bool | None = None) -> D
 
 
 def eligible_learners(t: Tables, scope: Scope) -> DataFrame:
-    """Learner accounts the report counts: role 1, optional group and uid filters."""
+    """Learner accounts the report counts: role 1, optional group, uid and roster filters."""
     users = t.learners
     if scope.groups is not None:
         users = users.filter(F.col("groupid").isin([int(g) for g in scope.groups]))
@@ -136,4 +136,7 @@ def eligible_learners(t: Tables, scope: Scope) -> DataFrame:
         else:
             allow = t.spark.createDataFrame([(u,) for u in wanted], "k string")
             users = users.withColumn("_k", key).join(allow, F.col("_k") == F.col("k"), "left_semi").drop("_k")
+    elif scope.roster_only:
+        listed = t.raw("roster").select(uid_key(F.col("uid").cast("string")).alias("_k")).distinct()
+        users = users.withColumn("_k", uid_key(F.col("uid"))).join(listed, "_k", "left_semi")
     return users.select("userid", "uid", "groupid")

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from learnlytics.functions.columns import pct, ratio
-from learnlytics.operators.catalog import map_simid, skill_catalog
+from learnlytics.functions.columns import pct, ratio, skill_label
+from learnlytics.operators.catalog import map_simid
 from learnlytics.operators.cohort import completion_cohort, first_last_attempts
 from learnlytics.operators.demographics import DIMENSIONS, learner_demographics, slice_summary
 from learnlytics.operators.frames import with_spine
@@ -172,7 +172,7 @@ def _decision_catalog(sc: Scenario, manual_levels: Mapping[str, str] | None = No
 
     Levels with a single node and a single exit are not decisions and are
     dropped. Sections are numbered by their smallest ``y``; levels are
-    renumbered by depth order. The prompt is the response text of the member
+    renumbered by section, then by depth. The prompt is the response text of the member
     reached by the best incoming edge, else "Decision Level #n". Distinct
     choice texts are numbered per level and decision type in document order.
     ``manual_levels`` relabels prompts by level label, without renumbering.
@@ -192,13 +192,12 @@ def _decision_catalog(sc: Scenario, manual_levels: Mapping[str, str] | None = No
     )
     lvl = lvl.join(order, ["simid", "decision_level"], "left").join(groups, ["simid", "decision_level"], "left")
     sim_w = Window.partitionBy("simid")
-    lvl = lvl.withColumn(
-        "decision_level_num",
-        F.dense_rank().over(sim_w.orderBy(F.col("decision_level_num").asc_nulls_last(), F.col("y").asc_nulls_last(), "decision_level")),
-    )
     sec_y = lvl.groupBy("simid", "section").agg(F.min("y").alias("sy"))
     sec_y = sec_y.withColumn("sectionid", F.dense_rank().over(sim_w.orderBy(F.col("sy").asc_nulls_last(), "section")))
-    lvl = lvl.join(sec_y.select("simid", "section", "sectionid"), ["simid", "section"], "left")
+    numbered = sec_y.select("simid", F.col("section").alias("of_section"), "sectionid")
+    lvl = lvl.join(numbered.withColumnRenamed("simid", "of_sim"), (F.col("simid") == F.col("of_sim")) & F.col("section").eqNullSafe(F.col("of_section")))
+    place = ("sectionid", F.col("decision_level_num").asc_nulls_last(), F.col("y").asc_nulls_last(), "decision_level")
+    lvl = lvl.drop("of_sim", "of_section").withColumn("decision_level_num", F.dense_rank().over(sim_w.orderBy(*place)))
     prompt = F.coalesce(F.col("prompt"), F.concat(F.lit("Decision Level #"), F.col("decision_level_num").cast("string")))
     if manual_levels:
         pairs = []
@@ -210,12 +209,10 @@ def _decision_catalog(sc: Scenario, manual_levels: Mapping[str, str] | None = No
         "simid", F.col("src").alias("node"), "relationid", "relationtype", "choice", "feedback", "coaching", "edge_ord"
     )
     rows = members.join(out_edges, ["simid", "node"]).join(lvl, ["simid", "decision_level"])
-    first_seen = rows.groupBy("simid", "decision_level", "relationtype", "choice").agg(F.min("edge_ord").alias("first_ord"))
-    first_seen = first_seen.withColumn(
-        "choice_num",
-        F.dense_rank().over(Window.partitionBy("simid", "decision_level", "relationtype").orderBy("first_ord")),
-    )
-    rows = rows.join(first_seen.drop("first_ord"), ["simid", "decision_level", "relationtype", "choice"], "left")
+    # Windows take missing texts as equal, so a choice without text has a number like any other.
+    kind = ["simid", "decision_level", "relationtype"]
+    rows = rows.withColumn("first_ord", F.min("edge_ord").over(Window.partitionBy(*kind, "choice")))
+    rows = rows.withColumn("choice_num", F.dense_rank().over(Window.partitionBy(*kind).orderBy("first_ord")))
     return rows.select(
         "simid",
         F.col("sectionid").cast("int"),
@@ -275,10 +272,15 @@ def last_choices(t: Tables, scope: Scope, catalog: DataFrame, fl: DataFrame | No
     ).drop("logid")
 
 
-def decision_level_choices(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
-    """Share of learners making each choice at each level, on first and last completions."""
+def decision_level_choices(
+    t: Tables, scope: Scope, sc: Scenario, manual_levels: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Share of learners making each choice at each level, on first and last completions.
+
+    ``manual_levels`` gives levels prompts of the author's choice, as in ``decision_catalog``.
+    """
     # The catalogue is bounded by the scenario documents and stored once.
-    catalog = decision_catalog(sc)
+    catalog = decision_catalog(sc, manual_levels)
     fl = first_last_attempts(t, scope).select("logid", "simid", "userid", "label")
     choices = last_choices(t, scope, catalog, fl)
     # Every completion-cohort learner has exactly one first attempt, so the
@@ -329,22 +331,31 @@ def decision_level_choices(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     )
 
 
-def level_skills(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
-    """Ordered skill names tested by each level's decision edges (catalogue order first)."""
+def level_skills(t: Tables, scope: Scope, sc: Scenario, show_hidden: bool = True) -> DataFrame:
+    """Names of the skills that each level's decision edges test: catalogue order, then skills that only the document has.
+
+    Without ``show_hidden``, only catalogue skills that aren't hidden are listed.
+    """
     lm = level_members(sc)
     levels = lm.select("simid", "decision_level").distinct()
     members = lm.select("simid", "decision_level", F.explode("members").alias("src")).distinct()
     edges = sc.edges.filter(F.col("relationtype").between(1, 3)).select("simid", "src", F.explode("skills").alias("s"))
     skills = members.join(edges, ["simid", "src"]).select(
-        "simid", "decision_level", F.col("s.skillid").alias("skillid"), F.col("s.skillname").alias("skillname")
+        "simid", "decision_level", F.col("s.skillid").alias("skillid"), skill_label(F.col("s.skillname")).alias("skillname")
     ).filter(F.col("skillname").isNotNull())
-    cat = skill_catalog(t, scope).groupBy("simid", "skillname").agg(F.min("orderid").alias("orderid"))
-    keyed = skills.join(t.small(cat), ["simid", "skillname"], "left")
+    known = t.dim("score").groupBy(map_simid(F.col("simid"), scope).alias("simid"), skill_label(F.col("label")).alias("skillname")).agg(
+        F.min("orderid").alias("orderid"), F.min(F.coalesce("hidden", F.lit(0))).alias("hidden"), F.lit(True).alias("known")
+    )
+    keyed = skills.join(t.small(known), ["simid", "skillname"], "left")
+    if not show_hidden:
+        keyed = keyed.filter(F.col("known") & (F.col("hidden") != 1))
     per_name = keyed.groupBy("simid", "decision_level", "skillname").agg(
-        F.min(F.struct(F.col("orderid").isNull().alias("k0"), "orderid", "skillid")).alias("k")
+        F.max("known").alias("known"), F.min("orderid").alias("orderid"), F.min("skillid").alias("skillid")
     )
+    by_id = F.when(F.col("known").isNull(), F.col("skillid"))
+    place = F.struct(F.col("known").isNull(), F.col("orderid").isNull(), "orderid", by_id.isNull(), by_id, "skillname")
     lists = per_name.groupBy("simid", "decision_level").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("k", "skillname"))), lambda x: x["skillname"]).alias("skills")
+        F.transform(F.array_sort(F.collect_list(place)), lambda x: x["skillname"]).alias("skills")
     )
     out = levels.join(lists, ["simid", "decision_level"], "left")
     return out.select("simid", "decision_level", F.coalesce(F.col("skills"), F.array().cast("array<string>")).alias("skills"))

@@ -26,6 +26,7 @@ class Scope:
     end_date      last day of the window (inclusive)
     groups        allowed user groups; ``None`` keeps every group, null included
     uids          allow-list of employee codes; empty or ``None`` filters nothing
+    roster_only   count only learners on the client's roster; not used where ``uids`` are given
     ignore_case   compare uids ignoring case
     merge         pairs (absorbed simid, target simid) treated as one sim
     projects      pairs (project name, sim ids in display order); ``None`` derives
@@ -39,6 +40,7 @@ class Scope:
     end_date: _dt.date = DEFAULT_END
     groups: tuple[int, ...] | None = None
     uids: tuple[str, ...] | None = None
+    roster_only: bool = False
     ignore_case: bool = True
     merge: tuple[tuple[int, int], ...] = ()
     projects: tuple[tuple[str, tuple[int, ...]], ...] | None = None

@@ -125,3 +125,68 @@ def test_the_last_choice_at_a_level_counts(tables, scenario):
     }
     skills = decisions.level_skills(tables, Scope(), scenario)
     assert {(r["decision_level"], *r["skills"]) for r in skills.collect() if r["simid"] == 1} == {(level, "Listening")}
+
+
+@pytest.fixture(scope="module")
+def untold(spark, tables, tmp_path_factory):
+    """The same lake with another document: sections out of order, and one answer leads to a node without text."""
+    document = """<scenario><info><description><name>Untold</name></description><section refId="s1" name="End"/><section refId="s2" name="Start"/></info>
+        <element id="1"><link id="source-a" ref="2" type="4"/></element>
+        <element id="2" y="9"><dialog><response>Well?</response><sections><section refId="s1"/></sections></dialog>
+          <link id="source-b" ref="4" type="3"><skill><score refId="5" label="Listening"/><score refId="4" label="Own"/></skill></link>
+          <link id="source-c" ref="5" type="3"/></element>
+        <element id="4" y="2"><dialog><statement>Say</statement><sections><section refId="s2"/></sections></dialog>
+          <link id="source-d" ref="2" type="1"/><link id="source-e" ref="5" type="1"/></element>
+        <element id="5" y="3"/></scenario>"""
+    root = tmp_path_factory.mktemp("untold")
+    pq.write_table(pa.table({"simid": [1], "xml": [document]}), root / "scenario_docs.parquet")
+    for name in ("simulation", "users", "user_sim_log"):
+        tables.raw(name).write.parquet(f"{root}/{name}.parquet")
+    pq.write_table(
+        pa.table({"scoreid": [11, 12], "simid": [1, 1], "orderid": [2, 1], "label": ["Listening", "\u200bOwn "], "bench": [70.0, 1.0], "hidden": [0, 1]}),
+        root / "score.parquet",
+    )
+    pq.write_table(pa.table({"uid": [" A"], "region": ["N"], "region_ord": [1], "department": ["d"], "tenure": ["t"], "tenure_ord": [1]}), root / "roster.parquet")
+    taken = {"id": [1, 2], "logid": [1, 2], "simid": [1, 1], "userid": [1, 2], "relationid": ["2-4", "2-5"], "relationType": [3, 3]}
+    pq.write_table(pa.table({**taken, "end": [DAY, DAY]}), root / "user_dialogue_log.parquet")
+    return Tables(spark, str(root))
+
+
+def test_choices_without_text_are_counted(untold):
+    scenario, level = scenarios.Scenario(untold), "[2] --> [4, 5]"
+    choices = decisions.decision_level_choices(untold, Scope(), scenario, {level: "Own prompt"}).where("attempt = 'First Attempt'")
+    assert _rows(choices, "decision_level", "scenario", "choice", "choice_num", "n", "pct") == {
+        (level, "Own prompt", "Say", 1, 1, 50.0),
+        (level, "Own prompt", None, 2, 1, 50.0),
+    }
+    summary = decisions.demographic_decisions(untold, Scope(), scenario)
+    assert _rows(summary.where("attempt = 'First Attempt'"), "region", "choice_num", "_n", "_denom") == {("N", 1, 1, 1)}
+    shares = decisions.slice_decision_shares(summary, by="region", buckets=(("N",),))
+    assert _rows(shares.where("attempt = 'First Attempt'"), "choice_num", "_n", "_denom", "_pct") == {(1, 1, 1, 100.0)}
+
+
+def test_levels_are_numbered_by_section_then_depth(untold):
+    scenario = scenarios.Scenario(untold)
+    catalog = decisions.decision_catalog(scenario)
+    assert _rows(catalog, "sectionid", "section", "decision_level_num", "decision_level") == {
+        (1, "Start", 1, "[4] --> [2, 5]"),
+        (2, "End", 2, "[2] --> [4, 5]"),
+    }
+    edges = scenarios.dialogue_edges(scenario)
+    assert _rows(edges, "relationid", "decisiontype", "decision_node") == {
+        ("1-2", None, 0), ("2-4", "Optimal", 1), ("2-5", "Optimal", 1), ("4-2", "Critical", 1), ("4-5", "Critical", 1)
+    }
+
+
+def test_hidden_skills_of_a_level(untold):
+    scenario = scenarios.Scenario(untold)
+    skills = lambda **options: {r["decision_level"]: r["skills"] for r in decisions.level_skills(untold, Scope(), scenario, **options).collect()}
+    assert skills() == {"[2] --> [4, 5]": ["Own", "Listening"], "[4] --> [2, 5]": []}
+    assert skills(show_hidden=False)["[2] --> [4, 5]"] == ["Listening"]
+
+
+def test_only_learners_on_the_roster(untold):
+    from learnlytics.operators.catalog import eligible_learners
+
+    assert _rows(eligible_learners(untold, Scope(roster_only=True)), "userid") == {(1,)}
+    assert _rows(eligible_learners(untold, Scope(roster_only=True, uids=("b",))), "userid") == {(2,)}
