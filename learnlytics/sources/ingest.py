@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from learnlytics.sources.lake import LOG_KEYS, RAW_TABLES, path_exists, table_path
 from learnlytics.sources.lake import current_attempts as _current_attempts
+from learnlytics.sources.versions import VersionedTable, part_of
 
 Source = Callable[[str], DataFrame]
 
@@ -269,30 +270,25 @@ def merge_current_attempts(stored: DataFrame | None, batch: DataFrame) -> DataFr
     return _current_attempts(stored.select(*incoming.columns).unionByName(incoming)).drop("stored_duration")
 
 
-#: Attempt numbers grow with time, so new snapshots touch few of these ranges. A stored table keeps its value.
-ATTEMPTS_PER_PART = 10_000_000
-
-
 def update_current_attempts(spark: SparkSession, lake: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of snapshots into the lake's stored current attempts; return the table.
 
-    The table has one folder per range of attempt numbers, and only the ranges
-    that the batch touches are rewritten. The latest landing day merged so far is
-    recorded in the checkpoint log. Merging a batch again changes nothing. The
-    table can always be made anew by merging the whole attempt log.
+    The table has one part per range of attempt numbers, and only the parts that
+    the batch touches are written anew. Attempt numbers grow with time, so these are few. The
+    table changes in one step: a run that breaks off changes nothing. The latest
+    landing day merged so far is recorded in the checkpoint log. Merging a batch
+    again changes nothing.
     """
-    dest = table_path(lake, "current_attempts")
-    part = F.floor(F.col("logid") / ATTEMPTS_PER_PART)
-    stored = None
-    if path_exists(spark, dest):
-        touched = [row[0] for row in batch.select(part).distinct().collect()]  # one row per range
-        stored = spark.read.parquet(dest).where(F.col("part").isin(touched) | F.col("part").isNull()).drop("part")
-    merged = merge_current_attempts(stored, batch)
-    write_folders(merged.withColumn("part", part), dest, "part", replace="dynamic")
+    table = VersionedTable(spark, table_path(lake, "current_attempts"))
+    touched = [row[0] for row in batch.select(part_of("logid")).distinct().collect()]  # one row per range
+    merged = merge_current_attempts(table.read(touched) if table.schema else None, batch)
+    if touched or table.schema is None:
+        fresh = table.write(merged.withColumn("part", part_of("logid")))
+        table = table.switch(merged.schema, table.parts | fresh)
     last_day = batch.agg(F.max("dt")).first()[0]
     before = checkpoint_date(spark, lake, "current_attempts")
     record_checkpoint(spark, lake, "current_attempts", checkpoint=max(filter(None, (before, last_day)), default=None))
-    return spark.read.parquet(dest).select(*merged.columns)
+    return table.read()
 
 
 # --- referentially consistent slices ----------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.columns import flag01
 from learnlytics.session import ship_package
+from learnlytics.sources.versions import VersionedTable, has_versions
 
 RAW_TABLES = (
     "simulation",
@@ -51,6 +52,9 @@ LOG_KEYS = {
     "quiz_option": "optionid",
     "quiz_answer": "answerid",
     "scenario_docs": "simid",
+    "knowledge_question": "questionid",
+    "knowledge_option": "optionid",
+    "knowledge_answer": "answerid",
 }
 
 CURRENT_ATTEMPT_COLUMNS = (
@@ -92,7 +96,7 @@ def read_table(spark: SparkSession, root: str, name: str, required: bool = True)
     path = table_path(root, name)
     if not required and not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    return VersionedTable(spark, path).read() if has_versions(spark, path) else spark.read.parquet(path)
 
 
 def current_attempts(usl: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ TABLES = (
     "quiz_option",
     "quiz_answer",
     "scenario_docs",
+    "knowledge_question",
+    "knowledge_option",
+    "knowledge_answer",
 )
 
 

@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from learnlytics.sources import ingest
-from learnlytics.sources.lake import table_path
+from learnlytics.sources import ingest, versions
+from learnlytics.sources.lake import read_table, table_path
 
 LAST_DAY = dt.date(2030, 1, 1)
 
@@ -64,7 +64,7 @@ def test_a_key_append_keeps_the_day_of_the_table(spark, tmp_path):
 
 
 def test_stored_current_attempts_follow_the_log(spark, log, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "ATTEMPTS_PER_PART", 100)
+    monkeypatch.setattr(versions, "KEYS_PER_PART", 100)
     lake, middle = str(tmp_path), dt.date(2024, 9, 1)
     want = ingest.merge_current_attempts(None, log)
     newer, older = log.where(F.col("dt") > middle), log.where(F.col("dt") <= middle)
@@ -73,7 +73,7 @@ def test_stored_current_attempts_follow_the_log(spark, log, tmp_path, monkeypatc
     assert same(want, got) and got.count() == want.count()
     assert ingest.checkpoint_date(spark, lake, "current_attempts") == log.agg(F.max("dt")).first()[0]
 
-    files = lambda: set(spark.read.parquet(table_path(lake, "current_attempts")).inputFiles())
+    files = lambda: set(read_table(spark, lake, "current_attempts").inputFiles())
     before = files()
     ingest.update_current_attempts(spark, lake, log.where(F.col("logid") == log.agg(F.max("logid")).first()[0]))
     assert len(before - files()) == 1 < len(before)
