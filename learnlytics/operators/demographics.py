@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.columns import pct, uid_key
 from learnlytics.operators import outcomes
-from learnlytics.operators.catalog import project_map, sim_catalog
+from learnlytics.operators.catalog import map_simid, project_map, sim_catalog
 from learnlytics.operators.cohort import activity_cohort, completion_cohort, learner_attempts
 from learnlytics.operators.frames import with_spine
 from learnlytics.scope import Scope
@@ -259,3 +259,47 @@ def demographic_skill_estimates(t: Tables, scope: Scope, shared_only: bool = Fal
         F.when(ok, F.col("est") + half).alias("ci_u"),
     )
 
+
+
+def roster_training_status(t: Tables, scope: Scope) -> DataFrame:
+    """For each person on the roster: have they an account, and which required sims have they still to complete?
+
+    All learner accounts with a person's employee code count as one. Open sims are
+    the required ones without those completed, so no row per person and sim is
+    ever made. The scope's dates and learner filters don't matter here.
+    """
+    required = sim_catalog(t, scope).select("simid")
+    attempts = t.current.withColumn("simid", map_simid(F.col("simid"), scope)).join(t.small(required), "simid", "left_semi")
+    done = F.col("complete") == 1
+    per_account = attempts.groupBy("userid").agg(
+        F.collect_set("simid").alias("started"),
+        F.collect_set(F.when(done, F.col("simid"))).alias("completed"),
+        F.max(F.when(done, F.col("end_ts"))).alias("last_completion"),
+    )
+    accounts = t.learners.select("userid", uid_key(F.col("uid")).alias("uid_key")).join(per_account, "userid", "left")
+    people = accounts.groupBy("uid_key").agg(
+        F.lit(True).alias("known"),
+        *[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("started", "completed")],
+        F.max("last_completion").alias("last_completion"),
+    )
+    wanted = required.agg(F.array_sort(F.collect_set("simid"))).scalar()
+    none = F.array().cast("array<bigint>")
+    out = roster_table(t).select("uid_key", "region", "department", "tenure").join(people, "uid_key", "left")
+    out = out.withColumn("open_sims", F.array_except(wanted, F.coalesce("completed", none)))
+    status = (
+        F.when(F.col("known").isNull(), "No Account")
+        .when(F.size("open_sims") == 0, "Completed")
+        .when(F.size("started") > 0, "In Progress")
+        .otherwise("Registered")
+    )
+    return out.select(
+        "uid_key",
+        "region",
+        "department",
+        "tenure",
+        status.alias("status"),
+        F.size(F.coalesce("started", none)).cast("bigint").alias("n_started"),
+        F.size(F.coalesce("completed", none)).cast("bigint").alias("n_completed"),
+        "open_sims",
+        "last_completion",
+    )

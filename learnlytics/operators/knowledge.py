@@ -12,7 +12,7 @@ aggregates joined back, not windows over a whole item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.columns import pct
@@ -85,3 +85,44 @@ def knowledge_attempts_needed(
         total.cast("bigint").alias("total"),
         pct(n, total).alias("pct"),
     )
+
+
+def knowledge_item_analysis(numbered: DataFrame, question: DataFrame, option: DataFrame, answer: DataFrame) -> DataFrame:
+    """Per item: how many get it right at first, how many options nobody picks, and whether it tells learners apart.
+
+    ``discrimination`` correlates being right on the item with the share of right
+    first answers on the sim's other items. Each learner's sums over the sim give that share,
+    so items are never paired. It is null with fewer than two such learners,
+    or where one side is the same for all.
+    """
+    ans = _answers(numbered, question, option, answer)
+    first = ans.groupBy("simid", "userid", "questionid").agg(
+        F.min_by("optionid", "order_key").alias("optionid"), F.min_by(F.col("is_correct").cast("int"), "order_key").alias("is_right")
+    )
+    first = first.withColumn("is_right", F.coalesce("is_right", F.lit(0)))
+    learner = Window.partitionBy("simid", "userid")
+    others = F.count(F.lit(1)).over(learner) - 1
+    rest = F.try_divide((F.sum("is_right").over(learner) - F.col("is_right")).cast("double"), others)
+    first = first.withColumn("rest", rest).withColumn("judged", F.when(F.col("rest").isNotNull(), F.col("is_right")))
+    varies = (F.min("rest") < F.max("rest")) & (F.min("judged") < F.max("judged"))
+    spread = F.stddev_pop("judged") * F.stddev_pop("rest")
+    facts = first.groupBy("questionid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("is_right").alias("n_right"),
+        F.when(varies, F.try_divide(F.covar_pop("judged", "rest"), spread)).alias("discrimination"),
+    )
+    used = first.select("questionid", "optionid").distinct().withColumn("used", F.lit(1))
+    options = option.select("questionid", "optionid").join(used, ["questionid", "optionid"], "left")
+    unused = options.groupBy("questionid").agg(F.count_if(F.col("used").isNull()).alias("n_unused"))
+    out = question.join(facts, "questionid", "left").join(unused, "questionid", "left")
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    return out.select(
+        "simid",
+        "questionid",
+        "orderid",
+        "question",
+        n.alias("n"),
+        F.try_divide(100.0 * F.col("n_right"), F.col("n")).alias("pct_correct"),
+        F.coalesce("n_unused", F.lit(0)).cast("bigint").alias("n_unused"),
+        "discrimination",
+    )

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.text import clean_text
 from learnlytics.operators import (
+    adjusted_scores,
     catalog,
     cohort,
     decisions,
     demographics,
+    dialogue_flow,
     engagement,
     knowledge,
     outcomes,
@@ -25,6 +27,7 @@ from learnlytics.operators import (
     scenarios,
     sketches,
     surveys,
+    timeliness,
     topics,
 )
 from learnlytics.plans import report
@@ -444,3 +447,41 @@ def knowledge_attempts_needed(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def project_skill_pass_rates(spark: SparkSession, lake_dir: str) -> DataFrame:
     return projects.project_skill_pass_rates(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def knowledge_item_analysis(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Items of every sim in the catalogue, with first answers as in ``knowledge_check``."""
+    numbered, question, option, answer = _knowledge(spark, lake_dir)
+    sims = catalog.scope_sims(_t(spark, lake_dir), DEFAULT_SCOPE)
+    return knowledge.knowledge_item_analysis(numbered, question.join(sims, "simid", "left_semi"), option, answer)
+
+
+# --- routes, choices and training status ---------------------------------------
+
+
+def dialogue_paths(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return dialogue_flow.dialogue_paths(_t(spark, lake_dir))
+
+
+def abandonment_points(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return dialogue_flow.abandonment_points(_t(spark, lake_dir))
+
+
+def choice_outcomes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return dialogue_flow.choice_outcomes(*_sc(spark, lake_dir))
+
+
+def adjusted_skill_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return adjusted_scores.adjusted_skill_scores(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def roster_training_status(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return demographics.roster_training_status(_t(spark, lake_dir), DEFAULT_SCOPE)
+
+
+def time_to_completion(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return timeliness.time_to_completion(_t(spark, lake_dir))
+
+
+def completion_restatements(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return timeliness.completion_restatements(_t(spark, lake_dir))

@@ -55,3 +55,18 @@ def test_attempts_needed(spark):
     assert got == {(1, "2"): 1, (1, "1"): 1, (2, "3"): 1, (2, "Not yet correct"): 1}
     assert {r["total"] for r in rows} == {2}
     assert len(rows) == 10
+
+
+def test_items_that_tell_learners_apart(spark):
+    """Learner 100 is wrong on both items at first, learner 200 right on the first only; a third item has no answers."""
+    numbered, question, option, answer = _tables(spark)
+    question = question.union(spark.createDataFrame([(3, 11, 1, "Alone", 1)], question.schema))
+    rows = {r["questionid"]: r for r in knowledge.knowledge_item_analysis(numbered, question, option, answer).collect()}
+    assert {k: (r["n"], r["pct_correct"], r["n_unused"], r["discrimination"]) for k, r in rows.items()} == {
+        1: (2, 50.0, 0, None), 2: (2, 0.0, 1, None), 3: (0, None, 0, None)
+    }
+    # A made-up third learner who is right on both makes the two items agree.
+    numbered = numbered.union(spark.createDataFrame([(3000, 10, 300, 1)], numbered.schema))
+    answer = answer.union(spark.createDataFrame([(10, 11, 3000, 1)], answer.schema))
+    rows = {r["questionid"]: r for r in knowledge.knowledge_item_analysis(numbered, question, option, answer).collect()}
+    assert [round(rows[k]["discrimination"], 9) for k in (1, 2)] == [0.5, 0.5]

@@ -190,3 +190,17 @@ def test_only_learners_on_the_roster(untold):
 
     assert _rows(eligible_learners(untold, Scope(roster_only=True)), "userid") == {(1,)}
     assert _rows(eligible_learners(untold, Scope(roster_only=True, uids=("b",))), "userid") == {(2,)}
+
+
+def test_outcomes_of_choices(tables, scenario):
+    """Learner 2 chose the worse answer, and took the better one before it."""
+    from learnlytics.operators.dialogue_flow import choice_outcomes
+
+    log = tables.raw("user_dialogue_log")
+    assert choice_outcomes(tables, scenario).where("simid = 1 and source = 1").count() == 0  # all ended at the same answer
+    other = Tables(tables.spark, tables.root)
+    other._cache["user_dialogue_log"] = log.where("id <> 2")
+    assert _rows(choice_outcomes(other, scenario), "source", "target", "choice", "n", "pct_passed", "n_other", "diff") == {
+        (1, 2, "Ask", 1, 100.0, 1, 0.0),
+        (1, 3, "Cut off", 1, 100.0, 1, 0.0),
+    }
