@@ -42,3 +42,20 @@ def test_long_threads_with_common_statements_stay_apart(spark):
             mail.append((10 * number + k, "\n".join([text, *quotes])))
     rows = conversations(spark.createDataFrame(mail, "message_id long, text string")).collect()
     assert {r["message_id"]: r["parent_id"] for r in rows} == {key: key - 1 if key % 10 else None for key, _ in mail}
+
+
+def test_replies_that_quote_a_part(spark):
+    """Made-up mail: replies quote one paragraph, or answer two in turn, below a line that names the writer."""
+    letter = "Hello all,\n\nThe trip is on\nFriday.\n\nWho brings the food?\n\nThanks"
+    mail = [
+        (1, "Hello all,\n\nThanks"),
+        (2, letter),
+        (3, "Me.\n\nOn Mon, 3 May, Ann <a@b.c> wrote:\n> Who brings the food?"),
+        (4, "On Monday Ann wrote:\n\n> The trip is on Friday.\n\nGood.\n\n> Who brings the food?\n\nNot me."),
+        (5, "Why?\nOn Monday Bob wrote:\n> On Monday Ann wrote:\n>\n>> The trip is on Friday.\n>\n> Good.\n>\n>> Who brings the food?\n>\n> Not me."),
+        (6, "> Hello all,\n>\n> Who brings the food?\nI do."),
+        (7, "She wrote:\nnothing."),
+    ]
+    rows = {r["message_id"]: r for r in conversations(spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert {k: r["parent_id"] for k, r in rows.items()} == {1: None, 2: None, 3: 2, 4: 2, 5: 4, 6: 2, 7: None}
+    assert [rows[k]["said"] for k in (3, 5, 6, 7)] == ["Me.", "Why?", "I do.", "She wrote:\nnothing."]
