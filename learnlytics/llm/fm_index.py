@@ -29,8 +29,10 @@ from learnlytics.session import fresh_dir, ship_package
 
 SAMPLE = 8
 SHARD_BYTES = 4 << 20
-#: The phrases are sent to every worker, so items with more text than this are searched group by group.
-MAX_PHRASE_BYTES = 64 << 20
+#: Phrases that are sent to every worker at a time, 64 bytes each; more items are searched group by group.
+MAX_PHRASES = 2_000_000
+#: The words of test items and documents, in lower case.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RESULT = "struct<n_words long, n_hit long, items array<string>, spans array<struct<start long, end long>>>"
 
 
@@ -87,7 +89,7 @@ class FMIndex:
         live = np.arange(len(phrases))
         for k in range(phrases.shape[1]):
             live = live[(sizes[live] > k) & (low[live] < high[live])]
-            word = phrases[live, -1 - k] + 1
+            word = phrases[live, -1 - k].astype(np.int64) + 1
             low[live] = self.start[word] + self.tree.rank(word, low[live])
             high[live] = self.start[word] + self.tree.rank(word, high[live])
         return low, np.maximum(high, low)
@@ -106,12 +108,13 @@ class FMIndex:
 
 @dataclass
 class Phrases:
-    """Test phrases as numbers of a common vocabulary, right-aligned."""
+    """Distinct test phrases as numbers of a common vocabulary, right-aligned."""
 
     vocabulary: np.ndarray  # sorted word hashes; number i + 1 is vocabulary[i]
     words: np.ndarray  # one phrase per row
     sizes: np.ndarray
-    item: np.ndarray  # index into names, per phrase
+    item: np.ndarray  # indices into names: those of phrase i are item[first[i]:first[i + 1]]
+    first: np.ndarray
     names: list[str]
     needed: np.ndarray  # per word number: length of the shortest phrase with it
 
@@ -129,7 +132,12 @@ class Phrases:
         words = np.where(np.arange(window) >= window - sizes[:, None], code[np.clip(at, 0, max(len(code) - 1, 0))] + 1 if len(code) else 0, 0)
         needed = np.full(len(vocabulary) + 1, np.iinfo(np.int64).max)
         np.minimum.at(needed, words, sizes[:, None])
-        return cls(vocabulary, words.astype(np.int64), sizes.astype(np.int64), item, names, needed)
+        # A phrase that several items share is searched once.
+        words = np.ascontiguousarray(words, np.int32)
+        _, example, phrase = np.unique(words.view(f"V{4 * window}").reshape(-1), return_index=True, return_inverse=True)
+        order = np.argsort(phrase, kind="stable")
+        first = np.searchsorted(phrase[order], np.arange(len(example) + 1))
+        return cls(vocabulary, words[example], sizes[example].astype(np.int64), item[order], first, names, needed)
 
 
 def search_shard(texts: pa.Array, phrases: Phrases, earlier: pa.Array | None = None) -> pa.Array:
@@ -165,7 +173,10 @@ def search_shard(texts: pa.Array, phrases: Phrases, earlier: pa.Array | None = N
         start = origin[index.locate(ragged(low, high - low))]
         np.add.at(hit, start, 1)
         np.add.at(hit, start + phrases.sizes[phrase], -1)
-        pairs = np.unique(np.stack([doc[start], phrases.item[phrase]], 1), axis=0)
+        met = np.unique(np.stack([doc[start], phrase], 1), axis=0)
+        shared_by = np.diff(phrases.first)[met[:, 1]]
+        of = phrases.item[ragged(phrases.first[met[:, 1]], shared_by)]
+        pairs = np.unique(np.stack([np.repeat(met[:, 0], shared_by), of], 1), axis=0)
     # Texts lie in the split buffer one after the other, each after one gap byte.
     text_at = text_starts(texts)
     if earlier is not None:
@@ -201,11 +212,11 @@ def text_starts(texts: pa.Array) -> np.ndarray:
 
 
 def item_groups(tests: DataFrame) -> Iterator[tuple[list[str], pa.Array]]:
-    """Names and texts of all items, in groups of at most ``MAX_PHRASE_BYTES`` of text or of one longer item."""
+    """Names and texts of all items, in groups of at most ``MAX_PHRASES`` words or of one longer item."""
     names, texts, size = [], [], 0
-    for name, text in tests.orderBy("name", "text").toLocalIterator():
-        more = len(text.encode())
-        if names and size + more > MAX_PHRASE_BYTES:
+    counted = tests.select("name", "text", F.regexp_count(F.lower("text"), F.lit(WORD)))
+    for name, text, more in counted.orderBy("name", "text").toLocalIterator():
+        if names and size + more > MAX_PHRASES:
             yield names, pa.array(texts, pa.string())
             names, texts, size = [], [], 0
         names.append(name)

@@ -23,6 +23,8 @@ from learnlytics.session import ship_package
 
 #: Labelled documents to learn from at most.
 MAX_LABELLED = 4_000
+#: Lines of one training sequence, and sequences from one text, at most.
+PIECE, MAX_PIECES = 200, 20
 SLICE_BYTES = 4 << 20
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -201,9 +203,19 @@ class LineField:
         return field
 
 
+def pieces(lines: np.ndarray) -> np.ndarray:
+    """What is learned from one text: all its lines, or of a very long one, pieces spread evenly over it."""
+    n = -(-len(lines) // PIECE)
+    if n <= MAX_PIECES:
+        return lines
+    return np.concatenate([lines[k * PIECE : (k + 1) * PIECE] for k in np.linspace(0, n - 1, MAX_PIECES).astype(int)])
+
+
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> LineField:
     """Learn a line field from at most ``MAX_LABELLED`` labelled documents, picked by a hash of their key.
 
+    Of a text with more than ``MAX_PIECES * PIECE`` lines, so many are learned from.
+
     Without both good and bad documents, every line counts as content.
     """
     ship_package(docs.sparkSession)
@@ -215,7 +227,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         for part in slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES):
             block = measure(part.column(0))
             ends = np.searchsorted(block.owner, np.arange(part.num_rows + 1))
-            out += [block.features[a:b].astype(np.float32).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            out += [pieces(block.features[a:b]).astype(np.float32).tobytes() for a, b in zip(ends[:-1], ends[1:])]
         return pa.array(out, pa.binary())
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("key") == F.col("of"))
@@ -225,7 +237,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     good = rows["label"].to_numpy()[owner] > 0
     if good.all() or not good.any():
         return LineField(np.eye(FEATURES)[0], np.zeros((2, 2)))
-    return LineField.fit(np.concatenate(lines).astype(np.float64), owner, good)
+    # The learner goes through all texts line by line, so long ones become several sequences.
+    place = np.concatenate([np.arange(len(x)) for x in lines])
+    piece = np.cumsum(place % PIECE == 0)
+    return LineField.fit(np.concatenate(lines).astype(np.float64), piece, good)
 
 
 def label_lines(df: DataFrame, field: LineField, text: str = "text", result: str = "lines") -> DataFrame:

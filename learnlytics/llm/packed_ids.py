@@ -26,8 +26,8 @@ from learnlytics.llm.words import slices
 from learnlytics.session import fresh_dir, ship_package
 
 BLOCK = "part int, block int, bits int, n_ids long, doc_ids array<long>, doc_tokens array<long>, packed binary"
-#: Text that goes into one block.
-BLOCK_BYTES = 4 << 20
+#: Text that goes into one block, and text that one task sorts, about.
+BLOCK_BYTES, RANGE_BYTES = 4 << 20, 64 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -111,7 +111,9 @@ def write_ids(docs: DataFrame, definition: str, path: str, key: str = "doc_id",
                 block += 1
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key").withColumn("part", F.spark_partition_id())
+    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // RANGE_BYTES + 1)
+    ordered = rows.repartitionByRange(n_ranges, "key").sortWithinPartitions("key").withColumn("part", F.spark_partition_id())
     ordered.mapInArrow(run, BLOCK).write.parquet(path)
 
 

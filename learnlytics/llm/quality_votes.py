@@ -1,8 +1,9 @@
 """Document quality by nearest-neighbour voting among latent-semantic vectors.
 
-A text becomes counts of word forms: how each word begins and ends, how long
-it is, and whether it repeats the word before it. Such terms tell prose from
-shouting, tables, symbol noise and word repetition in any language. The
+A text becomes counts of its words, and of their forms: how each word begins
+and ends, how long it is, and whether it repeats the word before it. Words tell
+sense from nonsense; forms tell prose from shouting, tables, symbol noise and
+word repetition in any language. The
 strongest directions of these counts in a labelled sample span the latent
 space. Every document is compared with every labelled vector, block by block,
 and its nearest neighbours vote with their labels, the closer the heavier.
@@ -22,8 +23,11 @@ from learnlytics.llm.words import mix, not_space, slices, split
 from learnlytics.session import ship_package
 
 #: Size of the hashed vocabulary, of the latent space, and of the vote.
-TERMS, DIRECTIONS, NEIGHBOURS = 1024, 64, 15
-#: Labelled documents to learn from at most. This bounds what is broadcast, 2 MB, and the counts sent to the driver, 32 MB.
+FORMS, WORDS, DIRECTIONS, NEIGHBOURS = 1024, 1024, 64, 15
+TERMS = FORMS + WORDS
+#: Weight of words beside forms: most words of a short text are in no labelled one.
+WORD_WEIGHT = 0.2
+#: Labelled documents to learn from at most. This bounds what is broadcast, 3 MB, and the counts sent to the driver, 64 MB.
 MAX_LABELLED = 8_000
 #: Similarities are raised to this power before they weigh votes, and the share of
 #: good labels votes too, with the weight of one identical neighbour.
@@ -40,7 +44,7 @@ def character_classes() -> np.ndarray:
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
-    """Counts of the hashed word forms of each text."""
+    """Counts of the hashed word forms of each text, and of its hashed words."""
     words = split(texts, not_space())
     doc, size = words.doc(), words.end - words.start
     form = character_classes()[words.data].astype(np.uint64)
@@ -50,8 +54,9 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     code = np.minimum(size, 12).astype(np.uint64) // np.uint64(3) + repeated * np.uint64(8)
     for at in (words.start, np.minimum(words.start + 1, words.end - 1), words.end - 1, np.maximum(words.end - 2, words.start), np.maximum(words.end - 3, words.start)):
         code = code * np.uint64(256) + form[at]
-    term = (mix(code) % np.uint64(TERMS)).astype(np.int64)
-    return np.bincount(doc * TERMS + term, minlength=len(texts) * TERMS).reshape(len(texts), TERMS).astype(np.float32)
+    terms = (mix(code) % np.uint64(FORMS)).astype(np.int64), (hashes % np.uint64(WORDS)).astype(np.int64) + FORMS
+    both = np.concatenate([doc * TERMS + term for term in terms])
+    return np.bincount(both, minlength=len(texts) * TERMS).reshape(len(texts), TERMS).astype(np.float32)
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -70,6 +75,7 @@ class Voters:
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> Voters:
         rarity = (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(0)))).astype(np.float32)
+        rarity[FORMS:] *= WORD_WEIGHT
         model = cls(rarity, np.eye(TERMS, dtype=np.float32), counts, labels.astype(np.float32))
         weighted = model.place(counts)
         model.directions = np.linalg.eigh(weighted.T @ weighted)[1][:, -DIRECTIONS:].astype(np.float32)
@@ -83,20 +89,21 @@ class Voters:
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Weighted share of good labels among the nearest neighbours of each row."""
         prior = float(self.labels.mean()) if len(self.labels) else 0.5
+        empty = counts.sum(1) == 0
         if not len(self.labels):
-            return np.full(len(counts), prior)
+            return np.where(empty, 0.0, prior)
         cosines = self.place(counts) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         weights = np.clip(np.take_along_axis(cosines, nearest, 1), 0, 1).astype(np.float64) ** SHARPNESS
-        return ((weights * self.labels[nearest]).sum(1) + prior) / (weights.sum(1) + 1)
+        return np.where(empty, 0.0, ((weights * self.labels[nearest]).sum(1) + prior) / (weights.sum(1) + 1))
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Voters:
     """Learn from at most ``MAX_LABELLED`` labelled documents, picked by a hash of their key.
 
     Rows without a key or label are left out. Without any labelled document,
-    every score will be 0.5.
+    every score of a text with words will be 0.5.
     """
     ship_package(docs.sparkSession)
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).alias("of")).agg(F.max(label).cast("int").alias("label"))
@@ -113,7 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def score(df: DataFrame, voters: Voters, text: str = "text", result: str = "score") -> DataFrame:
-    """Add each text's score from 0 to 1; a text without words, or a null, gets the share of good labels.
+    """Add each text's score from 0 to 1; a text without words, or a null, has nothing to learn from and gets 0.
 
     A column already named ``result`` is replaced.
     """

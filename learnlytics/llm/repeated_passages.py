@@ -77,11 +77,11 @@ def unpacked(data: bytes, size: int, dtype: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype)
 
 
-def parts(group: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
+def parts(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Row numbers of each group that has any."""
     order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(n + 1))
-    return ((k, order[ends[k] : ends[k + 1]]) for k in range(n) if ends[k] < ends[k + 1])
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    return zip(group[order[first]].tolist(), np.split(order, first[1:]))
 
 
 def prefix_group(runs: np.ndarray, frequent: np.ndarray, n_groups: int) -> np.ndarray:
@@ -118,18 +118,20 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
     return np.sort(found["word"].to_numpy().astype(np.uint64))
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", layout: bool = True) -> DataFrame:
+def remove_repeats(
+    df: DataFrame, key: str = "doc_id", text: str = "text", layout: bool = True, counts: tuple[str, str] = ("n_words", "n_removed")
+) -> DataFrame:
     """Cut every word that lies in a run of ``WINDOW`` words which also starts in a document with a smaller key.
 
     Runs are judged on the texts as they came. Returns all columns, the text
-    without the cut words, and two new columns: ``n_words`` and ``n_removed``. With
+    without the cut words, and its number of words and of cut words as ``counts``. With
     ``layout``, white space stays as it was before each kept word; without it, one
     space joins the kept words. Null texts have no words and stay null; rows
     without a key count as later than all others. Columns already named like
     the new ones are replaced.
     """
     ship_package(df.sparkSession)
-    df = df.drop("n_words", "n_removed").withColumn(key, F.col(key).cast("long"))
+    df = df.drop(*counts).withColumn(key, F.col(key).cast("long"))
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     # Copies of a text share a slice, unless together they are more than one slice holds.
@@ -140,8 +142,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", layou
     large = copies.where(F.col("bytes") > SLICE_BYTES).select("copy", F.ceil(F.col("bytes") / SLICE_BYTES).alias("shares"))
     (of,) = spare(df, "slice")
     spread, shares = spare(df.withColumn(of, F.lit(0)), "copy", "shares")
-    # At most one text for every slice can be that large.
-    dealt = df.join(F.broadcast(large.toDF(spread, shares)), F.xxhash64(F.col(text)) == F.col(spread), "left")
+    dealt = df.join(large.toDF(spread, shares), F.xxhash64(F.col(text)) == F.col(spread), "left")
     share = F.pmod(F.xxhash64(F.col(key)), F.coalesce(F.col(shares), F.lit(1)))
     sliced = dealt.withColumn(of, F.pmod(F.xxhash64(F.xxhash64(F.col(text)), share), F.lit(n_slices))).drop(spread, shares)
 
@@ -150,7 +151,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", layou
 
     def send_marks(rows: pa.Table) -> pa.Table:
         marks = np.unique(Slice(rows[key], rows[text]).marks())
-        out = [(k, rows[of][0].as_py(), len(at), (marks[at] >> np.uint64(32)).astype(np.uint32).tobytes()) for k, at in parts((marks % np.uint64(n_groups)).astype(np.int64), n_groups)]
+        out = [(k, rows[of][0].as_py(), len(at), (marks[at] >> np.uint64(32)).astype(np.uint32).tobytes()) for k, at in parts((marks % np.uint64(n_groups)).astype(np.int64))]
         return table(out, ["bucket", "slice", "n", "marks"], [pa.int64()] * 3 + [pa.binary()])
 
     def shared_marks(rows: pa.Table) -> pa.Table:
@@ -173,7 +174,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", layou
             start = block.start[at]
             runs = np.stack([block.symbols[start + k].astype(np.uint32) for k in range(WINDOW)], axis=1) if len(at) else np.empty((0, WINDOW), np.uint32)
             keys = block.keys[block.doc[start]]
-            for k, own in parts(prefix_group(runs, frequent, n_groups), n_groups):
+            for k, own in parts(prefix_group(runs, frequent, n_groups)):
                 own = own[subtree(runs[own])[0]]
                 out.append((k, rows[of][0].as_py(), len(own), packed(runs[own].T), packed(keys[own])))
         return table(out, ["part", "slice", "n", "runs", "keys"], [pa.int64()] * 3 + [pa.binary()] * 2)
@@ -189,12 +190,12 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", layou
         code = np.zeros(len(later), np.uint64)
         for k in range(WINDOW):
             code = code * GOLDEN + suffixes[later, k]
-        out = [(rows["slice"][k].as_py(), mix(code[own]).tobytes()) for k, own in parts(sender[later], len(sizes))]
+        out = [(rows["slice"][k].as_py(), mix(code[own]).tobytes()) for k, own in parts(sender[later])]
         return table(out, ["slice", "runs"], [pa.int64(), pa.binary()])
 
     def cut(rows: pa.Table, earlier: pa.Table) -> pa.Table:
         if not rows.num_rows:
-            return rows.drop_columns([of]).append_column("n_words", pa.array([], pa.int64())).append_column("n_removed", pa.array([], pa.int64()))
+            return rows.drop_columns([of]).append_column(counts[0], pa.array([], pa.int64())).append_column(counts[1], pa.array([], pa.int64()))
         block = Slice(rows[key], rows[text])
         runs = block.runs()
         gone = among(runs, np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in earlier["runs"].to_pylist()] or [np.empty(0, np.uint64)])))
@@ -211,8 +212,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", layou
         texts = kept_text(block, removed, layout)
         back = pa.array(np.argsort(block.order))
         out = rows.set_column(rows.column_names.index(text), text, texts.take(back)).drop_columns([of])
-        counts = np.diff(block.words.first), np.bincount(block.doc[removed], minlength=n_docs)
-        for name, values in zip(("n_words", "n_removed"), counts):
+        found = np.diff(block.words.first), np.bincount(block.doc[removed], minlength=n_docs)
+        for name, values in zip(counts, found):
             out = out.append_column(name, pa.array(values.astype(np.int64)).take(back))
         return out
 
@@ -220,7 +221,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", layou
     shared = marks.groupBy("bucket").applyInArrow(shared_marks, "slice long, bucket long, marks binary")
     suffixes = sliced.groupBy(of).cogroup(shared.groupBy("slice")).applyInArrow(send_suffixes, "part long, slice long, n long, runs binary, keys binary")
     earlier = suffixes.groupBy("part").applyInArrow(deep_nodes, "slice long, runs binary")
-    schema = df.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    schema = df.withColumns({name: F.lit(0).cast("long") for name in counts}).schema
     return sliced.groupBy(of).cogroup(earlier.groupBy("slice")).applyInArrow(cut, schema)
 
 
@@ -263,7 +264,13 @@ def strip_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def passage_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: cut repeated passages, and drop documents of which nothing is left."""
-    left = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return left.withColumn("n_chars", n_chars).select(docs.columns)
+    """Pipeline stage: cut repeated passages, and drop documents of which nothing is left.
+
+    A column ``n_chars`` is brought level with the texts that were cut.
+    """
+    words, removed = spare(docs, "n_words", "n_removed")
+    left = remove_repeats(docs, counts=(words, removed)).where((F.col(removed) == 0) | (F.col(removed) < F.col(words)))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        left = left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)

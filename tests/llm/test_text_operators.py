@@ -178,6 +178,31 @@ def test_quality_votes_learn_to_tell_noise_from_prose(spark, odd_docs, no_docs):
     assert quality_votes.score(no_docs, voters).count() == 0
     nothing = quality_votes.fit(docs, labels.where("false"))
     assert {r["score"] for r in quality_votes.score(docs, nothing).collect()} == {0.5}
+    assert {r["doc_id"] for r in quality_votes.score(odd_docs, voters).where("score = 0").collect()} == {4, 5, 6}
+
+
+def test_quality_votes_know_words():
+    """Made-up texts of the same shape: good ones draw on other words than bad ones."""
+    import pyarrow as pa
+
+    rng = np.random.default_rng(1)
+    vocabulary = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(400)]
+    texts = [" ".join(rng.choice(vocabulary[200 * (k % 2) :][:200], 80)) for k in range(300)]
+    counts, labels = quality_votes.term_counts(pa.array(texts)), np.arange(300) % 2
+    scores = quality_votes.Voters.fit(counts[:200], labels[:200]).score(counts[200:])
+    assert ((scores > 0.5) == labels[200:]).mean() > 0.95
+
+
+def test_votes_are_those_of_the_nearest_labelled_vectors():
+    """A plain comparison of each row with every labelled vector, on random counts."""
+    rng = np.random.default_rng(2)
+    counts, labels = rng.poisson(0.1, (60, quality_votes.TERMS)).astype(np.float32), rng.integers(0, 2, 60)
+    voters, rows = quality_votes.Voters.fit(counts, labels), rng.poisson(0.1, (20, quality_votes.TERMS)).astype(np.float32)
+    for row, got in zip(voters.place(rows), voters.score(rows)):
+        near = sorted(((float(row @ v), k) for k, v in enumerate(voters.vectors)), reverse=True)[: quality_votes.NEIGHBOURS]
+        weights = [max(cosine, 0) ** quality_votes.SHARPNESS for cosine, _ in near]
+        want = (sum(w * labels[k] for w, (_, k) in zip(weights, near)) + labels.mean()) / (sum(weights) + 1)
+        assert abs(got - want) < 1e-4
 
 
 def test_line_labels_count_and_decode(spark, odd_docs, no_docs):
@@ -218,3 +243,34 @@ def test_licences_follow_from_their_sentences(spark, odd_docs, no_docs):
     assert [r["licences"] for r in rows] == [want for _, want in texts]
     assert licence_rules.recognise(odd_docs).where("size(licences) > 0").count() == 0
     assert licence_rules.recognise(no_docs).count() == 0
+
+
+def test_counts_and_rules_of_documents(spark, tmp_path):
+    """Made-up documents: good prose, too few words, the same sentence over and over, and symbols."""
+    texts = [(1, sentence(1, 50)), (2, "only a few words #1"), (3, " ".join([sentence(2, 10)] * 9)), (4, f"{sentence(4, 30)} $ <b> & a|b\n*\n*"), (5, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for key, row in by_id(line_labels.judge_documents(spark, str(tmp_path))).items():
+        text = dict(texts)[key] or ""
+        found = words(text)
+        runs = [tuple(found[k : k + 8]) for k in range(len(found) - 7)]
+        repeated = {j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(k, k + 8)}
+        failed = len(found) < 20 or 100 * len(repeated) > 30 * len(found)
+        assert (row["n_symbols"], row["n_repeat_words"], row["base_failed"]) == (len(re.findall(r"[#*$%&|<>]", text)), len(repeated), failed)
+        assert row["kept"] == (not failed)  # without bad examples every line is content
+
+
+def test_long_labelled_texts_are_learned_from_in_pieces(monkeypatch):
+    lines = np.arange(5000)[:, None] * np.ones((1, 2))
+    kept = line_labels.pieces(lines)
+    assert len(kept) == line_labels.PIECE * line_labels.MAX_PIECES and kept[0, 0] == 0 and kept[-1, 0] == 4999
+    assert line_labels.pieces(lines[:300]) is not None and len(line_labels.pieces(lines[:300])) == 300
+
+
+def test_sizes_and_checksums_of_dealt_documents(spark, odd_docs, tmp_path):
+    import zlib
+
+    odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in odd_docs.collect()}
+    for row in rendezvous.shard_documents(spark, str(tmp_path)).collect():
+        assert (row["size"], row["text_crc32"]) == (len(texts[row["doc_id"]]) + 1, zlib.crc32(texts[row["doc_id"]]))
