@@ -9,7 +9,7 @@ missed with a probability of 5 in a million, a closer pair with less.
 Candidates are confirmed on their full shingle sets. Texts with the same set
 count once. Candidates that hang together form a group. The members of a small
 group are all compared in one task, which only returns the smallest partner
-found: no pairs leave it.
+found: no pairs leave it. One with very long texts takes several tasks.
 
 Large groups are mostly form letters, and comparing all of them would take the
 square of their number. Two steps avoid that without losing a link:
@@ -38,9 +38,9 @@ from learnlytics.session import fresh_dir, ship_package
 
 BANDS, ROWS = 40, 6
 SLICE_BYTES = 4 << 20
-#: A group with more shingles or texts is large. Texts that share a rare shingle are
-#: dealt into blocks of about this size, and a task compares two blocks.
-BLOCK_SHINGLES, BLOCK_TEXTS = 250_000, 1_000
+#: What a task compares is dealt into blocks of about so many shingles and texts, two at a
+#: time. A group with more texts than one block is large.
+BLOCK_SHINGLES, BLOCK_TEXTS = 250_000, 5_000
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -161,30 +161,31 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     lowest = bands.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     groups = components(bands.join(lowest, "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
-    texts = docs.join(groups.select(F.col("node").alias("key"), "component"), "key").withColumnRenamed("key", "node")
     sized = groups.join(nodes.groupBy("node").agg(F.max("n_shingles").alias("size")), "node")
-    totals = sized.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
-    large = totals.where((F.col("n") > BLOCK_TEXTS) | (F.col("total") > BLOCK_SHINGLES)).select("component")
-    shared_shingles(texts.join(large, "component"), shingle_words).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    twins(shared, sized, percent).write.parquet(f"{folder}/twins")
-    alike = spark.read.parquet(f"{folder}/twins")
-
-    whole = sized.join(large, "component", "left_anti").select("node", "component", F.lit(0).cast("long").alias("shingle"), "size")
-    cells = whole.select("*", F.lit(0).alias("low"), F.lit(0).alias("high")).unionByName(blocks(rarest(shared, alike, percent)))
+    large = groups.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_TEXTS).select("component").checkpoint()
+    together = sized.join(large, "component", "left_anti").select("node", "component", F.lit(0).cast("long").alias("shingle"), "size")
+    cells, alike = blocks(together), None
+    if not large.isEmpty():
+        theirs = groups.join(large, "component").select(F.col("node").alias("key"), "component")
+        shared_shingles(docs.join(theirs, "key").withColumnRenamed("key", "node"), shingle_words).write.parquet(f"{folder}/shared")
+        shared = spark.read.parquet(f"{folder}/shared")
+        twins(shared, sized, percent).write.parquet(f"{folder}/twins")
+        alike = spark.read.parquet(f"{folder}/twins")
+        cells = cells.unionByName(blocks(rarest(shared, alike, percent)))
 
     def compare(cell: pa.Table) -> pa.Table:
         a, b = linked(cell.column("node").to_numpy(), cell.column("text").combine_chunks(), shingle_words, percent)
         return pa.table({"a": a, "b": b})
 
-    members = cells.drop("size").join(texts.select("node", "text"), "node")
+    members = cells.drop("size").join(docs.withColumnRenamed("key", "node"), "node")
     members.groupBy("component", "shingle", "low", "high").applyInArrow(compare, "a long, b long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    # Whoever is linked with one of several alike is linked with all of them.
-    met = links.select(F.col("a").alias("head")).union(links.select("b")).distinct()
-    copies = alike.where("node <> head")
-    also = copies.where("close").unionByName(copies.where("not close").join(met, "head", "left_semi").select(*copies.columns))
-    final = components(links.union(also.select("node", "head")))
+    if alike:  # whoever is linked with one of several alike is linked with all of them
+        met = links.select(F.col("a").alias("head")).union(links.select("b")).distinct()
+        copies = alike.where("node <> head")
+        also = copies.where("close").unionByName(copies.where("not close").join(met, "head", "left_semi").select(*copies.columns))
+        links = links.union(also.select("node", "head"))
+    final = components(links)
 
     named = nodes.join(final, "node", "left").select(*digest, F.coalesce("component", "node").alias("component_id"))
     own = signed.select("key", *digest).join(named, [*digest], "left")
