@@ -27,12 +27,13 @@ FORMS, WORDS, DIRECTIONS, NEIGHBOURS = 1024, 1024, 64, 15
 TERMS = FORMS + WORDS
 #: Weight of words beside forms: most words of a short text are in no labelled one.
 WORD_WEIGHT = 0.2
-#: Labelled documents to learn from at most. This bounds what is broadcast, 3 MB, and the counts sent to the driver, 64 MB.
+#: Labelled documents to learn from at most. This bounds what is broadcast, 3 MB, and the counts that the driver holds, 64 MB.
 MAX_LABELLED = 8_000
 #: Similarities are raised to this power before they weigh votes, and the share of
 #: good labels votes too, with the weight of one identical neighbour.
 SHARPNESS = 8
 SLICE_BYTES, SLICE_ROWS = 4 << 20, 250
+CODEC = "lz4_raw"
 
 
 def character_classes() -> np.ndarray:
@@ -74,17 +75,25 @@ class Voters:
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> Voters:
-        rarity = (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(0)))).astype(np.float32)
+        rarity = (1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))).astype(np.float32)
         rarity[FORMS:] *= WORD_WEIGHT
-        model = cls(rarity, np.eye(TERMS, dtype=np.float32), counts, labels.astype(np.float32))
-        weighted = model.place(counts)
-        model.directions = np.linalg.eigh(weighted.T @ weighted)[1][:, -DIRECTIONS:].astype(np.float32)
-        model.vectors = model.place(counts)
+        model = cls(rarity, np.empty(0), np.empty(0), labels.astype(np.float32))
+        # Block by block, since every step makes another copy of the counts.
+        blocks = [counts[at : at + SLICE_ROWS] for at in range(0, len(counts), SLICE_ROWS)]
+        products = np.zeros((TERMS, TERMS), np.float32)
+        for block in blocks:
+            weighted = model.weigh(block)
+            products += weighted.T @ weighted
+        model.directions = np.linalg.eigh(products)[1][:, -DIRECTIONS:].astype(np.float32)
+        model.vectors = np.concatenate([model.place(block) for block in blocks] or [np.empty((0, DIRECTIONS), np.float32)])
         return model
 
+    def weigh(self, counts: np.ndarray) -> np.ndarray:
+        share = counts.astype(np.float32) / np.maximum(counts.sum(1, keepdims=True, dtype=np.float32), 1)
+        return unit(np.sqrt(share) * self.rarity)
+
     def place(self, counts: np.ndarray) -> np.ndarray:
-        share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-        return unit(unit(np.sqrt(share) * self.rarity) @ self.directions)
+        return unit(self.weigh(counts) @ self.directions)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Weighted share of good labels among the nearest neighbours of each row."""
@@ -111,11 +120,14 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     def count(texts: pa.Array) -> pa.Array:
         rows = [term_counts(part.column(0)) for part in slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES, SLICE_ROWS)]
-        return pa.array([row.tobytes() for block in rows for row in block.astype(np.uint32)], pa.binary())
+        # Most counts are 0, so packed rows are a small part of their size.
+        return pa.array([pa.compress(row.tobytes(), CODEC, asbytes=True) for block in rows for row in block.astype(np.uint32)], pa.binary())
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("key") == F.col("of"))
     rows = texts.select("key", "label", F.arrow_udf(count, "binary")("text").alias("counts")).toArrow().sort_by("key")
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32).reshape(-1, TERMS).astype(np.float32)
+    counts = np.zeros((len(rows), TERMS), np.uint32)
+    for row, packed in zip(counts, rows["counts"]):
+        row[:] = np.frombuffer(pa.decompress(packed.as_py(), row.nbytes, CODEC), np.uint32)
     return Voters.fit(counts, rows["label"].to_numpy())
 
 
