@@ -160,7 +160,7 @@ def export_records(spark: SparkSession, bundle: Mapping[str, Mapping[str, DataFr
         group, name, df = job
         path = f"{out}/{group}/{name}.json"
         df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-        return group, name, path, spark.read.json(path).count()
+        return group, name, path, df.count()  # from the footers of the stored table
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         index = list(pool.map(write, jobs))
