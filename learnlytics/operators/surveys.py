@@ -182,14 +182,18 @@ def search_terms(query: str) -> list[tuple[str, bool]]:
     return terms
 
 
-def search_comments(t: Tables, scope: Scope, query: str = DEFAULT_SEARCH) -> DataFrame:
-    """Kept comments matching every term (case-insensitive regex search), with a match count."""
-    kept = kept_comments(t, scope)
-    cond = F.lit(True)
+def matches_search(text: Column, query: str) -> Column:
+    """Whether a text matches every term of a search expression (case-insensitive regex search)."""
+    matches = F.lit(True)
     for pattern, negated in search_terms(query):
-        hit = F.col("answer").rlike("(?iu)" + pattern)
-        cond = cond & (~hit if negated else hit)
-    hits = kept.filter(cond).select("questionid", "answerid", "answer")
+        hit = text.rlike("(?iu)" + pattern)
+        matches = matches & (~hit if negated else hit)
+    return matches
+
+
+def search_comments(t: Tables, scope: Scope, query: str = DEFAULT_SEARCH) -> DataFrame:
+    """Kept comments matching a search expression, with a match count."""
+    hits = kept_comments(t, scope).filter(matches_search(F.col("answer"), query)).select("questionid", "answerid", "answer")
     counts = hits.groupBy("questionid").agg(F.count(F.lit(1)).alias("n_matches"))
     return hits.join(t.small(counts), "questionid")
 

@@ -16,6 +16,7 @@ from learnlytics.operators import (
     adjusted_scores,
     catalog,
     cohort,
+    comment_index,
     decisions,
     demographics,
     dialogue_flow,
@@ -205,6 +206,13 @@ def search_comments(spark: SparkSession, lake_dir: str) -> DataFrame:
     return surveys.search_comments(_t(spark, lake_dir), DEFAULT_SCOPE)
 
 
+def comment_theme_trends(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Store a search index of all comments, then follow the usual themes through it."""
+    path = fresh_dir(spark, "comment-index")
+    comment_index.build_comment_index(_t(spark, lake_dir), DEFAULT_SCOPE, path)
+    return comment_index.theme_trends(spark, path)
+
+
 def classify_rating_scales(spark: SparkSession, lake_dir: str) -> DataFrame:
     return surveys.classify_rating_scales(_t(spark, lake_dir), DEFAULT_SCOPE)
 
