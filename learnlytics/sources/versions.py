@@ -31,6 +31,7 @@ class Part:
     rows: int
     digest: str
     made_from: str | None = None  # the folder that a derived part was computed from
+    size: int = 0  # bytes, where parts are merged by size
 
 
 def part_of(key: str, width: int | None = None) -> Column:
@@ -54,6 +55,10 @@ def part_digests(rows: DataFrame) -> dict[int, tuple[int, str]]:
     return {r["part"]: (r["n"], r["digest"]) for r in found.collect()}
 
 
+class VersionTaken(RuntimeError):
+    """Another run has written the next version first."""
+
+
 class VersionedTable:
     """The newest version of a stored table when the object was made, and the way to the next one."""
 
@@ -105,7 +110,7 @@ class VersionedTable:
         stream.write(json.dumps(content).encode())
         stream.close()
         if fs.exists(new) or not fs.rename(draft, new):
-            raise RuntimeError(f"another run has written version {number} of {self.path}")
+            raise VersionTaken(f"another run has written version {number} of {self.path}")
         return VersionedTable(self.spark, self.path)
 
 

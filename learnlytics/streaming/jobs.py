@@ -25,9 +25,14 @@ from pyspark.sql import types as T
 
 from learnlytics.functions.columns import flag01
 from learnlytics.sources.lake import path_exists
+from learnlytics.streaming.batches import BatchTable
 
 EDGE = ("simid", "relationid")
 
+#: Attempt snapshots are merged in this order, so that a range of landing days lies in few files.
+ATTEMPT_ORDER = ("dt", "logid")
+BATCHES_PER_MERGE = 100
+
 
 def landed_files(spark: SparkSession, landing: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in ``landing``; each file is taken once."""
@@ -75,14 +80,20 @@ def ingest_attempts(
     """Store every landed attempt snapshot once; rows equal in (logid, dt) are copies.
 
     Each batch is compared with the stored rows of the landing days it spans.
+    The stream merges its small batches from time to time; ``BatchTable.merge``
+    may also run beside it.
     """
+    stored = BatchTable(spark, table, schema, ATTEMPT_ORDER)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = _in_range(_stored(batch.sparkSession, table, schema), batch, "dt")
-        _unseen(batch.dropDuplicates(["logid", "dt"]), stored, ("logid", "dt")).write.mode("append").parquet(table)
+        earlier = _in_range(stored.read(batch.sparkSession), batch, "dt")
+        stored.add(_unseen(batch.dropDuplicates(["logid", "dt"]), earlier, ("logid", "dt")))
+        if stored.small_parts() >= BATCHES_PER_MERGE:
+            stored.merge()
+            stored.remove_replaced()
 
     _run_to_end(landed_files(spark, landing, schema, max_files), store, checkpoint)
-    return _stored(spark, table, schema)
+    return stored.read()
 
 
 # --- dialogue edge traffic --------------------------------------------------------------------
