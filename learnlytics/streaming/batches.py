@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from learnlytics.sources.lake import stored_bytes
 from learnlytics.sources.versions import VERSIONS, Part, VersionedTable, VersionTaken, has_versions
 
 FILE_BYTES = 128 << 20
@@ -54,14 +53,16 @@ class BatchTable:
         return self._newest(spark).read()
 
     def add(self, rows: DataFrame, per: str | None = None) -> None:
-        """Store a batch, or one batch for each value of the column ``per``, in one step."""
+        """Store a batch, or one batch for each value of the column ``per``, in one step.
+
+        Every task writes a file for each batch it has rows of, so ``rows`` should be partitioned by ``per``.
+        """
         folder = self._new_folder("batch")
         if per is None:
             rows.write.parquet(f"{self.path}/{folder}")
             folders = [folder]
         else:
-            together = rows.withColumn("batch", F.xxhash64(per)).hint("rebalance", F.col("batch"))
-            together.write.partitionBy("batch").parquet(f"{self.path}/{folder}")
+            rows.withColumn("batch", F.xxhash64(per)).write.partitionBy("batch").parquet(f"{self.path}/{folder}")
             folders = [f"{folder}/{name}" for name in self._names(folder) if name.startswith("batch=")]
             self._written.update(folders)
         new = self._parts(folders)
@@ -93,7 +94,7 @@ class BatchTable:
             return _numbered(parts, merged) | {number: part for number, part in parts.items() if number not in small}
 
         if not self._switch(replace):
-            self._delete(folder)
+            self._delete([folder])
             return False
         self._outdated(*[part.folder for part in small.values()])
         return True
@@ -101,9 +102,11 @@ class BatchTable:
     def _outdated(self, *names: str) -> None:
         self._replaced += [(time.time(), name) for name in names if name in self._written]
 
-    def _delete(self, name: str) -> None:
-        fs, path = self._newest()._files(f"{self.path}/{name}")
-        fs.delete(path, True)
+    def _delete(self, names: list[str]) -> None:
+        table = self._newest()
+        for name in names:
+            fs, path = table._files(f"{self.path}/{name}")
+            fs.delete(path, True)
 
     def remove_replaced(self, min_age: float = DAY) -> None:
         """Delete what was replaced at least ``min_age`` seconds ago, so that no reader needs it now.
@@ -111,10 +114,9 @@ class BatchTable:
         Only folders and version files that this object wrote are deleted. Those
         of earlier runs stay, unused, until whoever owns the storage removes them.
         """
-        due = [entry for entry in self._replaced if entry[0] <= time.time() - min_age]
-        for entry in due:
-            self._delete(entry[1])
-            self._replaced.remove(entry)
+        latest = time.time() - min_age
+        self._delete([name for when, name in self._replaced if when <= latest])
+        self._replaced = [entry for entry in self._replaced if entry[0] > latest]
 
     def _small(self, parts: Parts) -> Parts:
         return {number: part for number, part in parts.items() if part.size < self.file_bytes}
@@ -126,11 +128,12 @@ class BatchTable:
 
     def _parts(self, folders: list[str]) -> list[Part]:
         """Stored folders as parts; those without rows are left out."""
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        name = F.regexp_extract(F.input_file_name(), "([^/]+(/batch=[^/]+)?)/[^/]+$", 1)
-        counts = self.spark.read.schema(self.schema).parquet(*paths).groupBy(name.alias("folder")).count()
-        rows = {r["folder"]: r["count"] for r in counts.collect()}
-        return [Part(f, rows[f], "", size=stored_bytes(self.spark, p)) for f, p in zip(folders, paths) if f in rows]
+        file = F.col("_metadata.file_path")
+        of_folder = F.regexp_extract(file, "([^/]+(/batch=[^/]+)?)/[^/]+$", 1).alias("folder")
+        stored = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        files = stored.groupBy(of_folder, file.alias("file")).agg(F.count(F.lit(1)).alias("rows"), F.first("_metadata.file_size").alias("size"))
+        found = files.groupBy("folder").agg(F.sum("rows").alias("rows"), F.sum("size").alias("size")).collect()  # a row per batch
+        return [Part(f["folder"], f["rows"], "", size=f["size"]) for f in sorted(found)]
 
     def _switch(self, change: Callable[[Parts], Parts]) -> bool:
         """Apply a change to the newest version, also where another run has just made one; False if nothing changes."""
