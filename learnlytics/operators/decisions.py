@@ -272,6 +272,11 @@ def last_choices(t: Tables, scope: Scope, catalog: DataFrame, fl: DataFrame | No
     ).drop("logid")
 
 
+def _usual_choices(t: Tables, scope: Scope, catalog: DataFrame) -> DataFrame:
+    """``last_choices`` for the levels as the documents give them, which several metrics of a report count."""
+    return t.share(("last_choices", scope), lambda: last_choices(t, scope, catalog))
+
+
 def decision_level_choices(
     t: Tables, scope: Scope, sc: Scenario, manual_levels: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -282,7 +287,8 @@ def decision_level_choices(
     # The catalogue is bounded by the scenario documents and stored once.
     catalog = decision_catalog(sc, manual_levels)
     fl = first_last_attempts(t, scope).select("logid", "simid", "userid", "label")
-    choices = last_choices(t, scope, catalog, fl)
+    usual = manual_levels is None
+    choices = _usual_choices(t, scope, catalog) if usual else last_choices(t, scope, catalog, fl)
     # Every completion-cohort learner has exactly one first attempt, so the
     # learner count per sim is the first-attempt count: no second cohort pass.
     total_attempt = fl.groupBy("simid", "label").agg(F.count(F.lit(1)).alias("total_attempt"))
@@ -371,14 +377,15 @@ def demographic_decisions(t: Tables, scope: Scope, sc: Scenario) -> DataFrame:
     """
     # The catalogue is bounded by the scenario documents and stored once.
     catalog = decision_catalog(sc)
-    choices = last_choices(t, scope, catalog)
+    choices = _usual_choices(t, scope, catalog)
     demo = learner_demographics(t, scope).select("userid", *DIMENSIONS)
     for d in DIMENSIONS:
         demo = demo.filter(F.col(d).isNotNull())
     rows = choices.join(demo, "userid")
     keys = ["simid", *DIMENSIONS, "decision_level", "relationtype", "choice_num"]
     n = rows.groupBy("label", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    denom = rows.groupBy("label", "simid", *DIMENSIONS, "decision_level").agg(F.count(F.lit(1)).alias("_d"))
+    # One choice per attempt and level reached: a level's total is the sum of its choice counts.
+    denom = n.groupBy("label", "simid", *DIMENSIONS, "decision_level").agg(F.sum("_n").alias("_d"))
     spine = with_spine(n.select(*keys).distinct(), ATTEMPT_LABELS, ("label",))
     out = spine.join(n, ["label", *keys], "left").join(denom, ["label", "simid", *DIMENSIONS, "decision_level"], "left")
     w = Window.partitionBy("label", "simid", *DIMENSIONS, "decision_level").orderBy("relationtype", "choice_num")

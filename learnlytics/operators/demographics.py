@@ -19,7 +19,7 @@ from learnlytics.operators.catalog import map_simid, project_map, sim_catalog
 from learnlytics.operators.cohort import activity_cohort, completion_cohort, learner_attempts
 from learnlytics.operators.frames import with_spine
 from learnlytics.scope import Scope
-from learnlytics.sources.lake import Tables
+from learnlytics.sources.lake import Tables, shared
 
 DIMENSIONS = ("region", "department", "tenure")
 ROSTER_COLUMNS = ("uid_key", "uid", "region", "region_ord", "department", "tenure", "tenure_ord")
@@ -84,6 +84,7 @@ def roster_table(t: Tables) -> DataFrame:
     return load_roster(t.raw("roster"))
 
 
+@shared
 def learner_demographics(t: Tables, scope: Scope) -> DataFrame:
     """Learners who completed a scoped sim: first completion's language and roster attributes."""
     done = learner_attempts(t, scope).filter(F.col("complete") == 1)

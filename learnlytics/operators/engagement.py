@@ -22,7 +22,7 @@ from learnlytics.operators.cohort import (
 )
 from learnlytics.operators.frames import partition_sum, running_sum, with_spine, zero_fill
 from learnlytics.scope import Scope
-from learnlytics.sources.lake import Tables
+from learnlytics.sources.lake import Tables, shared
 
 ENGAGEMENT_STATS = (
     (1, "Not Completed"),
@@ -147,6 +147,7 @@ def completions_over_time(t: Tables, scope: Scope) -> DataFrame:
     return _over_time(t, scope, facts, None)
 
 
+@shared
 def time_spent(t: Tables, scope: Scope) -> DataFrame:
     """Exact median running minutes: overall, attempts 1-3, and last attempt of 4+ learners.
 
@@ -194,6 +195,7 @@ def practice_by_learner(t: Tables, scope: Scope) -> DataFrame:
     )
 
 
+@shared
 def practice_mode(t: Tables, scope: Scope) -> DataFrame:
     """Share of completers who practised, and the median of their practice minutes."""
     learners = completion_cohort(t, scope).select("simid", "userid").distinct()

@@ -59,6 +59,9 @@ def _scenario(t: Tables, ctx: dict) -> scenarios.Scenario:
         return ctx["scenario"]
 
 
+#: The longest metric starts first; those that wait for it come last.
+TOPICS, AFTER_TOPICS = ("srv", "comment_topics"), {("srv", "topic_summary"), ("srv", "survey_responses")}
+
 # The metric catalogue: (group, name) -> metric. Every entry is lazy until written.
 CATALOGUE: dict[tuple[str, str], Metric] = {
     ("sim", "sim_catalog"): lambda t, s, c: catalog.sim_catalog(t, s, catalog.project_map(t, s)),
@@ -118,7 +121,8 @@ def build_report(
 
     The current attempts and the scope's cohorts are stored once below ``out``
     first, so no metric repeats the snapshot de-duplication of the attempt log
-    or the per-learner windows.
+    or the per-learner windows. Whatever else several metrics use, such as the
+    scores of first and last attempts, is stored when the first of them needs it.
     """
     spark = t.spark
     chosen = list(metrics) if metrics is not None else list(CATALOGUE)
@@ -139,9 +143,10 @@ def build_report(
 
     # Metrics are independent jobs over the shared tables: a few run at once,
     # so small metrics fill the cores that a single one leaves idle.
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        index = list(pool.map(publish, chosen))
-    return spark.createDataFrame(index, INDEX_SCHEMA)
+    order = sorted(chosen, key=lambda metric: (metric in AFTER_TOPICS) - (metric == TOPICS))
+    with t.sharing(f"{out}/_shared"), ThreadPoolExecutor(max_workers=parallel) as pool:
+        published = dict(zip(order, pool.map(publish, order)))
+    return spark.createDataFrame([published[metric] for metric in chosen], INDEX_SCHEMA)
 
 
 def read_report(spark: SparkSession, index: DataFrame) -> dict[str, dict[str, DataFrame]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from learnlytics.operators import engagement, surveys
+from learnlytics.operators import demographics, engagement, outcomes, surveys
 from learnlytics.plans import report
 from learnlytics.scope import Scope
 from learnlytics.sources.lake import Tables
@@ -35,3 +35,22 @@ def test_unknown_metric_is_refused(spark, data_dir, tmp_path):
 
     with pytest.raises(KeyError):
         report.build_report(Tables(spark, f"{data_dir}/sf0.001"), Scope(), str(tmp_path / "r"), [("sim", "nope")])
+
+
+def test_metrics_of_a_report_share_their_inputs(spark, data_dir, tmp_path, monkeypatch):
+    built = []
+
+    def counted(module, name):
+        build = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: built.append(name) or build(*args))
+
+    counted(demographics, "learner_attempts")
+    counted(outcomes, "learner_skill_scores")
+    lake, scope = Tables(spark, f"{data_dir}/sf0.001"), Scope()
+    metrics = [("dmg", "demographic_counts"), ("dmg", "dimension_values"), ("dmg", "demographic_skill_baseline"), ("sim", "skill_improvement")]
+    index = report.build_report(lake, scope, str(tmp_path / "report"), metrics)
+    assert sorted(built) == ["learner_attempts", "learner_skill_scores"]
+    assert [(r["group"], r["name"]) for r in index.collect()] == metrics
+    stored = report.read_report(spark, index)["sim"]["skill_improvement"]
+    want = outcomes.skill_improvement(Tables(spark, f"{data_dir}/sf0.001"), scope)
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
