@@ -128,11 +128,11 @@ class BatchTable:
 
     def _parts(self, folders: list[str]) -> list[Part]:
         """Stored folders as parts; those without rows are left out."""
-        file = F.col("_metadata.file_path")
-        of_folder = F.regexp_extract(file, "([^/]+(/batch=[^/]+)?)/[^/]+$", 1).alias("folder")
         stored = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-        files = stored.groupBy(of_folder, file.alias("file")).agg(F.count(F.lit(1)).alias("rows"), F.first("_metadata.file_size").alias("size"))
-        found = files.groupBy("folder").agg(F.sum("rows").alias("rows"), F.sum("size").alias("size")).collect()  # a row per batch
+        files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"), F.first("_metadata.file_size").alias("size"))
+        # The folder is taken from each file's path, not from every row's.
+        of_folder = F.regexp_extract("file", "([^/]+(/batch=[^/]+)?)/[^/]+$", 1).alias("folder")
+        found = files.groupBy(of_folder).agg(F.sum("rows").alias("rows"), F.sum("size").alias("size")).collect()  # a row per batch
         return [Part(f["folder"], f["rows"], "", size=f["size"]) for f in sorted(found)]
 
     def _switch(self, change: Callable[[Parts], Parts]) -> bool:

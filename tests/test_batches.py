@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -90,3 +91,11 @@ def test_plain_files_are_refused(spark, tmp_path):
     _rows(spark, 0).write.parquet(str(tmp_path / "t"))
     with pytest.raises(ValueError, match="plain files"):
         _table(spark, tmp_path / "t")
+
+
+def test_long_paths_do_not_slow_down_a_batch_with_many_rows(spark, tmp_path):
+    table = _table(spark, tmp_path / ("long-name" * 25))
+    began = time.monotonic()
+    table.add(_rows(spark, 0, 1_000_000).coalesce(1))
+    assert time.monotonic() - began < 20
+    assert table.read().count() == 1_000_000
