@@ -98,14 +98,17 @@ def ingest_attempts(
 
 # --- dialogue edge traffic --------------------------------------------------------------------
 
+#: Ids are stored in blocks of consecutive values, so that no stored list grows beyond 2 ** BLOCK_BITS ids.
+BLOCK_BITS = 18
+
 
 def run_edge_traffic(
     spark: SparkSession, landing: str, schema: T.StructType, base: str, max_files: int | None = None
 ) -> DataFrame:
     """Consume what has landed; return rows, attempts and the latest end per dialogue edge.
 
-    Ids and attempts are stored once per edge below ``base``. A batch adds those
-    that its edges did not have yet to ``<base>/result``.
+    Ids and attempts are stored once per edge below ``base``, as lists of whole
+    numbers. A batch adds those that its edges did not have yet to ``<base>/result``.
     """
     edge_fields = [schema[c] for c in EDGE]
     counted = {"n_rows": "id", "n_attempts": "logid"}
@@ -116,12 +119,12 @@ def run_edge_traffic(
         session = batch.sparkSession
         changes = batch.groupBy(*EDGE).agg(*[F.lit(0).cast("long").alias(n) for n in counted], F.max("end").alias("last_end"))
         for name, key in counted.items():
-            kept = T.StructType([*edge_fields, schema[key], of_batch])
+            ids = T.StructField("ids", T.ArrayType(schema[key].dataType))
+            kept = T.StructType([*edge_fields, T.StructField("block", T.LongType()), ids, T.StructField("n_ids", T.LongType()), of_batch])
             earlier = _stored(session, f"{base}/{name}", kept).where(F.col("batch_id") < batch_id)
-            rows = batch.select(*EDGE, key).where(F.col(key).isNotNull()).distinct()
             path = f"{base}/{name}/batch_id={batch_id}"
-            _unseen(rows, _in_range(earlier, batch, key), (*EDGE, key)).write.mode("overwrite").parquet(path)
-            new = session.read.schema(kept[: len(EDGE) + 1]).parquet(path).groupBy(*EDGE).agg(F.count("*").alias(name))
+            _new_ids(batch, earlier, key).write.mode("overwrite").parquet(path)
+            new = session.read.schema(kept[:-1]).parquet(path).groupBy(*EDGE).agg(F.sum("n_ids").alias(name))
             changes = changes.unionByName(new, allowMissingColumns=True)
         _edge_totals(changes).write.mode("overwrite").parquet(f"{base}/result/batch_id={batch_id}")
 
@@ -129,6 +132,23 @@ def run_edge_traffic(
     return _edge_totals(_stored(spark, f"{base}/result", totals))
 
 
+def _new_ids(batch: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """The batch's values of ``key`` that its edges did not have yet, listed per edge and block.
+
+    Stored lists are compared whole, so earlier batches cost little however many there are.
+    """
+    block = F.shiftright(F.col(key).cast("long"), BLOCK_BITS).alias("block")
+    landed = batch.where(F.col(key).isNotNull()).select(*EDGE, block, F.col(key).alias("id"))
+    known = _in_range(earlier, landed, "block").select(*EDGE, "block", F.col("ids").alias("known"))
+    rows = landed.unionByName(known, allowMissingColumns=True)
+    # Groups are sorted by their first column; a hash tells most of them apart without comparing texts.
+    lists = rows.groupBy(F.xxhash64(*EDGE, "block").alias("hash"), *EDGE, "block").agg(
+        F.collect_set("id").alias("landed"), F.flatten(F.collect_list("known")).alias("known")
+    )
+    new = lists.select(*EDGE, "block", F.array_except("landed", "known").alias("ids"))
+    return new.withColumn("n_ids", F.size("ids").cast("long")).where(F.col("n_ids") > 0)
+
+
 def _edge_totals(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*EDGE).agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_attempts").alias("n_attempts"), F.max("last_end").alias("last_end")

@@ -64,3 +64,25 @@ def test_edge_traffic_ignores_repeated_landings(spark, data_dir, tmp_path):
         F.count_distinct("id").alias("n_rows"), F.count_distinct("logid").alias("n_attempts"), F.max("end").alias("last_end")
     )
     assert _same(got, want)
+
+
+def test_edge_traffic_stores_ids_as_lists(spark, tmp_path):
+    """Few lists hold the ids seen; ids and edges may be null, repeated or shared."""
+    rows = spark.range(4000).select(
+        (F.col("id") % 1000).alias("id"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 50 - 25).alias("logid"),
+        F.when(F.col("id") % 2 > 0, 31).cast("long").alias("simid"),
+        F.when(F.col("id") % 3 > 0, "1-2").alias("relationid"),
+        F.timestamp_seconds("id").alias("end"),
+    )
+    rows = rows.withColumn("id", F.when(F.col("id") % 11 > 0, F.col("id")))
+    landing, base = tmp_path / "landing", tmp_path / "edges"
+    _land(spark, rows, f"{landing}/a", 4)
+    got = streams.run_edge_traffic(spark, f"{landing}/*", rows.schema, str(base), 1)
+    want = rows.groupBy("simid", "relationid").agg(
+        F.count_distinct("id").alias("n_rows"), F.count_distinct("logid").alias("n_attempts"), F.max("end").alias("last_end")
+    )
+    assert _same(got, want)
+    # Four edges, four batches, and two blocks at most: one for ids below zero.
+    assert spark.read.parquet(f"{base}/n_rows").count() <= 4 * 4
+    assert spark.read.parquet(f"{base}/n_attempts").count() <= 4 * 4 * 2
